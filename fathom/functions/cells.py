@@ -12,18 +12,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from fathom.functions import hexgrid
 
 PENTAGON_BASE_CELLS = hexgrid.PENTAGON_BASE_CELLS
 RES_MASK = 15 << 52
+POINT_TYPE = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
+RING_TYPE = T.ArrayType(T.ArrayType(T.DoubleType()))
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _shipped(udf):
+    """Return ``udf`` after making sure executors can import this package to run it."""
+    from pyspark.sql import SparkSession
+
+    from fathom.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+    return udf
+
+
 def parent(c, res: int) -> Column:
     """Ancestor at resolution ``res``: resolution field set, finer digits set to 7."""
     low = (1 << (3 * (15 - res))) - 1
@@ -113,7 +128,7 @@ def point_to_cell_udf(res: int):
     """UDF (lat, lon) -> cell id at ``res``; NULL when the point cannot be placed."""
     tables = hexgrid.lookup_tables()
 
-    @arrow_udf("long")
+    @arrow_udf(T.LongType())
     def point_to_cell(lat: pa.Array, lon: pa.Array) -> pa.Array:
         cells = hexgrid.latlng_to_cell(_float_array(lat), _float_array(lon), res, tables)
         return pa.array(cells, type=pa.int64(), mask=cells == 0)
@@ -122,10 +137,10 @@ def point_to_cell_udf(res: int):
 
 
 def point_to_cell(lat, lon, res: int = 5) -> Column:
-    return point_to_cell_udf(res)(_col(lat), _col(lon))
+    return _shipped(point_to_cell_udf(res))(_col(lat), _col(lon))
 
 
-@arrow_udf("struct<lon:double,lat:double>")
+@arrow_udf(POINT_TYPE)
 def _cell_centre(h: pa.Array) -> pa.Array:
     ids, valid = _long_array(h)
     lat = np.full(len(ids), np.nan)
@@ -141,7 +156,7 @@ def _cell_centre(h: pa.Array) -> pa.Array:
 
 def cell_centre(c) -> Column:
     """Cell centre as struct<lon, lat> in degrees."""
-    return _cell_centre(_col(c))
+    return _shipped(_cell_centre)(_col(c))
 
 
 def _ring_array(lat, lng, valid, ids_valid, lat_first: bool) -> pa.Array:
@@ -163,7 +178,7 @@ def _ring_array(lat, lng, valid, ids_valid, lat_first: bool) -> pa.Array:
 
 
 def _boundary_udf(lat_first: bool):
-    @arrow_udf("array<array<double>>")
+    @arrow_udf(RING_TYPE)
     def boundary(h: pa.Array) -> pa.Array:
         ids, valid = _long_array(h)
         lat = np.full((len(ids), 10), np.nan)
@@ -182,10 +197,10 @@ _boundary_lnglat = _boundary_udf(False)
 
 def cell_boundary(c, order: str = "latlng") -> Column:
     """Cell boundary ring, not closed, as [lat, lng] (default) or [lng, lat] pairs."""
-    return (_boundary_latlng if order == "latlng" else _boundary_lnglat)(_col(c))
+    return _shipped(_boundary_latlng if order == "latlng" else _boundary_lnglat)(_col(c))
 
 
-@arrow_udf("array<long>")
+@arrow_udf(T.ArrayType(T.LongType()))
 def _edge_neighbours(h: pa.Array) -> pa.Array:
     ids, valid = _long_array(h)
     offsets = [0]
@@ -215,4 +230,4 @@ def _edge_neighbours(h: pa.Array) -> pa.Array:
 
 def edge_neighbours(c) -> Column:
     """Cells sharing an edge with the cell (six for hexagons, five for pentagons)."""
-    return _edge_neighbours(_col(c))
+    return _shipped(_edge_neighbours)(_col(c))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions import hexgrid
+from fathom.session import ship_package
 
 EARTH_RADIUS_MERCATOR = 6378137.0
 KM_PER_DEG = 111.19
@@ -211,6 +212,7 @@ def cover(polys: DataFrame, res: int = 5) -> DataFrame:
 
     ``polys`` holds ``polygon_id`` and ``rings`` in lon/lat degrees.
     """
+    ship_package(polys.sparkSession)
     tables = hexgrid.lookup_tables()
     blocks = polygon_blocks(polys, res)
     n_parts = max(polys.sparkSession.sparkContext.defaultParallelism * 4, 8)

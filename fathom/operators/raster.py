@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions import cells, hexgrid
 from fathom.operators import polygons
+from fathom.session import ship_package
 
 TILE = 256
 DIRECT_LO, DIRECT_HI = 10, 17
@@ -103,6 +104,7 @@ def tile_regions(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
     ``runs`` lists each region's pixels as row runs [row, first col, last col], the pixel
     outline of the region; a region's key is the row-major index of its first pixel.
     """
+    ship_package(pixels.sparkSession)
     nodata = int(geo["nodata"])
     px = with_tile(pixels, int(geo["n_cols"]), size).select("rid", "row", "col", "val")
 
@@ -233,6 +235,7 @@ def raster_candidate_cells(pixels: DataFrame, geo: dict, res: int = 5, size: int
                      (F.lit(west) + F.least((F.col("tc") + 1) * size, F.lit(n_cols)) * ps).alias("lon1"),
                      (F.lit(north) - (F.col("r1") + 1) * ps).alias("lat0"),
                      (F.lit(north) - F.col("r0") * ps).alias("lat1")))
+    ship_package(pixels.sparkSession)
     tables = hexgrid.lookup_tables()
     cell_col = f"hex_{res:02d}"
 
@@ -252,3 +255,23 @@ def raster_candidate_cells(pixels: DataFrame, geo: dict, res: int = 5, size: int
 
     n_parts = max(pixels.sparkSession.sparkContext.defaultParallelism * 2, 4)
     return boxes.repartition(n_parts).mapInArrow(run, f"{cell_col} bigint").distinct()
+
+
+def with_region(mapped: DataFrame, pixels: DataFrame, geo: dict, cell_col: str = "hex_05",
+                size: int = TILE) -> DataFrame:
+    """Add the tile region holding each mapped cell's centre pixel, as ``region_row``/``region_col``.
+
+    A region is named by its first pixel; the lookup is an equi-join on the tile id and a
+    test of the region's row runs, so no region is exploded back into pixels.
+    """
+    n_cols = int(geo["n_cols"])
+    per_row = -(-n_cols // size)
+    centred = mapped.withColumn("_c", cells.cell_centre(cell_col))
+    row, col = centre_pixel(F.col("_c.lon"), F.col("_c.lat"), geo)
+    keyed = (centred.drop("_c").withColumn("_row", row).withColumn("_col", col)
+             .withColumn("rid", F.floor(F.col("_row") / size) * per_row + F.floor(F.col("_col") / size)))
+    regs = tile_regions(pixels, geo, size).select("rid", "runs", F.col("first_row").alias("region_row"),
+                                                  F.col("first_col").alias("region_col"))
+    hit = F.exists("runs", lambda r: (r[0] == F.col("_row")) & (F.col("_col") >= r[1]) & (F.col("_col") <= r[2]))
+    return (keyed.join(regs, "rid", "left").filter(hit | F.col("runs").isNull())
+            .drop("runs", "_row", "_col", "rid"))

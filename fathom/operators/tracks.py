@@ -11,9 +11,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from fathom.operators import points
+from fathom.session import ship_package
 
 EARTH_RADIUS_MEAN = 6371008.8
 LINE = "array<array<double>>"
@@ -39,6 +41,18 @@ def planar_length(parts: Column) -> Column:
     return F.aggregate(F.transform(parts, part_len), F.lit(0.0), lambda acc, x: acc + x)
 
 
+def load_tracks(raw: DataFrame) -> DataFrame:
+    """Keyed tracks: one row per objectid (repeated features are identical), geometry parsed.
+
+    ``wcsdid`` is the provider's objectid, which is unique per feature, so the key needs no
+    global numbering pass.
+    """
+    one = raw.dropDuplicates(["objectid"])
+    props = [c for c in raw.columns if c != "geometry"]
+    return one.select(F.col("objectid").cast("long").alias("wcsdid"), *props,
+                      parse_geometry(F.col("geometry")).alias("geom"))
+
+
 def explode_parts(tracks: DataFrame, key: str = "objectid", geom: str = "geom") -> DataFrame:
     """One row per part, numbered from 0 in source order; NULL geometry gives no rows."""
     return tracks.select(key, F.posexplode(geom).alias("part", "vertices"))
@@ -78,22 +92,22 @@ def sample_part(vertices, mode: str, step: float, track_length: float | None):
         seg = np.hypot(np.diff(v[:, 0]), np.diff(v[:, 1]))
         part_len = seg.sum()
         L = track_length or 0.0
-        if L <= 0 or part_len <= 0:
+        if L <= 0:
             return v[:1]
-        n = int(np.round(L / step))
+        n = int(np.round(L / step))  # NumPy rounds half to even
         k = np.arange(n + 1)
-        return _interpolate(v, seg, k / L * part_len)
+        return _interpolate(v, seg, np.minimum(k / L, 1.0) * part_len)
     seg = _haversine(v[:-1, 0], v[:-1, 1], v[1:, 0], v[1:, 1])
     part_len = seg.sum()
     if part_len <= 0:
         return v[:1]
-    n = int(np.floor(part_len / step + 1e-12))
-    k = np.arange(n + 1)
-    return _interpolate(v, seg, k * step)
+    k = np.arange(int(part_len // step) + 2)
+    targets = k * step
+    return _interpolate(v, seg, targets[targets <= part_len])
 
 
 def _sampler(mode: str, step: float):
-    @arrow_udf("array<array<double>>")
+    @arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
     def sample(parts: pa.Array, length: pa.Array) -> pa.Array:
         lengths = length.cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)
         out = []
@@ -109,6 +123,7 @@ def _sampler(mode: str, step: float):
 def footprints(tracks: DataFrame, mode: str = "literal", step: float = 500.0, key: str = "objectid",
                geom: str = "geom", res: int = 5) -> DataFrame:
     """Sample points along every part and index them: (key, part, k, lon, lat, hex_05)."""
+    ship_package(tracks.sparkSession)
     with_len = tracks.select(key, geom, planar_length(F.col(geom)).alias("_len"))
     parts = with_len.select(key, "_len", F.posexplode(geom).alias("part", "vertices"))
     sampled = parts.select(key, "part", _sampler(mode, step)(F.col("vertices"), F.col("_len")).alias("_pts"))

@@ -1,10 +1,11 @@
-"""The coverage run: every derived table of one refresh, built lazily from the input folder.
-
-``CoverageRun(spark, data_dir)`` names the steps of a refresh - grid, raster mapping, the
-six observation layers, scores, roll-ups, clean-up and metrics - as DataFrames.  Each is
-built once per run and reused by the steps that follow, so a job asks for what it needs
-and Spark plans the whole chain.  Nothing is collected; small one-row results (the raster
-georeference) are the only values read on the driver.
+"""The coverage run: every derived table of one refresh, built from an input folder.
+
+``coverage_run(spark, data_dir)`` names the steps of a refresh - grid, raster mapping, the
+six observation layers, scores, roll-ups and clean-up - as DataFrames.  Each step is
+built once per application and reused by the steps that follow.  The grid and the score
+table are written once to the shared checkpoint folder and read back, so every job that
+needs them starts from a short, fault-tolerant lineage instead of rebuilding the polygon
+cover; the point layers stay lazy so their filters and column pruning reach the scans.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.functions import cells
 from fathom.operators import polygons, quality, raster, scoring, tracks
 from fathom.plans import layers as L
+from fathom.session import materialize, prepare
 from fathom.sources import tables as T
 
 RES = 5
@@ -24,6 +27,17 @@ TRACK_COLUMNS = ("objectid", "cruise_name", "dataset_name", "platform_name", "de
                  "instrument_name", "frequency", "citation_link", "cloud_path", "shape_length", "start_date",
                  "end_date")
 
+_RUNS: dict[tuple, "CoverageRun"] = {}
+
+
+def coverage_run(spark: SparkSession, data_dir: str, res: int = RES) -> "CoverageRun":
+    """The run for ``data_dir`` in this application, created on first use."""
+    prepare(spark)
+    key = (spark.sparkContext.applicationId, data_dir, res)
+    if key not in _RUNS:
+        _RUNS[key] = CoverageRun(spark, data_dir, res)
+    return _RUNS[key]
+
 
 class CoverageRun:
     def __init__(self, spark: SparkSession, data_dir: str, res: int = RES):
@@ -38,16 +52,31 @@ class CoverageRun:
     # ---- grid -------------------------------------------------------------------------
     @functools.cached_property
     def polygons(self) -> DataFrame:
+        """Water polygons in lon/lat degrees."""
         return polygons.to_wgs84(self.read(T.WATER).select("polygon_id", "rings"))
 
     @functools.cached_property
     def polygon_cover(self) -> DataFrame:
-        return polygons.cover(self.polygons, self.res).cache()
+        """(polygon_id, cell, centre_inside) for every cell overlapping a polygon, written once."""
+        return materialize(polygons.cover(self.polygons, self.res), "polygon-cover")
 
     @functools.cached_property
     def grid(self) -> DataFrame:
+        """Distinct overlap-cover cells with their ancestors, written once and clustered by cell."""
         cells_ = self.polygon_cover.select(self.cell).distinct()
-        return scoring.with_lineage(cells_, self.cell, self.res)
+        return materialize(scoring.with_lineage(cells_, self.cell, self.res), "grid", sort_by=self.cell)
+
+    @functools.cached_property
+    def grid_cells(self) -> DataFrame:
+        return self.grid.select(self.cell)
+
+    @functools.cached_property
+    def grid_edges(self) -> DataFrame:
+        """(src, dst) for every pair of grid cells sharing an edge, both directions, written once."""
+        nbrs = self.grid_cells.select(F.col(self.cell).alias("src"),
+                                      F.explode(cells.edge_neighbours(self.cell)).alias("dst"))
+        inside = nbrs.join(self.grid_cells.withColumnRenamed(self.cell, "dst"), "dst", "left_semi")
+        return materialize(inside.select("src", "dst"), "grid-edges")
 
     # ---- raster -----------------------------------------------------------------------
     @functools.cached_property
@@ -60,7 +89,7 @@ class CoverageRun:
 
     @functools.cached_property
     def mapping(self) -> DataFrame:
-        return raster.map_cells(self.grid, self.pixels, self.geo, self.cell)
+        return materialize(raster.map_cells(self.grid_cells, self.pixels, self.geo, self.cell), "mapping")
 
     # ---- point layers -----------------------------------------------------------------
     @functools.cached_property
@@ -82,10 +111,7 @@ class CoverageRun:
     # ---- tracks -----------------------------------------------------------------------
     @functools.cached_property
     def tracks(self) -> DataFrame:
-        raw = self.read(T.SONAR)
-        one = raw.dropDuplicates(["objectid"])
-        return one.select(F.col("objectid").cast("long").alias("wcsdid"), *TRACK_COLUMNS,
-                          tracks.parse_geometry(F.col("geometry")).alias("geom"))
+        return tracks.load_tracks(self.read(T.SONAR))
 
     @functools.cached_property
     def footprints(self) -> DataFrame:
@@ -96,28 +122,47 @@ class CoverageRun:
         return {"mapping": self.mapping, "occurrence": self.occurrence, "chemistry": self.chemistry,
                 "geology": self.geology, "edna": self.edna, "wcsd": self.footprints}[name]
 
+    def layer_cells(self, name: str) -> DataFrame:
+        """The layer reduced to its cell column (plus the graded score for mapping)."""
+        if name == "mapping":
+            return self.mapping.select(self.cell, scoring.grade(F.col("val")).alias("score"))
+        return self.layer(name).select(self.cell)
+
     @functools.cached_property
     def scores(self) -> DataFrame:
-        layers = {name: self.layer(name).select(self.cell) for name in LAYER_NAMES if name != "mapping"}
-        mapped = self.mapping.select(self.cell, scoring.grade(F.col("val")).alias("score"))
-        return scoring.score_cells(self.grid, {"mapping": mapped, **layers}, self.cell).cache()
+        layers = {name: self.layer_cells(name) for name in LAYER_NAMES}
+        return materialize(scoring.score_cells(self.grid_cells, layers, self.cell), "scores", sort_by=self.cell)
 
     def rollup(self, res: int) -> DataFrame:
         return scoring.rollup(self.scores, res, self.cell, self.res)
 
     # ---- clean-up ---------------------------------------------------------------------
     def kept(self, name: str) -> DataFrame:
-        return quality.split_orphans(self.layer(name), self.grid, self.cell)[0]
+        return quality.split_orphans(self.layer(name), self.grid_cells, self.cell)[0]
 
     def removed(self, name: str) -> DataFrame:
-        return quality.split_orphans(self.layer(name), self.grid, self.cell)[1]
+        return quality.split_orphans(self.layer(name), self.grid_cells, self.cell)[1]
 
-    def kept_count(self, name: str) -> DataFrame:
-        return self.kept(name).agg(F.count(F.lit(1)).alias("n"))
+    @functools.cached_property
+    def kept_counts(self) -> DataFrame:
+        """(layer, kept_rows, removed_rows) for the six layers, in one pass per layer."""
+        parts = []
+        for name in LAYER_NAMES:
+            tagged = (self.layer(name).select(self.cell)
+                      .join(self.grid_cells.withColumn("_in", F.lit(True)), self.cell, "left"))
+            parts.append(tagged.agg(F.count_if(F.col("_in").isNotNull()).alias("kept_rows"),
+                                    F.count_if(F.col("_in").isNull()).alias("removed_rows"))
+                         .select(F.lit(name).alias("layer"), "kept_rows", "removed_rows"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def obs_counts(self) -> dict[str, DataFrame]:
         """Observation counts for the metrics row: kept rows, mapped cells, and tracks."""
-        obs = {g: self.kept_count(g) for g in ("occurrence", "chemistry", "geology", "edna")}
-        obs["mapped"] = self.kept_count("mapping")
+        kc = self.kept_counts
+        obs = {g: kc.filter(F.col("layer") == g).select(F.col("kept_rows").alias("n"))
+               for g in ("occurrence", "chemistry", "geology", "edna")}
+        obs["mapped"] = kc.filter(F.col("layer") == "mapping").select(F.col("kept_rows").alias("n"))
         obs["wcsd"] = self.tracks.agg(F.count(F.lit(1)).alias("n"))
         return obs

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import points, selection
+from fathom.session import prepare
 from fathom.sources import tables as T
 
 RES = 5
@@ -86,3 +87,113 @@ def write_report(report: DataFrame, path: str) -> None:
     os.makedirs(path, exist_ok=True)
     with open(os.path.join(path, "report.json"), "w") as fh:
         json.dump(rows, fh, indent=1)
+
+
+# ---------------------------------------------------------------------------------------
+# Load jobs: write the full layer table, return its key columns
+# ---------------------------------------------------------------------------------------
+
+def _write_layer_and_report(spark: SparkSession, layer: DataFrame, out_dir: str | None, report=None) -> DataFrame:
+    if not out_dir:
+        return layer
+    path = write_layer(layer, os.path.join(out_dir, "layer"))
+    if report is not None:
+        write_report(report, os.path.join(out_dir, "report"))
+    return spark.read.parquet(path)
+
+
+def occurrence_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest version per gbifid, selected and indexed; the written table keeps all columns."""
+    prepare(spark)
+    layer = _write_layer_and_report(spark, occurrence_layer(spark, data_dir), out_dir,
+                                    load_report(spark, data_dir, "occurrence") if out_dir else None)
+    return layer.select("gbifid", "datasetkey", "scientificname", "lastinterpreted", "depth_m",
+                        F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
+
+
+def edna_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Selected eDNA records, one per lower-cased id, indexed."""
+    prepare(spark)
+    layer = _write_layer_and_report(spark, edna_layer(spark, data_dir), out_dir,
+                                    load_report(spark, data_dir, "edna") if out_dir else None)
+    return layer.select("id", "dataset_id", "scientificname", "depth",
+                        F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
+
+
+def chemistry_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every bottle row indexed by its position; values kept as given."""
+    prepare(spark)
+    layer = _write_layer_and_report(spark, chemistry_layer(spark, data_dir), out_dir)
+    return layer.select("expocode", "station", "castnumber", "bottle", "depth",
+                        F.col("longitude").alias("lon"), F.col("latitude").alias("lat"), "hex_05")
+
+
+def geology_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every seafloor sample indexed by its start position."""
+    prepare(spark)
+    layer = _write_layer_and_report(spark, geology_layer(spark, data_dir), out_dir)
+    return layer.select("imlgsnumber", "device", "depth", F.col("longitude").alias("lon"),
+                        F.col("latitude").alias("lat"), "hex_05")
+
+
+def point_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every geology sample's start position and its resolution-5 cell, no selection."""
+    prepare(spark)
+    raw = T.read_table(spark, data_dir, T.GEOLOGY).select("imlgsnumber", "longitude", "latitude")
+    return points.index_points(raw, "longitude", "latitude", RES).select("imlgsnumber", "location", "hex_05")
+
+
+# ---------------------------------------------------------------------------------------
+# Selections and parsing on their own
+# ---------------------------------------------------------------------------------------
+
+def occurrence_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows passing the occurrence predicate, repeats kept: key, version and parsed depth."""
+    raw = T.read_table(spark, data_dir, T.OCCURRENCES)
+    return (raw.filter(selection.occurrence_predicate())
+            .select("gbifid", "lastinterpreted", selection.parse_decimal(F.col("depth")).alias("depth_m")))
+
+
+def edna_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with depth 200 to 12,000 m inclusive, repeats kept."""
+    raw = T.read_table(spark, data_dir, T.EDNA)
+    return raw.filter(selection.edna_predicate()).select("id", "depth")
+
+
+def occurrence_depth_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth text parsed to metres; ``ok`` is false for text that is present but does not parse."""
+    raw = T.read_table(spark, data_dir, T.OCCURRENCES).select("gbifid", "depth")
+    parsed = selection.parse_decimal(F.col("depth"))
+    return raw.select("gbifid", "depth", parsed.alias("depth_m"),
+                      (F.col("depth").isNull() | parsed.isNotNull()).alias("ok"))
+
+
+# Point sources and their coordinate columns (longitude, latitude).
+POINT_SOURCES = (("occurrence", T.OCCURRENCES, "decimallongitude", "decimallatitude"),
+                 ("chemistry", T.CHEMISTRY, "longitude", "latitude"),
+                 ("geology", T.GEOLOGY, "longitude", "latitude"),
+                 ("edna", T.EDNA, "decimallongitude", "decimallatitude"))
+
+
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input row whose position cannot be placed, as (source, reason, row as JSON)."""
+    parts = []
+    for name, table, lon, lat in POINT_SOURCES:
+        raw = T.read_table(spark, data_dir, table)
+        reason = points.quarantine_reason(F.col(lon).cast("double"), F.col(lat).cast("double"))
+        parts.append(raw.select(F.lit(name).alias("source"), reason.alias("reason"),
+                                F.to_json(F.struct(*raw.columns)).alias("record"))
+                     .filter(F.col("reason").isNotNull()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def point_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of quarantined rows per (source, reason); the rows themselves are written."""
+    rows = quarantined_rows(spark, data_dir)
+    if out_dir:
+        rows.write.mode("overwrite").partitionBy("source").parquet(out_dir)
+        rows = spark.read.parquet(out_dir)
+    return rows.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "fathom",
@@ -35,17 +35,50 @@ def build_session(master: str | None = None, app_name: str = "fathom",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a fresh local one is set only when none is configured."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    A cluster must name a folder every executor can reach; only a local-mode session
+    with no folder configured gets a fresh local one.
+    """
+    sc = spark.sparkContext
+    current = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
+        current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="fathom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make a session handed in from outside ready for the jobs: checkpoint folder and package."""
+    ensure_checkpoint_dir(spark)
+    ship_package(spark)
+    return spark
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or an object store)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` (parents included)."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
@@ -54,6 +87,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, name: str, sort_by: str | None = None) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and return the table read back.
+
+    Used for tables that many later steps read (the grid, the scores): the written copy
+    survives the loss of executors and cuts the lineage of everything built on it.
+    ``sort_by`` clusters rows by that column so Parquet statistics prune later scans.
+    """
+    path = scratch_path(df.sparkSession, name)
+    out = df.repartitionByRange(sort_by).sortWithinPartitions(sort_by) if sort_by else df
+    out.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

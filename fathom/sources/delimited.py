@@ -31,25 +31,32 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     files split across tasks.  ``quoting=False`` treats quotes as plain text.
     """
     names = [f.name for f in schema.fields]
+    # field counts are only checked when the parser reads every field of a record
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
                                + [T.StructField(CORRUPT, T.StringType())])
-    reader = (spark.read
-              .option("header", "true")
-              .option("sep", sep)
-              .option("multiLine", "true" if multiline else "false")
-              .option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT)
-              .option("enforceSchema", "true")
-              .option("nullValue", "")
-              .option("emptyValue", ""))
-    if quoting:
-        reader = reader.option("quote", '"').option("escape", '"')
-    else:
-        reader = reader.option("quote", "\u0000")
-    raw = reader.schema(text_schema).csv(path)
-    # a short or long record is reported in the corrupt-record column
-    good = raw.filter(F.col(CORRUPT).isNull())
-    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("record"))
+    def reader(mode: str):
+        r = (spark.read
+             .option("header", "true")
+             .option("sep", sep)
+             .option("multiLine", "true" if multiline else "false")
+             .option("mode", mode)
+             .option("enforceSchema", "true")
+             .option("nullValue", "")
+             .option("emptyValue", ""))
+        if quoting:
+            return r.option("quote", '"').option("escape", '"')
+        return r.option("quote", "\u0000")
+
+    # records with the wrong field count are dropped from the rows ...
+    good = reader("DROPMALFORMED").schema(T.StructType(text_schema.fields[:-1])).csv(path)
+    # ... and reported, with their raw text and first field, from a permissive read
+    raw = reader("PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).schema(text_schema).csv(path)
+    # the raw text of a record is never shorter than its first field; the test keeps that
+    # field in the scan, which Spark needs next to the corrupt-record column
+    bad = (raw.filter(F.col(CORRUPT).isNotNull()
+                      & (F.length(F.col(CORRUPT)) >= F.length(F.coalesce(F.col(names[0]), F.lit("")))))
+           .select(F.col(CORRUPT).alias("record"), F.col(names[0]).alias("first_field")))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
