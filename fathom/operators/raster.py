@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions import cells, hexgrid
-from fathom.operators import polygons
+from fathom.operators import graph, polygons
 from fathom.session import ship_package
 
 TILE = 256
@@ -153,15 +153,15 @@ def region_polygon(runs_col: str, geo: dict) -> F.Column:
     return F.transform(F.col(runs_col), rect)
 
 
-def global_regions(pixels: DataFrame, geo: dict, checkpoint_every: int = 4, size: int = TILE) -> DataFrame:
+def global_regions(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
     """Regions over the whole raster, joining tile regions that touch across tile edges.
 
     Tile regions become nodes; equal-valued pixel pairs across a tile edge become links.
-    Components of that graph are found by repeated minimum-label propagation, which
-    needs as many rounds as the longest chain of tiles a region spans.
+    Components of that graph, which is far smaller than the raster, are the regions.
     """
     nodata = int(geo["nodata"])
-    regs = tile_regions(pixels, geo, size)
+    # the per-tile labelling is read three times below, so it is computed once
+    regs = tile_regions(pixels, geo, size).checkpoint()
     n_cols = int(geo["n_cols"])
     key = F.col("first_row").cast("long") * n_cols + F.col("first_col")
     nodes = regs.select(key.alias("node"), "val", "n_pixels", "first_row", "first_col", "runs", "rid")
@@ -183,24 +183,11 @@ def global_regions(pixels: DataFrame, geo: dict, checkpoint_every: int = 4, size
         cond = ((F.col("row") + dr) == F.col("row2")) & ((F.col("col") + dc) == F.col("col2")) & \
                (F.col("val") == F.col("val2")) & (F.col("rid") != F.col("rid2"))
         links.append(edge_px.join(right, cond).select(F.col("node").alias("a"), F.col("n2").alias("b")))
-    edges = links[0].unionByName(links[1]).distinct()
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    label = nodes.select("node", F.col("node").alias("comp"))
-    i = 0
-    while True:
-        prop = (edges.join(label.withColumnRenamed("node", "a"), "a")
-                .groupBy(F.col("b").alias("node")).agg(F.min("comp").alias("cand")))
-        new = (label.join(prop, "node", "left")
-               .select("node", F.least("comp", F.coalesce("cand", "comp")).alias("comp")))
-        i += 1
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        changed = new.join(label, "node").filter(new["comp"] != label["comp"]).limit(1).count()
-        label = new
-        if changed == 0:
-            break
+    edges = links[0].unionByName(links[1]).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    label = graph.connected_components(nodes.select("node"), edges)
     joined = nodes.join(label, "node")
     first_key = F.min(F.struct("first_row", "first_col"))
-    return (joined.groupBy("comp")
+    return (joined.groupBy("component")
             .agg(F.first("val").alias("val"), F.sum("n_pixels").alias("n_pixels"), first_key.alias("_f"))
             .select(F.col("val").cast("int"), "n_pixels", F.col("_f.first_row").alias("first_row"),
                     F.col("_f.first_col").alias("first_col")))

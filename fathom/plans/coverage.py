@@ -68,7 +68,12 @@ class CoverageRun:
 
     @functools.cached_property
     def grid_cells(self) -> DataFrame:
-        return self.grid.select(self.cell)
+        """The grid's cell column, joined by shuffling on the cell, never broadcast.
+
+        The grid holds up to 2 + 120 * 7^res cells (about 2 million at resolution 5 and
+        grows sevenfold per resolution), so its joins hash-partition both sides by cell.
+        """
+        return self.grid.select(self.cell).hint("shuffle_hash")
 
     @functools.cached_property
     def grid_edges(self) -> DataFrame:
