@@ -197,3 +197,40 @@ def point_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
         rows.write.mode("overwrite").partitionBy("source").parquet(out_dir)
         rows = spark.read.parquet(out_dir)
     return rows.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return
+# ---------------------------------------------------------------------------------------
+
+_SQL_DEPTH = (f"case when regexp_matches(trim(depth), '{selection.DECIMAL_PATTERN}') "
+              "then try_cast(trim(depth) as double) end")
+_SQL_ISSUES = ", ".join(f"'{x}'" for x in selection.GEOSPATIAL_ISSUES)
+
+OCCURRENCE_SELECTION_SQL = f"""
+select gbifid, lastinterpreted, {_SQL_DEPTH} as depth_m
+from occurrences
+where basisofrecord = 'MACHINE_OBSERVATION'
+  and decimallatitude is not null and decimallongitude is not null
+  and isfinite({_SQL_DEPTH}) and {_SQL_DEPTH} > 200
+  and not list_has_any(string_split(coalesce(issue, ''), ';'), [{_SQL_ISSUES}])
+"""
+
+EDNA_SELECTION_SQL = """
+select id, depth from edna_records
+where depth is not null and not isnan(depth) and depth between 200 and 12000
+"""
+
+OCCURRENCE_DEPTH_PARSE_SQL = f"""
+select gbifid, depth, {_SQL_DEPTH} as depth_m, depth is null or depth_m is not null as ok
+from occurrences
+"""
+
+_SQL_REASON = """case when {lon} is null or {lat} is null or not isfinite({lon}) or not isfinite({lat}) then 'null'
+                      when abs({lat}) > 90 then 'lat_range'
+                      when abs({lon}) > 180 then 'lon_wrapped'
+                      when {lon} = 0 and {lat} = 0 then 'zero' end"""
+
+POINT_QUARANTINE_SQL = "select source, reason, count(*) as n_rows from (" + " union all ".join(
+    f"select '{name}' as source, {_SQL_REASON.format(lon=lon, lat=lat)} as reason from {table}"
+    for name, table, lon, lat in POINT_SOURCES) + ") where reason is not null group by source, reason"

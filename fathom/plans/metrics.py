@@ -157,3 +157,11 @@ def layer_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+# Reference SQL (DuckDB dialect) for the key check.
+KEY_CHECKS_SQL = " union all ".join(
+    f"select '{table}' as table_name, {key}::VARCHAR as key_value, count(*) as n_rows from {table} "
+    f"group by {key} having {key} is null or count(*) > 1"
+    for table, key in (("occurrences", "gbifid"), ("edna_records", "id"), ("ocean_cells", "h3_index"),
+                       ("water_polygons", "polygon_id")))
