@@ -126,12 +126,15 @@ def grouped_components(nodes: DataFrame, edges: DataFrame, group, node_col: str
 
 
 def bfs_distance(nodes: DataFrame, edges: DataFrame, sources: DataFrame, node_col: str = "node",
-                 checkpoint_every: int = 1, max_levels: int = 100000) -> DataFrame:
+                 checkpoint_every: int = 1, max_levels: int = 100000, symmetric: bool = False) -> DataFrame:
     """(node, distance): fewest edge steps from any source node; NULL when unreachable.
 
+    Edges are undirected; ``symmetric`` says the table already lists both directions.
     Each level joins the current frontier with the edge table and drops nodes already
     reached; the frontier, not the whole graph, is what moves per level.
     """
+    if not symmetric:
+        edges = _symmetric(edges.select("src", "dst"))
     reached = sources.select(F.col(node_col), F.lit(0).alias("distance")).distinct().checkpoint()
     frontier = reached.select(node_col)
     level = 0
@@ -167,7 +170,7 @@ def _local_relax(nodes: np.ndarray, dist: np.ndarray, src: np.ndarray, dst: np.n
 
 
 def grouped_bfs_distance(nodes: DataFrame, edges: DataFrame, sources: DataFrame, group, node_col: str = "node",
-                         max_rounds: int = 100000) -> DataFrame:
+                         max_rounds: int = 100000, symmetric: bool = False) -> DataFrame:
     """(node, distance) like :func:`bfs_distance`, settling whole groups per round.
 
     Each round runs a multi-source breadth-first search inside every group (one task per
@@ -176,6 +179,8 @@ def grouped_bfs_distance(nodes: DataFrame, edges: DataFrame, sources: DataFrame,
     number follows the count of groups a shortest path passes, not its length in steps.
     """
     ship_package(nodes.sparkSession)
+    if not symmetric:
+        edges = _symmetric(edges.select("src", "dst"))
     n = nodes.select(F.col(node_col).alias("node")).distinct().withColumn("g", group(F.col("node")))
     e = edges.select("src", "dst").withColumn("gs", group(F.col("src"))).withColumn("gd", group(F.col("dst")))
     inner = e.filter(F.col("gs") == F.col("gd")).select(F.col("gs").alias("g"), "src", "dst").checkpoint()
