@@ -29,6 +29,19 @@ TRACK_COLUMNS = ("objectid", "cruise_name", "dataset_name", "platform_name", "de
 
 _RUNS: dict[tuple, "CoverageRun"] = {}
 
+# Bytes a broadcast cell id takes in the hash relation, with headroom, and the share of the
+# driver's memory a broadcast grid may take.
+BROADCAST_BYTES_PER_CELL = 64
+BROADCAST_MEMORY_SHARE = 0.1
+
+
+def broadcast_limit_rows(spark: SparkSession) -> int:
+    """Largest cell table broadcast to executors; larger ones are joined by shuffling."""
+    text = spark.sparkContext.getConf().get("spark.driver.memory", "1g").strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    value = float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text)
+    return int(value * BROADCAST_MEMORY_SHARE / BROADCAST_BYTES_PER_CELL)
+
 
 def coverage_run(spark: SparkSession, data_dir: str, res: int = RES) -> "CoverageRun":
     """The run for ``data_dir`` in this application, created on first use."""
@@ -75,6 +88,23 @@ class CoverageRun:
         """
         return self.grid.select(self.cell).hint("shuffle_hash")
 
+    @functools.cached_property
+    def grid_rows(self) -> int:
+        """Cells in the grid (read from the written table)."""
+        return self.grid.count()
+
+    @functools.cached_property
+    def grid_for_join(self) -> DataFrame:
+        """The grid's cells for joins with observation layers.
+
+        When the grid fits the checked bound it is broadcast, so a layer (where one place may
+        hold a large share of all rows) is filtered where it is read, without a shuffle;
+        beyond the bound both sides are hash-partitioned by cell.
+        """
+        if self.grid_rows <= broadcast_limit_rows(self.spark):
+            return F.broadcast(self.grid.select(self.cell))
+        return self.grid_cells
+
     @functools.cached_property
     def grid_edges(self) -> DataFrame:
         """(src, dst) for every pair of grid cells sharing an edge, both directions, written once."""
@@ -143,10 +173,10 @@ class CoverageRun:
 
     # ---- clean-up ---------------------------------------------------------------------
     def kept(self, name: str) -> DataFrame:
-        return quality.split_orphans(self.layer(name), self.grid_cells, self.cell)[0]
+        return quality.split_orphans(self.layer(name), self.grid_for_join, self.cell)[0]
 
     def removed(self, name: str) -> DataFrame:
-        return quality.split_orphans(self.layer(name), self.grid_cells, self.cell)[1]
+        return quality.split_orphans(self.layer(name), self.grid_for_join, self.cell)[1]
 
     @functools.cached_property
     def kept_counts(self) -> DataFrame:
@@ -154,7 +184,7 @@ class CoverageRun:
         parts = []
         for name in LAYER_NAMES:
             tagged = (self.layer(name).select(self.cell)
-                      .join(self.grid_cells.withColumn("_in", F.lit(True)), self.cell, "left"))
+                      .join(self.grid_for_join.withColumn("_in", F.lit(True)), self.cell, "left"))
             parts.append(tagged.agg(F.count_if(F.col("_in").isNotNull()).alias("kept_rows"),
                                     F.count_if(F.col("_in").isNull()).alias("removed_rows"))
                          .select(F.lit(name).alias("layer"), "kept_rows", "removed_rows"))
