@@ -81,12 +81,13 @@ class CoverageRun:
 
     @functools.cached_property
     def grid_cells(self) -> DataFrame:
-        """The grid's cell column, joined by shuffling on the cell, never broadcast.
+        """The grid's cell column, joined by shuffling on the cell, never broadcast by size.
 
         The grid holds up to 2 + 120 * 7^res cells (about 2 million at resolution 5 and
-        grows sevenfold per resolution), so its joins hash-partition both sides by cell.
+        grows sevenfold per resolution), so its joins partition both sides by cell and
+        sort-merge them, which spills rather than failing when a partition is large.
         """
-        return self.grid.select(self.cell).hint("shuffle_hash")
+        return self.grid.select(self.cell).hint("merge")
 
     @functools.cached_property
     def grid_rows(self) -> int:

@@ -28,10 +28,7 @@ def build_session(master: str | None = None, app_name: str = "fathom",
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
-    ship_package(spark)
-    return spark
+    return prepare(builder.getOrCreate())
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -54,10 +51,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+# Broadcast threshold for joins that adaptive execution plans from measured shuffle sizes.
+ADAPTIVE_BROADCAST_BYTES = 10 * 1024 * 1024
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make a session handed in from outside ready for the jobs: checkpoint folder and package."""
+    """Make a session handed in from outside ready for the jobs.
+
+    Sets the checkpoint folder, ships the package, and moves broadcast decisions to run
+    time: tables written by earlier steps (sorted cell ids) compress so well that their file
+    size badly understates their size in memory, so static planning never broadcasts by
+    size; adaptive execution broadcasts a side only when its measured shuffle output is
+    small, and explicit broadcasts are used only behind a checked row count.
+    """
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", str(ADAPTIVE_BROADCAST_BYTES))
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return spark
 
 
