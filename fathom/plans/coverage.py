@@ -130,7 +130,7 @@ class CoverageRun:
     # ---- point layers -----------------------------------------------------------------
     @functools.cached_property
     def occurrence(self) -> DataFrame:
-        return L.occurrence_layer(self.spark, self.data_dir)
+        return L.occurrence_layer(self.spark, self.data_dir, L.OCCURRENCE_RUN_COLUMNS)
 
     @functools.cached_property
     def edna(self) -> DataFrame:

@@ -21,9 +21,23 @@ from fathom.sources import tables as T
 RES = 5
 
 
-def occurrence_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version per gbifid, then the occurrence selection, indexed; all 50 columns kept."""
+# Occurrence columns the selection reads, and those later jobs of a run use.
+OCCURRENCE_SELECTION_COLUMNS = ("gbifid", "lastinterpreted", "depth", "basisofrecord", "decimallatitude",
+                                "decimallongitude", "issue")
+OCCURRENCE_RUN_COLUMNS = OCCURRENCE_SELECTION_COLUMNS + ("datasetkey", "scientificname", "species", "year")
+
+
+def occurrence_layer(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Latest version per gbifid, then the occurrence selection, indexed.
+
+    ``columns`` limits the source columns carried (the selection's own are always read);
+    by default all 50 are kept.  Versions are compared as whole rows inside one
+    aggregation, so naming fewer columns is what lets the scan skip the others.
+    """
     raw = T.read_table(spark, data_dir, T.OCCURRENCES)
+    if columns is not None:
+        keep = set(columns) | set(OCCURRENCE_SELECTION_COLUMNS)
+        raw = raw.select(*[c for c in raw.columns if c in keep])
     latest = selection.latest_version(raw, "gbifid", "lastinterpreted").select(*raw.columns)
     kept = (latest.filter(selection.occurrence_predicate())
             .withColumn("depth_m", selection.parse_decimal(F.col("depth"))))
@@ -105,7 +119,8 @@ def _write_layer_and_report(spark: SparkSession, layer: DataFrame, out_dir: str
 def occurrence_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest version per gbifid, selected and indexed; the written table keeps all columns."""
     prepare(spark)
-    layer = _write_layer_and_report(spark, occurrence_layer(spark, data_dir), out_dir,
+    columns = None if out_dir else OCCURRENCE_RUN_COLUMNS
+    layer = _write_layer_and_report(spark, occurrence_layer(spark, data_dir, columns), out_dir,
                                     load_report(spark, data_dir, "occurrence") if out_dir else None)
     return layer.select("gbifid", "datasetkey", "scientificname", "lastinterpreted", "depth_m",
                         F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
