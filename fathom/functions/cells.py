@@ -203,28 +203,24 @@ def cell_boundary(c, order: str = "latlng") -> Column:
 @arrow_udf(T.ArrayType(T.LongType()))
 def _edge_neighbours(h: pa.Array) -> pa.Array:
     ids, valid = _long_array(h)
-    offsets = [0]
-    flat = []
+    n = len(ids)
+    nb = np.zeros((n, 10), dtype=np.int64)
     if valid.any():
         res = hexgrid.get_resolution(ids[valid])
         pl, pn, pv = hexgrid.neighbor_probes(ids[valid])
         tables = hexgrid.lookup_tables()
-        nb = np.zeros(pl.shape, dtype=np.int64)
+        found = np.zeros(pl.shape, dtype=np.int64)
         for r in np.unique(res):
             m = (res == r)[:, None] & pv
-            nb[m] = hexgrid.latlng_to_cell(pl[m], pn[m], int(r), tables)
-    j = 0
-    for row in range(len(ids)):
-        if valid[row]:
-            cand = nb[j][pv[j]]
-            cand = np.unique(cand[(cand != 0) & (cand != ids[row])])
-            flat.append(cand)
-            offsets.append(offsets[-1] + len(cand))
-            j += 1
-        else:
-            offsets.append(offsets[-1])
-    vals = np.concatenate(flat) if flat else np.zeros(0, dtype=np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(vals, type=pa.int64()),
+            found[m] = hexgrid.latlng_to_cell(pl[m], pn[m], int(r), tables)
+        nb[valid] = found
+    # per row: drop misses and the cell itself, then repeats (sorted, so repeats are adjacent)
+    nb[(nb == 0) | (nb == ids[:, None])] = np.iinfo(np.int64).max
+    nb.sort(axis=1)
+    keep = nb != np.iinfo(np.int64).max
+    keep[:, 1:] &= nb[:, 1:] != nb[:, :-1]
+    offsets = np.concatenate([[0], np.cumsum(keep.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(nb[keep], type=pa.int64()),
                                     mask=pa.array(~valid))
 
 

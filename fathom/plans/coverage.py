@@ -111,7 +111,7 @@ class CoverageRun:
         """(src, dst) for every pair of grid cells sharing an edge, both directions, written once."""
         nbrs = self.grid_cells.select(F.col(self.cell).alias("src"),
                                       F.explode(cells.edge_neighbours(self.cell)).alias("dst"))
-        inside = nbrs.join(self.grid_cells.withColumnRenamed(self.cell, "dst"), "dst", "left_semi")
+        inside = nbrs.join(self.grid_for_join.withColumnRenamed(self.cell, "dst"), "dst", "left_semi")
         return materialize(inside.select("src", "dst"), "grid-edges")
 
     # ---- raster -----------------------------------------------------------------------
