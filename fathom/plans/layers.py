@@ -44,24 +44,44 @@ def occurrence_layer(spark: SparkSession, data_dir: str, columns=None) -> DataFr
     return points.index_points(kept, "decimallongitude", "decimallatitude", RES)
 
 
-def edna_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depth 200-12,000 m, id lower-cased and de-duplicated, indexed; all 151 columns kept."""
+def edna_layer(spark: SparkSession, data_dir: str, dna_ids: DataFrame | None = None) -> DataFrame:
+    """Depth 200-12,000 m, id lower-cased and de-duplicated, indexed; all 151 columns kept.
+
+    ``dna_ids`` (a table with column ``id``) keeps only records that carry DNA-derived
+    data, which the archive lists as a separate extension rather than a column.
+    """
     raw = T.read_table(spark, data_dir, T.EDNA)
     kept = raw.filter(selection.edna_predicate()).withColumn("id", F.lower(F.col("id")))
+    if dna_ids is not None:
+        kept = kept.join(dna_ids.select(F.lower(F.col("id")).alias("id")).distinct(), "id", "left_semi")
     # rows sharing a lower-cased id are copies, so any one stands for the key
     one = kept.dropDuplicates(["id"])
     return points.index_points(one, "decimallongitude", "decimallatitude", RES)
 
 
-def chemistry_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every bottle row, indexed by (longitude, latitude); no key, repeats stay."""
-    raw = T.read_table(spark, data_dir, T.CHEMISTRY)
+def _deeper_than(df: DataFrame, min_depth: float | None) -> DataFrame:
+    """Rows with a known depth above ``min_depth`` (-9999 is the providers' missing code); all rows when None."""
+    if min_depth is None:
+        return df
+    d = F.col("depth").cast("double")
+    return df.filter(d.isNotNull() & ~F.isnan(d) & (d != -9999) & (d > F.lit(min_depth)))
+
+
+def chemistry_layer(spark: SparkSession, data_dir: str, min_depth: float | None = None) -> DataFrame:
+    """Every bottle row, indexed by (longitude, latitude); no key, repeats stay.
+
+    ``min_depth`` optionally keeps only samples deeper than that many metres.
+    """
+    raw = _deeper_than(T.read_table(spark, data_dir, T.CHEMISTRY), min_depth)
     return points.index_points(raw, "longitude", "latitude", RES)
 
 
-def geology_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sample row, indexed by its start position; no key, repeats stay."""
-    raw = T.read_table(spark, data_dir, T.GEOLOGY)
+def geology_layer(spark: SparkSession, data_dir: str, min_depth: float | None = None) -> DataFrame:
+    """Every sample row, indexed by its start position; no key, repeats stay.
+
+    ``min_depth`` optionally keeps only samples from water deeper than that many metres.
+    """
+    raw = _deeper_than(T.read_table(spark, data_dir, T.GEOLOGY), min_depth)
     return points.index_points(raw, "longitude", "latitude", RES)
 
 

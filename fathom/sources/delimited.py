@@ -23,14 +23,32 @@ class DelimitedScan:
     rejected: DataFrame  # raw text of records with the wrong field count
 
 
+class HeaderMismatch(ValueError):
+    """The files' header has a different field count than the schema."""
+
+
+def check_header(spark: SparkSession, path: str, n_fields: int, sep: str) -> None:
+    """Fail when the first header line has another field count than the schema.
+
+    A provider adding a column would otherwise make every record the wrong length, and
+    the load would silently keep nothing.
+    """
+    first = spark.read.text(path).limit(1).collect()
+    if first and len(first[0]["value"].split(sep)) != n_fields:
+        raise HeaderMismatch(f"{path}: header has {len(first[0]['value'].split(sep))} fields, schema {n_fields}")
+
+
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   multiline: bool = True, quoting: bool = True, strict: bool = True) -> DelimitedScan:
+                   multiline: bool = True, quoting: bool = True, strict: bool = True,
+                   header_check: bool = True) -> DelimitedScan:
     """Read delimited files at ``path`` against ``schema``.
 
     ``multiline`` allows quoted newlines (each file is then read by one task); without it
     files split across tasks.  ``quoting=False`` treats quotes as plain text.
     """
     names = [f.name for f in schema.fields]
+    if header_check:
+        check_header(spark, path, len(names), sep)
     # field counts are only checked when the parser reads every field of a record
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names]

@@ -51,3 +51,14 @@ def test_antimeridian_unwrap(spark):
                                                                      .alias("ring")).collect()
     assert out[0]["f"] and [v[0] for v in out[0]["ring"]] == [179.0, 181.0, 181.0, 179.0, 179.0]
     assert not out[1]["f"] and len(out[1]["ring"]) == 4
+
+
+def test_header_with_another_field_count_fails(spark, tmp_out):
+    import pytest
+
+    path = os.path.join(tmp_out, "in.csv")
+    with open(path, "w") as fh:
+        fh.write("id,name,depth,added\n1,a,2,3\n")
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "name", "depth")])
+    with pytest.raises(delimited.HeaderMismatch):
+        delimited.read_delimited(spark, path, schema)
