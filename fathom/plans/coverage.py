@@ -23,9 +23,6 @@ from fathom.sources import tables as T
 
 RES = 5
 LAYER_NAMES = ("mapping", "occurrence", "chemistry", "geology", "edna", "wcsd")
-TRACK_COLUMNS = ("objectid", "cruise_name", "dataset_name", "platform_name", "departure_port", "arrival_port",
-                 "instrument_name", "frequency", "citation_link", "cloud_path", "shape_length", "start_date",
-                 "end_date")
 
 _RUNS: dict[tuple, "CoverageRun"] = {}
 

@@ -8,7 +8,6 @@ dropped.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,27 +85,31 @@ def geology_layer(spark: SparkSession, data_dir: str, min_depth: float | None =
 
 
 def load_report(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    """Rows read, rows dropped as key repeats and rows dropped by selection, for one layer."""
+    """One row for a layer: rows read, rows dropped as key repeats, dropped by selection, and kept.
+
+    Computed as aggregations on the executors; only the one-row result is small.
+    """
     if layer == "occurrence":
-        raw = T.read_table(spark, data_dir, T.OCCURRENCES).select("gbifid", "lastinterpreted", "depth",
-                                                                    "basisofrecord", "decimallatitude",
-                                                                    "decimallongitude", "issue")
-        latest = selection.latest_version(raw, "gbifid", "lastinterpreted")
-        n_keys = latest.count()
-        kept = latest.filter(selection.occurrence_predicate()).count()
-        n = raw.count()
-        rows = [(layer, n, n - n_keys, n_keys - kept, kept)]
-    elif layer == "edna":
+        raw = T.read_table(spark, data_dir, T.OCCURRENCES).select(*OCCURRENCE_SELECTION_COLUMNS)
+        others = [c for c in OCCURRENCE_SELECTION_COLUMNS if c != "gbifid"]
+        per_key = raw.groupBy("gbifid").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max_by(F.struct(*others), F.col("lastinterpreted")).alias("v"))
+        latest = per_key.select("n", *[F.col(f"v.{c}").alias(c) for c in others])
+        counts = latest.agg(F.sum("n").alias("rows_read"), F.count(F.lit(1)).alias("n_keys"),
+                            F.count_if(F.coalesce(selection.occurrence_predicate(), F.lit(False))).alias("rows_kept"))
+        return counts.select(F.lit(layer).alias("layer"), F.col("rows_read").cast("long"),
+                             (F.col("rows_read") - F.col("n_keys")).cast("long").alias("dropped_key_repeats"),
+                             (F.col("n_keys") - F.col("rows_kept")).alias("dropped_selection"), "rows_kept")
+    if layer == "edna":
         raw = T.read_table(spark, data_dir, T.EDNA).select("id", "depth")
-        n = raw.count()
-        sel = raw.filter(selection.edna_predicate())
-        n_sel = sel.count()
-        kept = sel.select(F.lower("id")).distinct().count()
-        rows = [(layer, n, n_sel - kept, n - n_sel, kept)]
-    else:
-        raise ValueError(layer)
-    return spark.createDataFrame(rows, "layer string, rows_read bigint, dropped_key_repeats bigint, "
-                                       "dropped_selection bigint, rows_kept bigint")
+        flag = F.coalesce(selection.edna_predicate(), F.lit(False))
+        counts = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(flag).alias("n_sel"),
+                         F.count_distinct(F.when(flag, F.lower("id"))).alias("rows_kept"))
+        return counts.select(F.lit(layer).alias("layer"), "rows_read",
+                             (F.col("n_sel") - F.col("rows_kept")).alias("dropped_key_repeats"),
+                             (F.col("rows_read") - F.col("n_sel")).alias("dropped_selection"), "rows_kept")
+    raise ValueError(layer)
 
 
 def write_layer(layer_df: DataFrame, path: str) -> str:
@@ -117,10 +120,8 @@ def write_layer(layer_df: DataFrame, path: str) -> str:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    rows = [r.asDict() for r in report.collect()]
-    os.makedirs(path, exist_ok=True)
-    with open(os.path.join(path, "report.json"), "w") as fh:
-        json.dump(rows, fh, indent=1)
+    """Write the one-row load report as JSON next to the layer (any file system Spark reaches)."""
+    report.coalesce(1).write.mode("overwrite").json(path)
 
 
 # ---------------------------------------------------------------------------------------
