@@ -197,18 +197,26 @@ def grouped_bfs_distance(nodes: DataFrame, edges: DataFrame, sources: DataFrame,
         return pa.table({"node": pa.array(ids, pa.int64()), "g": rows_["g"].combine_chunks(),
                          "dist": pa.array(np.where(reached, d, 0).astype(np.int64), pa.int64(), mask=~reached)})
 
+    # groups to settle this round: at first those holding a source, later those reached anew
+    active = seeds.join(n, "node").select("g").distinct()
     for _ in range(max_rounds):
-        rows = (dist.select("g", "node", F.col("dist").cast("long").alias("dist"),
-                            F.lit(None).cast("long").alias("src"), F.lit(None).cast("long").alias("dst"))
-                .unionByName(inner.select("g", F.lit(None).cast("long").alias("node"),
-                                          F.lit(None).cast("long").alias("dist"), "src", "dst")))
-        settled = rows.groupBy("g").applyInArrow(relax, "node long, g long, dist long").checkpoint()
-        cand = (cross.join(settled.select(F.col("node").alias("src"), "dist").filter(F.col("dist").isNotNull()), "src")
+        act = active.checkpoint()
+        rows = (dist.join(act, "g", "left_semi")
+                .select("g", "node", F.col("dist").cast("long").alias("dist"),
+                        F.lit(None).cast("long").alias("src"), F.lit(None).cast("long").alias("dst"))
+                .unionByName(inner.join(act, "g", "left_semi")
+                             .select("g", F.lit(None).cast("long").alias("node"),
+                                     F.lit(None).cast("long").alias("dist"), "src", "dst")))
+        fresh = rows.groupBy("g").applyInArrow(relax, "node long, g long, dist long").checkpoint()
+        settled = dist.join(act, "g", "left_anti").select("node", "g", "dist").unionByName(fresh)
+        # only groups settled this round can offer shorter crossings
+        cand = (cross.join(fresh.select(F.col("node").alias("src"), "dist").filter(F.col("dist").isNotNull()), "src")
                 .groupBy(F.col("dst").alias("node")).agg((F.min("dist") + 1).alias("cand")))
-        joined = settled.join(cand, "node", "left")
         better = F.col("cand").isNotNull() & (F.col("dist").isNull() | (F.col("cand") < F.col("dist")))
-        if joined.filter(better).limit(1).count() == 0:
+        improved = settled.join(cand, "node").filter(better).select("node", "g", "cand").checkpoint()
+        if improved.limit(1).count() == 0:
             return settled.select(F.col("node").alias(node_col), F.col("dist").cast("int").alias("distance"))
-        dist = joined.select("node", "g", F.when(better, F.col("cand")).otherwise(F.col("dist")).alias("dist")) \
-            .checkpoint()
+        dist = (settled.join(improved.select("node", "cand"), "node", "left")
+                .select("node", "g", F.coalesce("cand", "dist").alias("dist")).checkpoint())
+        active = improved.select("g").distinct()
     raise RuntimeError("distances did not settle")

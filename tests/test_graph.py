@@ -69,3 +69,15 @@ def test_long_path_converges(spark):
     got = graph.connected_components(n, e)
     assert got.select("component").distinct().collect()[0]["component"] == 1
     assert got.filter(F.col("component") != 1).count() == 0
+
+
+def test_grouped_distances_along_a_path(spark):
+    # a path through many groups, with a second source half way, so later rounds improve distances
+    path = list(range(1000, 1300, 3))
+    edges = list(zip(path, path[1:]))
+    n = spark.createDataFrame([(v,) for v in path], "node long")
+    e = spark.createDataFrame(edges, "src long, dst long")
+    s = spark.createDataFrame([(path[0],), (path[60],)], "node long")
+    got = {r["node"]: r["distance"] for r in
+           graph.grouped_bfs_distance(n, e, s, lambda c: F.floor(c / 20)).collect()}
+    assert got == {v: min(i, abs(i - 60)) for i, v in enumerate(path)}
