@@ -160,19 +160,12 @@ def cell_centre(c) -> Column:
 
 
 def _ring_array(lat, lng, valid, ids_valid, lat_first: bool) -> pa.Array:
-    offsets = [0]
-    flat = []
-    for row in range(len(lat)):
-        if ids_valid[row]:
-            m = valid[row]
-            a = lat[row][m] if lat_first else lng[row][m]
-            b = lng[row][m] if lat_first else lat[row][m]
-            flat.append(np.stack([a, b], axis=1))
-            offsets.append(offsets[-1] + int(m.sum()))
-        else:
-            offsets.append(offsets[-1])
-    pts = np.concatenate(flat) if flat else np.zeros((0, 2))
-    inner = pa.FixedSizeListArray.from_arrays(pa.array(pts.reshape(-1)), 2).cast(pa.list_(pa.float64()))
+    """Rings as list<list<double>> from (n, 10) vertex arrays, built without a per-row loop."""
+    keep = valid & np.asarray(ids_valid, dtype=bool)[:, None]
+    a, b = (lat, lng) if lat_first else (lng, lat)
+    pts = np.stack([a[keep], b[keep]], axis=1).reshape(-1)
+    offsets = np.concatenate([[0], np.cumsum(keep.sum(axis=1))]).astype(np.int32)
+    inner = pa.FixedSizeListArray.from_arrays(pa.array(pts, pa.float64()), 2).cast(pa.list_(pa.float64()))
     mask = pa.array(~np.asarray(ids_valid, dtype=bool))
     return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), inner, mask=mask)
 

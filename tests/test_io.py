@@ -6,6 +6,9 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import numpy as np
+
+from fathom.functions import hexgrid
 from fathom.operators import scoring
 from fathom.plans import exports
 from fathom.sources import delimited
@@ -39,7 +42,8 @@ def test_geojson_features_parse(spark, tmp_out):
     assert doc["properties"]["h3_index"] == "85283473fffffff" and doc["properties"]["occurrence"] == 0.0
     ring = doc["geometry"]["coordinates"][0]
     assert len(ring) == 7 and ring[0] == ring[-1]
-    assert ring[0][0] < 0 < ring[0][1]          # [lng, lat]
+    blat, blng, valid = hexgrid.cell_to_boundary(np.array([cell]))
+    assert ring[:-1] == [[float(x), float(y)] for x, y in zip(blng[0][valid[0]], blat[0][valid[0]])]
 
 
 def test_antimeridian_unwrap(spark):
