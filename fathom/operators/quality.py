@@ -16,11 +16,17 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
 def reference_violations(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
                          relation: str) -> DataFrame:
-    """Count of child rows whose non-NULL key is absent from the parent (NULL keys pass)."""
+    """Count of child rows whose non-NULL key is absent from the parent (NULL keys pass).
+
+    Child rows are first counted per key (partial aggregation collapses a hot key in each
+    task), so the anti-join moves one row per distinct key rather than every child row.
+    """
     keys = parent.select(F.col(parent_key).alias(child_key)).distinct()
-    missing = child.select(child_key).filter(F.col(child_key).isNotNull()).join(keys, child_key, "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(relation).alias("relation"),
-                                                                    "violations")
+    per_key = (child.select(child_key).filter(F.col(child_key).isNotNull())
+               .groupBy(child_key).agg(F.count(F.lit(1)).alias("n")))
+    missing = per_key.join(keys, child_key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
+        F.lit(relation).alias("relation"), "violations")
 
 
 def split_orphans(layer: DataFrame, grid: DataFrame, cell_col: str = "hex_05"):

@@ -12,6 +12,8 @@ from fathom.session import prepare
 SKETCH_RSD = 0.01
 # Below this estimate a data set's distinct cells are counted exactly.
 EXACT_BELOW = 1000
+# Most data set keys sent to every task as a broadcast filter.
+BROADCAST_KEYS = 1_000_000
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -115,7 +117,13 @@ def approx_dataset_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     occ = coverage_run(spark, data_dir).occurrence.select("datasetkey", "hex_05").filter(F.col("hex_05").isNotNull())
     est = occ.groupBy("datasetkey").agg(F.count(F.lit(1)).alias("n_records"),
                                         F.approx_count_distinct("hex_05", SKETCH_RSD).alias("approx_cells"))
+    est = est.checkpoint()
     small = est.filter(F.col("approx_cells") < EXACT_BELOW).select("datasetkey")
+    # the small data sets' keys filter the rows where they are read when their number is
+    # bounded; otherwise the filter is a shuffle join, whose skewed partitions adaptive
+    # execution splits (one data set may hold a large share of all rows)
+    if small.count() <= BROADCAST_KEYS:
+        small = F.broadcast(small)
     exact = (occ.join(small, "datasetkey", "left_semi").groupBy("datasetkey")
              .agg(F.count_distinct("hex_05").alias("exact_cells")))
     return (est.join(exact, "datasetkey", "left")

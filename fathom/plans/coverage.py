@@ -178,13 +178,19 @@ class CoverageRun:
 
     @functools.cached_property
     def kept_counts(self) -> DataFrame:
-        """(layer, kept_rows, removed_rows) for the six layers, in one pass per layer."""
+        """(layer, kept_rows, removed_rows) for the six layers.
+
+        Rows are counted per cell before the grid lookup, so a cell holding a large share of
+        a layer is reduced inside each task and the join moves one row per distinct cell.
+        """
         parts = []
         for name in LAYER_NAMES:
-            tagged = (self.layer(name).select(self.cell)
-                      .join(self.grid_for_join.withColumn("_in", F.lit(True)), self.cell, "left"))
-            parts.append(tagged.agg(F.count_if(F.col("_in").isNotNull()).alias("kept_rows"),
-                                    F.count_if(F.col("_in").isNull()).alias("removed_rows"))
+            per_cell = self.layer(name).groupBy(self.cell).agg(F.count(F.lit(1)).alias("_n"))
+            tagged = per_cell.join(self.grid_for_join.withColumn("_in", F.lit(True)), self.cell, "left")
+            kept = F.sum(F.when(F.col("_in").isNotNull(), F.col("_n")).otherwise(0))
+            removed = F.sum(F.when(F.col("_in").isNull(), F.col("_n")).otherwise(0))
+            parts.append(tagged.agg(F.coalesce(kept, F.lit(0)).cast("long").alias("kept_rows"),
+                                    F.coalesce(removed, F.lit(0)).cast("long").alias("removed_rows"))
                          .select(F.lit(name).alias("layer"), "kept_rows", "removed_rows"))
         out = parts[0]
         for p in parts[1:]:
