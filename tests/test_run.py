@@ -84,3 +84,24 @@ def test_refresh_rerun_gives_the_same_history(spark, small_dir, tmp_out):
     assert _rows(upsert.collect()) == once
     dated = [r for r in again.collect() if str(r["date"]) == "2026-01-31"]
     assert len(dated) == 1
+
+
+def test_sketch_estimates_hold_their_bounds(spark, small_dir, tmp_out):
+    from fathom.plans import analysis
+
+    run = coverage_run(spark, small_dir)
+    run.occurrence.select("datasetkey", "hex_05", "depth_m").write.parquet(os.path.join(tmp_out, "occ"))
+    con = duckdb.connect()
+    exact = dict(con.sql(f"select datasetkey, count(distinct hex_05) from '{tmp_out}/occ/*.parquet' "
+                         "where hex_05 is not null group by 1").fetchall())
+    got = {r["datasetkey"]: r["approx_cells"] for r in analysis.approx_dataset_cells(spark, small_dir).collect()}
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        assert got[key] == n if n <= 100 else abs(got[key] - n) <= 0.05 * n
+    depths = sorted(v for (v,) in con.sql(f"select depth_m from '{tmp_out}/occ/*.parquet' "
+                                          "where isfinite(depth_m) and depth_m >= 0").fetchall())
+    row = [r for r in analysis.approx_depth_quantiles(spark, small_dir).collect() if r["layer"] == "occurrence"][0]
+    assert row["n_values"] == len(depths)
+    for q, v in ((0.5, row["p50"]), (0.9, row["p90"])):
+        ranks = [i for i, d in enumerate(depths) if d == v]
+        assert ranks and min(abs(i - q * len(depths)) for i in ranks) <= 0.01 * len(depths) + 1
