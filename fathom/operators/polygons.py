@@ -36,6 +36,9 @@ SAMPLE_MARGIN_DEG = {5: 0.5}
 # largest distance from a cell centre to its outline, degrees of latitude, with slack
 MARGIN_DEG = {5: 0.16}
 BLOCK_DEG = 5.0
+# Polygons with more vertices than this get blocks smaller than BLOCK_DEG, down to MIN_BLOCK_DEG.
+VERTICES_PER_BLOCK = 2000
+MIN_BLOCK_DEG = 0.5
 
 
 def to_wgs84(df: DataFrame, rings_col: str = "rings") -> DataFrame:
@@ -50,9 +53,16 @@ def to_wgs84(df: DataFrame, rings_col: str = "rings") -> DataFrame:
 
 
 def polygon_blocks(polys: DataFrame, res: int = 5, block_deg: float = BLOCK_DEG) -> DataFrame:
-    """One row per (polygon, block) over each polygon's grown bounding box."""
+    """One row per (polygon, block) over each polygon's grown bounding box.
+
+    Blocks are ``block_deg`` wide for simple polygons and narrower for detailed ones (side
+    shrinking with the square root of the vertex count past VERTICES_PER_BLOCK), so a long
+    coastline is spread over many tasks, each testing only the edges near its block.
+    """
     m = MARGIN_DEG[res]
     pts = F.flatten(F.col("rings"))
+    size = F.greatest(F.least(F.lit(block_deg) * F.sqrt(F.lit(float(VERTICES_PER_BLOCK)) / F.size(pts)),
+                              F.lit(block_deg)), F.lit(MIN_BLOCK_DEG))
     lons = F.transform(pts, lambda v: v[0])
     lats = F.transform(pts, lambda v: v[1])
     boxed = (polys
@@ -62,15 +72,16 @@ def polygon_blocks(polys: DataFrame, res: int = 5, block_deg: float = BLOCK_DEG)
                                             F.lit(0.02)))
              .withColumn("lon0", F.array_min(lons) - F.lit(m) / F.col("_cos"))
              .withColumn("lon1", F.array_max(lons) + F.lit(m) / F.col("_cos")))
-    nx = F.greatest(F.ceil((F.col("lon1") - F.col("lon0")) / block_deg), F.lit(1)).cast("int")
-    ny = F.greatest(F.ceil((F.col("lat1") - F.col("lat0")) / block_deg), F.lit(1)).cast("int")
+    boxed = boxed.withColumn("_bd", size)
+    nx = F.greatest(F.ceil((F.col("lon1") - F.col("lon0")) / F.col("_bd")), F.lit(1)).cast("int")
+    ny = F.greatest(F.ceil((F.col("lat1") - F.col("lat0")) / F.col("_bd")), F.lit(1)).cast("int")
     return (boxed
             .withColumn("bx", F.explode(F.sequence(F.lit(0), nx - 1)))
             .withColumn("by", F.explode(F.sequence(F.lit(0), ny - 1)))
-            .withColumn("b_lon0", F.col("lon0") + F.col("bx") * block_deg)
-            .withColumn("b_lon1", F.least(F.col("lon0") + (F.col("bx") + 1) * block_deg, F.col("lon1")))
-            .withColumn("b_lat0", F.col("lat0") + F.col("by") * block_deg)
-            .withColumn("b_lat1", F.least(F.col("lat0") + (F.col("by") + 1) * block_deg, F.col("lat1")))
+            .withColumn("b_lon0", F.col("lon0") + F.col("bx") * F.col("_bd"))
+            .withColumn("b_lon1", F.least(F.col("lon0") + (F.col("bx") + 1) * F.col("_bd"), F.col("lon1")))
+            .withColumn("b_lat0", F.col("lat0") + F.col("by") * F.col("_bd"))
+            .withColumn("b_lat1", F.least(F.col("lat0") + (F.col("by") + 1) * F.col("_bd"), F.col("lat1")))
             .select("polygon_id", "rings", "b_lon0", "b_lon1", "b_lat0", "b_lat1"))
 
 
@@ -78,20 +89,40 @@ def polygon_blocks(polys: DataFrame, res: int = 5, block_deg: float = BLOCK_DEG)
 # NumPy geometry used inside tasks
 # ---------------------------------------------------------------------------------------
 
-def _points_in_rings(px, py, rings):
-    """Even-odd test of points against all rings (shell and holes) together."""
+def ring_edges(rings) -> np.ndarray:
+    """All edges of all rings as rows (x1, y1, x2, y2), closing edges included."""
+    parts = [np.concatenate([r, np.roll(r, -1, axis=0)], axis=1) for r in rings]
+    return np.concatenate(parts) if parts else np.zeros((0, 4))
+
+
+# Points or outlines are tested against edges in chunks holding about this many pairs.
+PAIRS_PER_CHUNK = 2_000_000
+
+
+def _chunk(n_rows: int) -> int:
+    return max(1, PAIRS_PER_CHUNK // max(n_rows, 1))
+
+
+def _points_in_rings(px, py, edges):
+    """Even-odd test of points against all ring edges (shell and holes) together.
+
+    Only edges whose latitude span meets the points' and that reach east of the
+    westernmost point can cross a ray cast east, so a block never scans a whole coastline.
+    """
     inside = np.zeros(len(px), dtype=bool)
-    for ring in rings:
-        x1 = ring[:, 0]
-        y1 = ring[:, 1]
-        x2 = np.roll(x1, -1)
-        y2 = np.roll(y1, -1)
-        for a, b, c, d in zip(x1, y1, x2, y2):
-            if b == d:
-                continue
-            cond = (b > py) != (d > py)
-            xint = a + (py - b) * (c - a) / (d - b)
-            inside ^= cond & (px < xint)
+    if len(px) == 0 or len(edges) == 0:
+        return inside
+    x1, y1, x2, y2 = edges.T
+    keep = ((np.maximum(y1, y2) >= py.min()) & (np.minimum(y1, y2) <= py.max())
+            & (np.maximum(x1, x2) >= px.min()) & (y1 != y2))
+    e = edges[keep]
+    step = _chunk(len(px))
+    for k in range(0, len(e), step):
+        a, b, c, d = (col[None, :] for col in e[k:k + step].T)
+        cond = (b > py[:, None]) != (d > py[:, None])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            xint = a + (py[:, None] - b) * (c - a) / (d - b)
+        inside ^= (np.count_nonzero(cond & (px[:, None] < xint), axis=1) % 2).astype(bool)
     return inside
 
 
@@ -99,31 +130,37 @@ def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
 
-def _outline_crosses(hx, hy, hv, rings):
-    """True where a cell outline properly crosses some ring edge.  hx, hy: (n, 10)."""
+def _outline_crosses(hx, hy, hv, edges):
+    """True where a cell outline properly crosses some ring edge.  hx, hy: (n, 10).
+
+    Only edges whose bounding box meets the outlines' bounding box are tested.
+    """
     n = hx.shape[0]
+    out = np.zeros(n, dtype=bool)
+    if n == 0 or len(edges) == 0:
+        return out
     cnt = hv.sum(axis=1)
     idx = np.arange(10)[None, :]
     nxt = (idx + 1) % np.maximum(cnt, 1)[:, None]
     rows = np.arange(n)[:, None]
-    ax, ay = hx, hy
-    bx, by = hx[rows, nxt], hy[rows, nxt]
-    seg_ok = hv
-    out = np.zeros(n, dtype=bool)
-    for ring in rings:
-        x1 = ring[:, 0]
-        y1 = ring[:, 1]
-        x2 = np.roll(x1, -1)
-        y2 = np.roll(y1, -1)
-        for qx1, qy1, qx2, qy2 in zip(x1, y1, x2, y2):
-            if qx1 == qx2 and qy1 == qy2:
-                continue
-            o1 = _orient(ax, ay, bx, by, qx1, qy1)
-            o2 = _orient(ax, ay, bx, by, qx2, qy2)
-            o3 = _orient(qx1, qy1, qx2, qy2, ax, ay)
-            o4 = _orient(qx1, qy1, qx2, qy2, bx, by)
-            hit = (o1 * o2 < 0) & (o3 * o4 < 0) & seg_ok
-            out |= hit.any(axis=1)
+    ax, ay = hx[..., None], hy[..., None]
+    bx, by = hx[rows, nxt][..., None], hy[rows, nxt][..., None]
+    seg_ok = hv[..., None]
+    lo_x, hi_x = hx[hv].min(), hx[hv].max()
+    lo_y, hi_y = hy[hv].min(), hy[hv].max()
+    x1, y1, x2, y2 = edges.T
+    keep = ((np.maximum(x1, x2) >= lo_x) & (np.minimum(x1, x2) <= hi_x)
+            & (np.maximum(y1, y2) >= lo_y) & (np.minimum(y1, y2) <= hi_y) & ((x1 != x2) | (y1 != y2)))
+    e = edges[keep]
+    step = _chunk(n * 10)
+    for k in range(0, len(e), step):
+        qx1, qy1, qx2, qy2 = (col[None, None, :] for col in e[k:k + step].T)
+        o1 = _orient(ax, ay, bx, by, qx1, qy1)
+        o2 = _orient(ax, ay, bx, by, qx2, qy2)
+        o3 = _orient(qx1, qy1, qx2, qy2, ax, ay)
+        o4 = _orient(qx1, qy1, qx2, qy2, bx, by)
+        hit = (o1 * o2 < 0) & (o3 * o4 < 0) & seg_ok
+        out |= hit.any(axis=(1, 2))
     return out
 
 
@@ -192,7 +229,8 @@ def cover_block(rings, lon0, lon1, lat0, lat1, res, tables):
     cand, clat, adj = cand[mine], clat[mine], adj[mine]
     if len(cand) == 0:
         return cand, np.zeros(0, bool), np.zeros(0, bool)
-    centre_in = _points_in_rings(adj, clat, rings)
+    edges = ring_edges(rings)
+    centre_in = _points_in_rings(adj, clat, edges)
     overlap = centre_in.copy()
     rest = ~centre_in
     if rest.any():
@@ -200,7 +238,7 @@ def cover_block(rings, lon0, lon1, lat0, lat1, res, tables):
         blon = blon + 360.0 * np.round((adj[rest][:, None] - blon) / 360.0)
         blat = np.where(bv, blat, 0.0)
         blon = np.where(bv, blon, 0.0)
-        hit = _outline_crosses(blon, blat, bv, rings)
+        hit = _outline_crosses(blon, blat, bv, edges)
         for ring in rings:
             hit |= _point_in_outlines(ring[0, 0], ring[0, 1], blon, blat, bv)
         overlap[rest] = hit

@@ -27,6 +27,9 @@ POLYS = [
     (2, [_ring([(30, -5), (33, -5), (33, -4.999), (30, -4.999)])]),
     (3, [[[_merc(178, 60)[0], _merc(178, 60)[1]], [EDGE, _merc(178, 60)[1]], [EDGE, _merc(178, 62)[1]],
           [_merc(178, 62)[0], _merc(178, 62)[1]], [_merc(178, 60)[0], _merc(178, 60)[1]]]]),
+    # a detailed made-up coastline (5,000 vertices), cut into several smaller blocks
+    (4, [_ring([(-40 + (2 + 0.4 * math.sin(30 * t)) * math.cos(t), -30 + (2 + 0.4 * math.sin(30 * t)) * math.sin(t))
+                for t in (2 * math.pi * i / 5000 for i in range(5000))])]),
 ]
 
 
