@@ -62,3 +62,29 @@ def test_neighbours_are_symmetric_and_share_vertices(spark):
     back = pairs.select(F.col("n").alias("c")).distinct().select("c", F.explode(cells.edge_neighbours("c")).alias("n"))
     found = {(r["c"], r["n"]) for r in back.collect()}
     assert all((n, c) in found for c, n in ((r["c"], r["n"]) for r in pairs.collect()))
+
+
+def test_pentagon_neighbours(spark):
+    bases = sorted(cells.PENTAGON_BASE_CELLS)
+    pents = [(1 << 59) | (5 << 52) | (b << 45) | ((1 << 30) - 1) for b in bases]
+    assert all(hexgrid.is_pentagon(np.array(pents)))
+    df = spark.createDataFrame([(p,) for p in pents], "c long")
+    pairs = {r["c"]: set(r["n"]) for r in df.select("c", cells.edge_neighbours("c").alias("n")).collect()}
+    assert all(len(n) == 5 for n in pairs.values())
+    ring = spark.createDataFrame([(n,) for ns in pairs.values() for n in ns], "c long")
+    back = {r["c"]: set(r["n"]) for r in ring.select("c", cells.edge_neighbours("c").alias("n")).collect()}
+    assert all(p in back[n] for p, ns in pairs.items() for n in ns)
+    assert all(len(n) == 6 for n in back.values())
+
+
+def test_neighbours_across_icosahedron_edges(spark):
+    rng = np.random.default_rng(21)
+    pts = np.unique(hexgrid.latlng_to_cell(rng.uniform(-89, 89, 40000), rng.uniform(-180, 180, 40000), 5))
+    distorted = pts[hexgrid.cell_to_boundary(pts)[2].sum(axis=1) > 6][:40]
+    assert len(distorted) > 5
+    df = spark.createDataFrame([(int(c),) for c in distorted], "c long")
+    pairs = {r["c"]: set(r["n"]) for r in df.select("c", cells.edge_neighbours("c").alias("n")).collect()}
+    assert all(len(n) == 6 for n in pairs.values())
+    ring = spark.createDataFrame([(n,) for ns in pairs.values() for n in ns], "c long").distinct()
+    back = {r["c"]: set(r["n"]) for r in ring.select("c", cells.edge_neighbours("c").alias("n")).collect()}
+    assert all(c in back[n] for c, ns in pairs.items() for n in ns)
