@@ -47,14 +47,17 @@ def parent(c, res: int) -> Column:
 
 
 def resolution(c) -> Column:
+    """Resolution field of a cell id (bits 52-55)."""
     return F.shiftright(_col(c), 52).bitwiseAND(F.lit(15))
 
 
 def base_cell(c) -> Column:
+    """Base cell of a cell id (bits 45-51), 0 to 121."""
     return F.shiftright(_col(c), 45).bitwiseAND(F.lit(127))
 
 
 def digit(c, r: int) -> Column:
+    """Digit ``r`` (1-15) of a cell id: the child position chosen at resolution ``r``."""
     return F.shiftright(_col(c), 3 * (15 - r)).bitwiseAND(F.lit(7))
 
 
@@ -137,6 +140,7 @@ def point_to_cell_udf(res: int):
 
 
 def point_to_cell(lat, lon, res: int = 5) -> Column:
+    """Cell at ``res`` holding each (lat, lon) point; NULL when the point cannot be placed."""
     return _shipped(point_to_cell_udf(res))(_col(lat), _col(lon))
 
 

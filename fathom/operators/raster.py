@@ -35,6 +35,7 @@ def class_filter(pixels: DataFrame, lo: int = DIRECT_LO, hi: int = DIRECT_HI) ->
 
 
 def with_tile(pixels: DataFrame, n_cols: int, size: int = TILE) -> DataFrame:
+    """Add the tile row, tile column and tile id ``rid`` (row-major over tiles) of each pixel."""
     per_row = -(-n_cols // size)
     return (pixels
             .withColumn("tr", F.floor(F.col("row") / size).cast("long"))

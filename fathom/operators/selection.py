@@ -23,6 +23,7 @@ def parse_decimal(text: Column) -> Column:
 
 
 def is_finite(c: Column) -> Column:
+    """True for a non-NULL value that is neither NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
@@ -38,6 +39,7 @@ def occurrence_predicate(min_depth: float = 200.0) -> Column:
 
 
 def edna_predicate(lo: float = 200.0, hi: float = 12000.0) -> Column:
+    """Depth known and from ``lo`` to ``hi`` metres inclusive."""
     d = F.col("depth")
     return d.isNotNull() & ~F.isnan(d) & (d >= F.lit(lo)) & (d <= F.lit(hi))
 

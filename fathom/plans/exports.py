@@ -24,6 +24,7 @@ GEOJSON_PROPERTIES = ("h3_index", "combined", "mapping", "chemistry", "geology",
 
 
 def scores_at(spark: SparkSession, data_dir: str, res: int) -> DataFrame:
+    """The score table at ``res``: the cell scores, or their roll-up to a coarser resolution."""
     run = coverage_run(spark, data_dir)
     return run.scores if res == run.res else run.rollup(res)
 
@@ -111,6 +112,7 @@ SNAPSHOT_TABLES = (T.METRICS_HISTORY, T.WATER, T.PIXELS, T.RASTER_GRID, T.OCCURR
 
 
 def snapshot_name(at: dt.datetime) -> str:
+    """Folder name of a snapshot taken at ``at``: yyyyMMdd_HHmmss."""
     return at.strftime("%Y%m%d_%H%M%S")
 
 

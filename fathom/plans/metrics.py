@@ -86,6 +86,7 @@ def metrics_history_upsert(spark: SparkSession, data_dir: str, as_of: dt.date |
 
 
 def write_history(history: DataFrame, path: str) -> None:
+    """Write the history partitioned by date, replacing only the dates present in ``history``."""
     (history.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 

@@ -31,10 +31,12 @@ def score_rollup(spark: SparkSession, data_dir: str, res: int, out_dir: str | No
 
 
 def score_rollup_res4(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of resolution-4 parents (sums over children divided by 7, or 6 under a pentagon)."""
     return score_rollup(spark, data_dir, 4, out_dir)
 
 
 def score_rollup_res3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of resolution-3 parents (sums over children divided by 49, or 41 under a pentagon)."""
     return score_rollup(spark, data_dir, 3, out_dir)
 
 

@@ -123,6 +123,7 @@ _TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 
 
 def schema_of(columns) -> StructType:
+    """Spark schema from (name, type) pairs."""
     return StructType([StructField(name, _TYPES[kind]) for name, kind in columns])
 
 

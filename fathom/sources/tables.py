@@ -26,8 +26,10 @@ INPUT_TABLES = (METRICS_HISTORY, WATER, PIXELS, RASTER_GRID, OCCURRENCES, CHEMIS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of input table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Input table ``name`` of ``data_dir`` (columns are pruned by the jobs that read it)."""
     return spark.read.parquet(table_path(data_dir, name))

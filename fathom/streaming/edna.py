@@ -21,6 +21,7 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def start_dedup_stream(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True,
                        max_files_per_trigger: int = 8, file_pattern: str | None = None):
+    """Start the de-duplicating stream over eDNA Parquet files in ``source_dir``; returns the query."""
     prepare(spark)
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
