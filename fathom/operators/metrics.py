@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 GROUPS = (("combined", "combined_score"), ("mapped", "mapping_score"), ("occurrence", "occurrence_score"),
           ("chemistry", "chemistry_score"), ("geology", "geology_score"), ("edna", "edna_score"),
           ("wcsd", "wcsd_score"))
+OBS_GROUPS = ("mapped", "occurrence", "chemistry", "geology", "edna", "wcsd")
 SAMPLE_SCORES = ("occurrence_score", "chemistry_score", "geology_score", "edna_score")
 
 METRICS_COLUMNS = (["date"] + [c for g, _ in GROUPS for c in
@@ -43,20 +44,31 @@ def coverage(scores: DataFrame) -> DataFrame:
     return long.select("group_name", F.col("cells").cast("long"), share("cells").alias("share"))
 
 
+def _named_values(df: DataFrame, columns) -> DataFrame:
+    """A one-row frame as (name, value) rows."""
+    stack = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in columns)
+    return df.selectExpr(f"stack({len(columns)}, {stack}) as (name, value)")
+
+
 def metrics_row(scores: DataFrame, obs: dict[str, DataFrame], as_of: dt.date | str) -> DataFrame:
     """The 25-column metrics row for ``as_of``.
 
     ``obs`` maps mapped, occurrence, chemistry, geology, edna and wcsd to one-row frames
-    with a column ``n``.
+    with a column ``n``.  The one-row results are tagged and gathered by one aggregation.
     """
     counts = cell_counts(scores)
-    row = counts
-    for g in ("mapped", "occurrence", "chemistry", "geology", "edna", "wcsd"):
-        row = row.crossJoin(obs[g].select(F.col("n").cast("long").alias(f"obs_{g}")))
+    parts = [_named_values(counts, counts.columns)]
+    parts += [obs[g].select(F.lit(f"obs_{g}").alias("name"), F.col("n").cast("long").alias("value"))
+              for g in OBS_GROUPS]
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    names = counts.columns + [f"obs_{g}" for g in OBS_GROUPS]
+    row = values.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in names])
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     cols = [F.lit(as_of).cast("date").alias("date")]
     obs_total = None
-    for g in ("mapped", "occurrence", "chemistry", "geology", "edna", "wcsd"):
+    for g in OBS_GROUPS:
         obs_total = F.col(f"obs_{g}") if obs_total is None else obs_total + F.col(f"obs_{g}")
     for g, _ in GROUPS:
         cols.append(F.col(f"hexs_{g}").cast("long").alias(f"hexs_{g}_explored"))

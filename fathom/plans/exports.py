@@ -127,10 +127,10 @@ def snapshot_tables(spark: SparkSession, data_dir: str, at: dt.datetime | None =
         src = T.read_table(spark, data_dir, name)
         dst = os.path.join(root, f"{name}.parquet")
         src.write.mode("overwrite").parquet(dst)
-        n_src = src.agg(F.count(F.lit(1)).alias("source_rows"))
-        n_dst = spark.read.parquet(dst).agg(F.count(F.lit(1)).alias("snapshot_rows"))
-        parts.append(n_src.crossJoin(n_dst).select(F.lit(name).alias("table_name"), "source_rows", "snapshot_rows"))
-    out = parts[0]
+        parts.append(src.select(F.lit(name).alias("table_name"), F.lit("source").alias("side")))
+        parts.append(spark.read.parquet(dst).select(F.lit(name).alias("table_name"), F.lit("snapshot").alias("side")))
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    return rows.groupBy("table_name").agg(F.count_if(F.col("side") == "source").alias("source_rows"),
+                                          F.count_if(F.col("side") == "snapshot").alias("snapshot_rows"))

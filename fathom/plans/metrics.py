@@ -62,11 +62,11 @@ def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells with a physical sample (occurrence, chemistry, geology or eDNA), share and rows."""
     prepare(spark)
     run = coverage_run(spark, data_dir)
-    counts = metrics.cell_counts(run.scores)
-    kept = (run.kept_counts.filter(F.col("layer").isin("occurrence", "chemistry", "geology", "edna"))
-            .agg(F.sum("kept_rows").cast("long").alias("n_obs")))
-    return counts.crossJoin(kept).select(F.col("hexs_mapexempt").cast("long").alias("cells"),
-                                         metrics.share("hexs_mapexempt").alias("share"), "n_obs")
+    # the same counts as the metrics row; its date is not part of this result
+    row = metrics.metrics_row(run.scores, run.obs_counts(), dt.date.today())
+    return row.select(F.col("hexs_mapexempt_explored").alias("cells"),
+                      F.col("hexperc_mapexempt_explored").alias("share"),
+                      F.col("obs_mapexempt_explored").alias("n_obs"))
 
 
 def metrics_history_upsert(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
