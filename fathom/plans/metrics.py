@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators import metrics, quality, raster
@@ -166,3 +166,24 @@ KEY_CHECKS_SQL = " union all ".join(
     f"group by {key} having {key} is null or count(*) > 1"
     for table, key in (("occurrences", "gbifid"), ("edna_records", "id"), ("ocean_cells", "h3_index"),
                        ("water_polygons", "polygon_id")))
+
+
+def history_trend(history: DataFrame) -> DataFrame:
+    """Per (date, group): cells explored, share, and the change in cells since the previous date.
+
+    A date run more than once keeps its largest count for each group.  The change is NULL
+    for a group's first date.  One window per group, ordered by date, over at most one row
+    per run date.
+    """
+    groups = [g for g, _ in metrics.GROUPS] + ["mapexempt"]
+    stack = ", ".join(f"'{g}', hexs_{g}_explored, hexperc_{g}_explored" for g in groups)
+    long = history.selectExpr("date", f"stack({len(groups)}, {stack}) as (group_name, cells, share)")
+    per_date = long.groupBy("date", "group_name").agg(F.max("cells").alias("cells"), F.max("share").alias("share"))
+    w = Window.partitionBy("group_name").orderBy("date")
+    return per_date.select("date", "group_name", F.col("cells").cast("long"), "share",
+                           (F.col("cells") - F.lag("cells").over(w)).cast("long").alias("change"))
+
+
+def coverage_trend(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Month-over-month coverage per group from the metrics history after adding ``as_of``'s row."""
+    return history_trend(metrics_history_upsert(spark, data_dir, as_of))

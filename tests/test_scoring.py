@@ -1,5 +1,7 @@
 """Scores by hand: NULL against 0, graded mapping, coastal and pentagon roll-up divisors."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,23 @@ def test_coverage_counts_and_empty_grid(spark):
     assert cov["combined"] == (2, 1.0) and cov["mapped"] == (1, 0.5) and cov["chemistry"] == (0, 0.0)
     empty = {r["group_name"]: r["share"] for r in metrics.coverage(scores.limit(0)).collect()}
     assert set(empty.values()) == {None}
+
+
+def test_history_trend(spark):
+    from fathom.plans.metrics import history_trend
+
+    cols = ", ".join(["date date"] + [f"{c} {'double' if c.startswith('hexperc') else 'bigint'}"
+                                       for c in metrics.METRICS_COLUMNS[1:]])
+    def row(day, combined):
+        values = {c: (0.5 if c.startswith("hexperc") else 1) for c in metrics.METRICS_COLUMNS[1:]}
+        values["hexs_combined_explored"] = combined
+        return tuple([dt.date(2026, day, 1)] + [values[c] for c in metrics.METRICS_COLUMNS[1:]])
+
+    # made-up history: March was run twice
+    history = spark.createDataFrame([row(1, 10), row(2, 15), row(3, 12), row(3, 20)], cols)
+    got = {(str(r["date"]), r["group_name"]): (r["cells"], r["change"]) for r in history_trend(history).collect()}
+    assert got[("2026-01-01", "combined")] == (10, None)
+    assert got[("2026-02-01", "combined")] == (15, 5)
+    assert got[("2026-03-01", "combined")] == (20, 5)
+    assert got[("2026-03-01", "mapexempt")] == (1, 0)
+    assert len(got) == 3 * 8
