@@ -66,3 +66,18 @@ def test_header_with_another_field_count_fails(spark, tmp_out):
     schema = T.StructType([T.StructField(n, T.StringType()) for n in ("id", "name", "depth")])
     with pytest.raises(delimited.HeaderMismatch):
         delimited.read_delimited(spark, path, schema)
+
+
+def test_cell_list_round_trip(spark, tmp_out):
+    from fathom.plans.cells import classify_cell_text
+    from fathom.plans.grid import write_cell_list
+    from fathom.sources.geojson import read_cell_list
+
+    ids = [0x85283473fffffff, 0x850a4aaffffffff, (1 << 59) | (5 << 52) | (4 << 45) | ((1 << 30) - 1)]
+    grid = spark.createDataFrame([(c,) for c in ids + ids[:1]], "hex_05 long")
+    path = os.path.join(tmp_out, "cells")
+    write_cell_list(grid, path)
+    back = classify_cell_text(read_cell_list(spark, path)).select("hex_05").collect()
+    assert sorted(r["hex_05"] for r in back) == sorted(ids)
+    with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
+        assert fh.readline().strip() == "h3_index"
