@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fathom.functions import cells
 from fathom.plans.cells import antimeridian_flag, unwrap_and_close
 from fathom.plans.coverage import coverage_run
-from fathom.session import prepare, scratch_path
+from fathom.session import materialize, prepare, scratch_path
 from fathom.sources import tables as T
 
 # Export column order of the CSV files, and the score column each one is taken from.
@@ -72,22 +72,23 @@ def score_geojson_polygons(spark: SparkSession, data_dir: str, res: int = 5,
                            out_dir: str | None = None) -> DataFrame:
     """Write ``h3_hexagons_NN`` as GeoJSON Polygon features, one per line; return the feature rows."""
     prepare(spark)
-    feats = polygon_features(scores_at(spark, data_dir, res), res)
+    # outlines are computed once; the GeoJSON text and the returned rows both read that copy
+    feats = materialize(polygon_features(scores_at(spark, data_dir, res), res), "hexagon-features")
     path = os.path.join(out_dir or scratch_path(spark, "export"), f"h3_hexagons_{res:02d}")
     geometry = F.struct(F.lit("Polygon").alias("type"), F.array(F.col("ring")).alias("coordinates"))
     _feature_json(feats, geometry).write.mode("overwrite").text(path)
-    return read_features(spark, path, "ring")
+    return feats
 
 
 def score_geojson_points(spark: SparkSession, data_dir: str, res: int = 5,
                          out_dir: str | None = None) -> DataFrame:
     """Write ``h3_points_NN`` as GeoJSON Point features, one per line; return the feature rows."""
     prepare(spark)
-    feats = point_features(scores_at(spark, data_dir, res), res)
+    feats = materialize(point_features(scores_at(spark, data_dir, res), res), "point-features")
     path = os.path.join(out_dir or scratch_path(spark, "export"), f"h3_points_{res:02d}")
     geometry = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
     _feature_json(feats, geometry).write.mode("overwrite").text(path)
-    return read_features(spark, path, "point")
+    return feats
 
 
 FEATURE_SCHEMA = ("struct<type:string, properties:struct<h3_index:string, combined:double, mapping:double, "
@@ -96,7 +97,7 @@ FEATURE_SCHEMA = ("struct<type:string, properties:struct<h3_index:string, combin
 
 
 def read_features(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Features written one per line, parsed back into property columns and the geometry."""
+    """Features written one per line (by the exports above), parsed back into properties and geometry."""
     f = spark.read.text(path).select(F.from_json("value", FEATURE_SCHEMA).alias("f"))
     props = [F.col(f"f.properties.{p}").alias(p) for p in GEOJSON_PROPERTIES]
     coords = F.col("f.geometry.coordinates")

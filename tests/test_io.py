@@ -81,3 +81,19 @@ def test_cell_list_round_trip(spark, tmp_out):
     assert sorted(r["hex_05"] for r in back) == sorted(ids)
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == "h3_index"
+
+
+def test_feature_text_reads_back(spark, tmp_out):
+    cell = 0x85283473fffffff
+    scores = spark.createDataFrame([(cell, None, 1.0, None, None, None, 0.5)],
+                                   "hex_05 long, " + ", ".join(f"{c} double" for c in scoring.SCORE_COLUMNS))
+    scores = scores.select("hex_05", *scoring.SCORE_COLUMNS, scoring.combine())
+    for kind, feats, geometry in (
+            ("ring", exports.polygon_features(scores, 5),
+             F.struct(F.lit("Polygon").alias("type"), F.array(F.col("ring")).alias("coordinates"))),
+            ("point", exports.point_features(scores, 5),
+             F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")))):
+        path = os.path.join(tmp_out, kind)
+        exports._feature_json(feats, geometry).write.mode("overwrite").text(path)
+        assert [tuple(r) for r in exports.read_features(spark, path, kind).collect()] == \
+            [tuple(r) for r in feats.collect()]
