@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text held as Python objects at one time, per task.
@@ -59,3 +60,10 @@ BROADCAST_ROWS = 250_000
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast after counting that it is small, otherwise as it is."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of a few given rows that Spark holds in its plan."""
+    names = [c.split()[0] for c in schema.split(",")]
+    values = json.dumps([dict(zip(names, r)) for r in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(values), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.common import text, word_grams
+from fathom.llm.common import small_table, text, word_grams
 from fathom.sources.tables import read_table
 
 # Phrases that name a licence, with the label each gives.
@@ -51,7 +51,7 @@ def _words(column):
 def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     rows = [(i, t, label, kind) for i, (t, label, kind) in enumerate(
         [(t, label, True) for t, label in phrases.items()] + [(t, label, False) for t, label in notices.items()])]
-    table = spark.createDataFrame(rows, "template int, words string, label string, phrase boolean")
+    table = small_table(spark, rows, "template int, words string, label string, phrase boolean")
     table = table.select("template", "label", "phrase", F.split("words", " ").alias("words"))
     return word_grams(table.withColumn("runs", F.greatest(F.size("words") - 1, F.lit(1))), "words", _RUN,
                       "template", "label", "phrase", "runs").withColumnRenamed("at", "place")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.common import text
+from fathom.llm.common import small_table, text
 from fathom.session import materialize
 from fathom.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def _medians(rows: DataFrame, targets: dict[int, float], slack: float) -> dict[i
     state = {n: (0, 0.0, t) for n, t in targets.items()}  # start of the range, size before it, target
     cuts: dict[int, int] = {}
     while state:
-        ranges = spark.createDataFrame([(n, lo, before, t) for n, (lo, before, t) in state.items()],
+        ranges = small_table(spark, [(n, lo, before, t) for n, (lo, before, t) in state.items()],
                                        "node long, low long, before double, target double")
         order = Window.partitionBy("node").orderBy("step")
         step = F.shiftright(F.col("place") - F.col("low"), shift)
@@ -93,12 +93,12 @@ def _split(rows: DataFrame, shards: int) -> DataFrame:
                 targets[node] = s["size"] * (n // 2) / n
         if not plan:
             break
-        nodes = F.broadcast(spark.createDataFrame(plan, "node long, dim int, low double, width double"))
+        nodes = F.broadcast(small_table(spark, plan, "node long, dim int, low double, width double"))
         placed = rows.join(nodes, "node", "left").withColumn(
             "place", F.when(F.col("dim").isNotNull(), _place(F.col("low"), F.col("width"), F.col("dim"))))
         cuts = _medians(placed.filter("place is not null").select("node", "place", "size"), targets,
                         TOLERANCE * total / shards)
-        bounds = F.broadcast(spark.createDataFrame(list(cuts.items()), "node long, cut long"))
+        bounds = F.broadcast(small_table(spark, cuts.items(), "node long, cut long"))
         rows = (placed.join(bounds, "node", "left").withColumn("node", F.when(F.col("cut").isNull(), F.col("node"))
                 .otherwise(2 * F.col("node") + 1 + (F.col("place") >= F.col("cut")).cast("int")))
                 .drop("dim", "low", "width", "place", "cut"))
@@ -107,7 +107,7 @@ def _split(rows: DataFrame, shards: int) -> DataFrame:
         leaves = {n: first[n] for n in spans if n not in cuts}
         first = leaves | {c: f for c, f, _ in [*left.values(), *right.values()]}
         spans = {n: 1 for n in leaves} | {c: k for c, _, k in [*left.values(), *right.values()]}
-    names = F.broadcast(spark.createDataFrame(list(first.items()), "node long, shard int"))
+    names = F.broadcast(small_table(spark, first.items(), "node long, shard int"))
     return rows.join(names, "node").drop("node")
 
 

@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.common import broadcast_if_small
+from fathom.llm.common import broadcast_if_small, small_table
 from fathom.session import materialize
 from fathom.sources.tables import read_table
 
@@ -121,5 +121,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL with its verdict."""
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    rules = small_table(spark, RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
