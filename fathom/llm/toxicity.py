@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from fathom.llm.common import text, text_slices
-from fathom.session import ship_package
+from fathom.session import materialize, ship_package
 from fathom.sources.tables import read_table
 
 # Most labelled texts that a model is fitted on; more do not raise the held-out accuracy.
@@ -46,8 +46,8 @@ def _words(texts: pa.Array) -> pa.Array:
                                                            offset=compact.offset))
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, term hash) of every distinct term of every text."""
+def hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, term hash) of every distinct term of every text, or of the ``wanted`` ones (sorted)."""
     lists = _words(texts)
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     found = lists.flatten().dictionary_encode()
@@ -61,6 +61,8 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # an empty word is what the splitter leaves at the ends of a text
         kept = pc.binary_length(words).to_numpy(zero_copy_only=False) > (0 if length is None else length)
         of_word = np.where(kept, hashes[forms.indices.to_numpy()] if len(words) else 0, -1)
+        if wanted is not None:
+            of_word[~np.isin(of_word, wanted)] = -1
         term = of_word[codes]
         keys.append((owner[term >= 0] << _HASH_BITS) | term[term >= 0])
     both = np.unique(np.concatenate(keys))
@@ -89,28 +91,27 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def _telling_terms(n: int, owner: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The terms whose presence is most surprising under independence from the label."""
-    names, at = np.unique(term, return_inverse=True)
-    there, bad = np.bincount(at), np.bincount(at, toxic[owner])
-    rate = toxic.mean()
-    surprise = (bad - there * rate) ** 2 / (there * rate * (1 - rate) * (1 - there / (n + 1)) + 1)
-    return np.sort(names[np.lexsort((names, -surprise))[:MODEL_TERMS]])
+def telling_terms(rows: DataFrame) -> np.ndarray:
+    """The MODEL_TERMS terms of ``rows`` (toxic, terms) whose presence is most surprising if the label were chance."""
+    n, rate = rows.agg(F.count(F.lit(1)), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+    there, bad = F.count("toxic"), F.sum("toxic")
+    surprise = F.pow(bad - there * rate, 2) / (there * (rate * (1 - rate)) * (1 - there / (n + 1)) + 1)
+    top = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(surprise.alias("surprise"))
+           .orderBy(F.desc("surprise"), "term").limit(MODEL_TERMS).collect())
+    return np.array(sorted(r["term"] for r in top), np.int64)
 
 
-def fit(n: int, owner: np.ndarray, term: np.ndarray, toxic: np.ndarray, epochs: int = 60) -> FactorizationMachine:
-    """Fit a machine by mini-batch Adam on the logistic loss; deterministic.
+def fit(terms: np.ndarray, n: int, owner: np.ndarray, term: np.ndarray, toxic: np.ndarray,
+        epochs: int = 60) -> FactorizationMachine:
+    """Fit a machine over ``terms`` by mini-batch Adam on the logistic loss; deterministic.
 
     With no labelled text, or one label only, the score is that label's for every text (none: 0).
     """
     if not n or toxic.min() == toxic.max():
         return FactorizationMachine(np.empty(0, np.int64), 50.0 if n and toxic[0] else -50.0, np.empty(0),
                                     np.empty((0, FACTORS)))
-    terms = _telling_terms(n, owner, term, toxic)
-    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-    known = terms[at] == term
     x = np.zeros((n, len(terms)), np.float32)
-    x[owner[known], at[known]] = 1
+    x[owner, np.searchsorted(terms, term)] = 1
     rng = np.random.default_rng(7)
     rate = toxic.mean()
     params = [np.array([np.log(rate / (1 - rate))], np.float32), np.zeros(len(terms), np.float32),
@@ -153,12 +154,17 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
                 [part.column(0), pa.ListArray.from_arrays(cuts, pa.array(term.astype(np.int32)))], ["toxic", "terms"])
 
     # the sample is bounded by training_rows, so its ids can be broadcast
-    rows = (docs.select(F.col(id_col).alias("id"), text(text_col).alias("text")).join(F.broadcast(picked), "id")
-            .select("toxic", "text").mapInArrow(terms, "toxic int, terms array<int>")).toArrow()
-    lists = rows["terms"].combine_chunks()
-    owner = np.repeat(np.arange(rows.num_rows), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    return fit(rows.num_rows, owner, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64),
-               rows["toxic"].to_numpy().astype(np.float32))
+    rows = materialize(docs.select(F.col(id_col).alias("id"), text(text_col).alias("text"))
+                       .join(F.broadcast(picked), "id").select("toxic", "text")
+                       .mapInArrow(terms, "toxic int, terms array<int>"), "training-terms")
+    known = telling_terms(rows)
+    if len(known):
+        rows = rows.withColumn("terms", F.array_intersect("terms", F.lit(known.tolist()).cast("array<int>")))
+    sample = rows.toArrow()
+    lists = sample["terms"].combine_chunks()
+    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    return fit(known, len(lists), owner, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64),
+               sample["toxic"].to_numpy().astype(np.float32))
 
 
 def with_score(docs: DataFrame, model: FactorizationMachine, score_col: str, text_col: str = "text") -> DataFrame:
@@ -170,7 +176,7 @@ def with_score(docs: DataFrame, model: FactorizationMachine, score_col: str, tex
 
     def score(batches):
         for part in text_slices(batches, column):
-            values = model.scores(len(part), *hashed_terms(part.column(column).fill_null("")))
+            values = model.scores(len(part), *hashed_terms(part.column(column).fill_null(""), model.terms))
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(values, pa.float64())], names)
 
     return docs.mapInArrow(score, schema)
