@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import json
 import os
 import tempfile
@@ -28,14 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.common import text, text_slices
-from fathom.session import ship_package
+from fathom.session import materialize, ship_package
 from fathom.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words in the lexicon; the number changes speed only.
 LEXICON_WORDS = 50_000
-# Text encoded at a time; the more, the fewer words are worked out again.
-_SLICE_BYTES = 12 << 20
 # Longer words are merged one by one rather than side by side.
 _WIDE = 48
 _NONE = np.iinfo(np.int32).max
@@ -301,7 +300,7 @@ def _gather(values: np.ndarray, ends: np.ndarray, picked: np.ndarray, per_row: n
 
 
 def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "text", n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` words that occur most, counted over all texts (ties: the alphabet).
+    """The words that occur most, counted over all texts: as many as stay under ``n`` above one count.
 
     Words seen once in a slice of about 4 MB are not sent on, which only changes which rare words
     get into the lexicon.
@@ -314,8 +313,12 @@ def frequent_words(docs: DataFrame, tokenizer: WordTokenizer, text_col: str = "t
             often = counts.filter(pc.greater(counts.field("counts"), 1))
             yield pa.RecordBatch.from_arrays([often.field("values"), often.field("counts")], ["chunk", "n"])
 
-    top = (docs.select(text(text_col).alias("text")).mapInArrow(count, "chunk string, n long")
-           .groupBy("chunk").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "chunk").limit(n).collect())
+    counts = materialize(docs.select(text(text_col).alias("text")).mapInArrow(count, "chunk string, n long")
+                         .groupBy("chunk").agg(F.sum("n").alias("n")), "word-counts")
+    # how many words there are in each band of counts, a quarter of a doubling wide
+    bands = counts.groupBy(F.floor(F.log2("n") * 4).alias("band")).count().orderBy(F.desc("band")).collect()
+    within = [b["band"] for b, total in zip(bands, itertools.accumulate(b["count"] for b in bands)) if total <= n]
+    top = counts.filter(F.floor(F.log2("n") * 4) >= within[-1]).orderBy("chunk").collect() if within else []
     return list(dict.fromkeys(p for r in top for p in tokenizer.pieces(r["chunk"]) if p not in tokenizer.special))
 
 
@@ -357,7 +360,7 @@ class Codec:
 
         def encode(batches):
             tokenizer = _opened(small.name, small)
-            for part in text_slices(batches, size=_SLICE_BYTES):
+            for part in text_slices(batches):
                 yield pa.RecordBatch.from_arrays([part.column(0), tokenizer.encode(part.column(1))], ["doc_id", "ids"])
 
         return (docs.select(F.col(id_col).cast("long").alias("doc_id"), text(text_col).alias("text"))

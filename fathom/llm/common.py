@@ -28,8 +28,8 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that a slice holds about ``size`` bytes of text, or one longer text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that a slice holds about SLICE_BYTES of text, or one longer text."""
     for batch in batches:
         texts = batch.column(column)
         lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
@@ -37,7 +37,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int =
         start = 0
         while start < len(batch):
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -294,10 +294,12 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", variants: int = 3) -> BlockLabeller:
-    """Fit a labeller on at most TRAINING_PAGES pages, picked by a hash of their id and text."""
-    rows = (pages.select(F.col(id_col).alias("id"), text(html_col).alias("html"))
-            .filter(F.octet_length("html").between(1, TRAINING_PAGE_BYTES))
-            .orderBy(F.xxhash64("id", "html")).limit(TRAINING_PAGES).collect())
+    """Fit a labeller on at most TRAINING_PAGES pages, spread evenly over the table."""
+    step = -(-pages.count() // TRAINING_PAGES) or 1
+    rows = (pages.select(F.pmod(F.xxhash64(id_col, F.monotonically_increasing_id()), F.lit(step)).alias("turn"),
+                         text(html_col).alias("html"))
+            .filter((F.col("turn") == 0) & F.octet_length("html").between(1, TRAINING_PAGE_BYTES))
+            .select("html").limit(TRAINING_PAGES).collect())
     rng = np.random.default_rng(11)
     examples = []
     for page in (blocks(r["html"]) for r in rows):
