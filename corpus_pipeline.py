@@ -58,9 +58,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document (doc_id, ids, n_tokens) and the digest of the text decoded from them."""
     codec = bpe.Codec(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
-    encoded = codec.encode(docs).select("doc_id", F.col("ids").alias("tokens"), "ids")
-    return codec.decode(encoded).select("doc_id", F.col("tokens").alias("ids"), F.size("tokens").alias("n_tokens"),
-                                        F.sha2("text", 256).alias("decoded_sha256"))
+    return codec.encode(docs, decoded=True).select("doc_id", "ids", F.size("ids").alias("n_tokens"),
+                                                   F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

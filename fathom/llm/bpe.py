@@ -290,6 +290,12 @@ class WordTokenizer:
         out, text_ends = _gather(chunk_ids, chunk_ends, codes, n_chunks)
         return pa.ListArray.from_arrays(text_ends.astype(np.int32), pa.array(out.astype(np.int32)))
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens of each row joined by spaces; NULL rows are empty."""
+        sizes = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.tokens.take(ids.flatten())), " ")
+
 
 def _gather(values: np.ndarray, ends: np.ndarray, picked: np.ndarray, per_row: np.ndarray):
     """Join the runs of ``values`` that ``picked`` names, ``per_row`` runs a row; returns values and row ends."""
@@ -354,17 +360,22 @@ class Codec:
         self._small = _Small(name, tokenizer.save(path))
         spark.sparkContext.addFile(path)
 
-    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """(doc_id, ids) per row; NULL texts count as empty, other columns are ignored."""
+    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+        """(doc_id, ids) per row, and with ``decoded`` also the text that :meth:`decode` makes of the ids.
+
+        NULL texts count as empty; other columns are ignored, whatever their names.
+        """
         small = self._small
 
         def encode(batches):
             tokenizer = _opened(small.name, small)
             for part in text_slices(batches):
-                yield pa.RecordBatch.from_arrays([part.column(0), tokenizer.encode(part.column(1))], ["doc_id", "ids"])
+                ids = tokenizer.encode(part.column(1))
+                back = [tokenizer.decode(ids)] if decoded else []
+                yield pa.RecordBatch.from_arrays([part.column(0), ids, *back], ["doc_id", "ids", "decoded"][:2 + decoded])
 
         return (docs.select(F.col(id_col).cast("long").alias("doc_id"), text(text_col).alias("text"))
-                .mapInArrow(encode, "doc_id long, ids array<int>"))
+                .mapInArrow(encode, "doc_id long, ids array<int>" + ", decoded string" * decoded))
 
     def decode(self, encoded: DataFrame, ids_col: str = "ids") -> DataFrame:
         """``encoded`` with its token ids replaced by ``text``, the tokens joined by spaces.
@@ -375,15 +386,11 @@ class Codec:
         others = [c for c in encoded.columns if c != ids_col]
 
         def decode(batches):
-            tokens = _opened(small.name, small).tokens
+            tokenizer = _opened(small.name, small)
             for batch in batches:
                 for start in range(0, len(batch), 500):
                     part = batch.slice(start, 500)
-                    ids = part.column(len(others))
-                    sizes = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
-                    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-                    texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens.take(ids.flatten())), " ")
-                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], texts], [*others, "text"])
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokenizer.decode(part.columns[-1])], [*others, "text"])
 
         schema = encoded.select(*others).schema.add("text", "string")
         return encoded.select(*others, ids_col).mapInArrow(decode, schema)
@@ -400,7 +407,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) per row of ``docs``."""
     codec = Codec(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    encoded = codec.encode(docs).select(
+    return codec.encode(docs, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
-    return codec.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -44,26 +44,22 @@ def turns_as_replies(conversations: DataFrame) -> DataFrame:
         F.lit(0.0).alias("score"))
 
 
-def _look_back(tree: DataFrame) -> list[DataFrame]:
-    """Tables of the ancestor 1, 2, 4, ... replies above each message, with the score up to there.
+def _look_back(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Tables (conv_id, message, up) of the ancestors 1, 2, 4, ... replies above, and the endless messages.
 
-    The last table has no ancestors left; it holds the length and score of the whole path.
-    Messages whose parent is missing are roots.  A loop of replies has no end, so the search stops
-    once the distance exceeds the number of messages.
+    A table holds only messages that have such an ancestor, so long conversations do not make the
+    short ones costly.  Messages whose parent is missing are roots.  Above a message that leads
+    into a loop of replies there is always one more, even beyond the number of messages.
     """
-    known = tree.select("conv_id", F.col("message").alias("parent"), F.lit(True).alias("known"))
-    jumps = [materialize(tree.join(known, ["conv_id", "parent"], "left").select(
-        "conv_id", "message", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).cast("long").alias("length"),
-        F.coalesce("score", F.lit(0.0)).alias("score")), "reply-links")]
+    known = messages.select("conv_id", F.col("message").alias("up"))
+    links = messages.select("conv_id", "message", F.col("parent").alias("up")).join(known, ["conv_id", "up"], "left_semi")
+    jumps = [materialize(links.select("conv_id", "message", "up"), "reply-links")]
     n = jumps[0].count()
-    while jumps[-1].filter("up is not null").limit(1).count() and 1 << len(jumps) <= 2 * n:
-        last = jumps[-1]
-        above = last.select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"),
-                            F.col("length").alias("more"), F.col("score").alias("added"))
-        jumps.append(materialize(last.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "message", F.col("next").alias("up"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-            (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score")), "reply-links"))
-    return jumps
+    while jumps[-1].limit(1).count() and 1 << (len(jumps) - 1) <= n:
+        above = jumps[-1].select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"))
+        jumps.append(materialize(jumps[-1].join(above, ["conv_id", "up"]).select(
+            "conv_id", "message", F.col("next").alias("up")), "reply-links"))
+    return jumps[:-1], jumps[-1]
 
 
 def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
@@ -73,21 +69,24 @@ def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     highest mean score are chosen (ties: the smallest leaf), or all with None.  Messages that only
     lead into a loop of replies are on no branch.
     """
-    tree = messages.select("conv_id", "message", "parent", "score")
-    *jumps, whole = _look_back(tree)
-    answered = tree.select("conv_id", F.col("parent").alias("message")).distinct()
-    leaves = (whole.filter("up is null").join(answered, ["conv_id", "message"], "left_anti"))
-    if best is not None:
-        rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("length")), "message"))
-        leaves = leaves.withColumn("rank", rank).filter(F.col("rank") <= best)
+    jumps, endless = _look_back(messages)
+    answered = messages.select("conv_id", F.col("parent").alias("message"))
+    leaves = (messages.select("conv_id", "message").join(answered, ["conv_id", "message"], "left_anti")
+              .join(endless, ["conv_id", "message"], "left_anti"))
     path = leaves.select("conv_id", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("above"))
     for k in reversed(range(len(jumps))):  # every distance is a sum of different powers of two
-        up = jumps[k].filter("up is not null").select("conv_id", "message", "up")
         here = F.struct("message", "above")
         there = F.when(F.col("up").isNotNull(), F.struct(F.col("up").alias("message"), (F.col("above") + (1 << k)).alias("above")))
-        path = path.join(up, ["conv_id", "message"], "left").select(
+        path = path.join(jumps[k], ["conv_id", "message"], "left").select(
             "conv_id", "leaf", F.inline(F.array_compact(F.array(here, there))))
-    return path
+    if best is None:
+        return path
+    path = materialize(path, "reply-paths")
+    score = F.avg(F.coalesce("score", F.lit(0.0)))
+    ranked = (path.join(messages.select("conv_id", "message", "score"), ["conv_id", "message"])
+              .groupBy("conv_id", "leaf").agg(score.alias("score"))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf"))))
+    return path.join(ranked.filter(F.col("rank") <= best).select("conv_id", "leaf"), ["conv_id", "leaf"], "left_semi")
 
 
 def format_branches(messages: DataFrame, best: int | None = 1, learn_role: str = "assistant") -> DataFrame:
