@@ -18,7 +18,7 @@ MACHINE_OBSERVATION = "MACHINE_OBSERVATION"
 
 def parse_decimal(text: Column) -> Column:
     """Text trimmed of white space read as a decimal number; NULL when it does not parse."""
-    t = F.trim(text)
+    t = F.btrim(text, F.lit(" \t\n\r\f\v"))
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
@@ -45,13 +45,12 @@ def edna_predicate(lo: float = 200.0, hi: float = 12000.0) -> Column:
 
 
 def latest_version(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per key: the row with the greatest ``order_col`` (ties: any one).
+    """One row per key: the row with the greatest ``order_col``, NULL being the smallest.
 
-    Written as a hash aggregate of ``max_by`` so each task reduces its own rows before the
-    shuffle; a key repeated many times costs one buffer, not a sorted group.
+    Ties go to the greatest row by its other columns in their order, so every run picks the
+    same one.  Each task reduces its own rows before the shuffle, so a key repeated many times
+    costs one buffer, not a sorted group.
     """
-    others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
-    return (df.groupBy(key)
-            .agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
-            .select(key, *[F.col("_latest")[c].alias(c) for c in others]))
+    others = [order_col, *(c for c in df.columns if c not in (key, order_col))]
+    latest = df.groupBy(key).agg(F.max(F.struct(*others)).alias("_latest"))
+    return latest.select(*[F.col(c) if c == key else F.col("_latest")[c].alias(c) for c in df.columns])

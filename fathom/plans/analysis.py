@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from fathom.plans.coverage import coverage_run
 from fathom.session import prepare
 
-# Relative standard deviation of the cardinality sketch; 5% error is then 5 deviations away.
-SKETCH_RSD = 0.01
-# Below this estimate a data set's distinct cells are counted exactly.
-EXACT_BELOW = 1000
-# Most data set keys sent to every task as a broadcast filter.
-BROADCAST_KEYS = 1_000_000
+# Buckets of the cardinality sketch as a power of two; the standard error is then about 0.8%.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -66,7 +62,7 @@ def dataset_cell_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _year(text):
     y = F.trim(text)
-    v = F.when(y.rlike(r"^[+-]?[0-9]+$"), y.cast("int"))
+    v = F.when(y.rlike(r"^[+-]?[0-9]+$"), y.try_cast("int"))
     return F.when(v.between(1800, 2100), v)
 
 
@@ -107,28 +103,12 @@ def cruise_chemistry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_dataset_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per occurrence data set: exact records and a sketch estimate of distinct cells.
-
-    A HyperLogLog++ sketch per data set gives the estimate in one partial aggregation; data
-    sets whose estimate is small are recounted exactly from their (data set, cell) pairs,
-    which are few by construction, so small counts are exact.
-    """
+    """Per occurrence data set: exact records and a sketch estimate of distinct cells, in one pass."""
     prepare(spark)
     occ = coverage_run(spark, data_dir).occurrence.select("datasetkey", "hex_05").filter(F.col("hex_05").isNotNull())
-    est = occ.groupBy("datasetkey").agg(F.count(F.lit(1)).alias("n_records"),
-                                        F.approx_count_distinct("hex_05", SKETCH_RSD).alias("approx_cells"))
-    est = est.checkpoint()
-    small = est.filter(F.col("approx_cells") < EXACT_BELOW).select("datasetkey")
-    # the small data sets' keys filter the rows where they are read when their number is
-    # bounded; otherwise the filter is a shuffle join, whose skewed partitions adaptive
-    # execution splits (one data set may hold a large share of all rows)
-    if small.count() <= BROADCAST_KEYS:
-        small = F.broadcast(small)
-    exact = (occ.join(small, "datasetkey", "left_semi").groupBy("datasetkey")
-             .agg(F.count_distinct("hex_05").alias("exact_cells")))
-    return (est.join(exact, "datasetkey", "left")
-            .select("datasetkey", "n_records",
-                    F.coalesce("exact_cells", "approx_cells").cast("long").alias("approx_cells")))
+    return occ.groupBy("datasetkey").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("hex_05", F.lit(SKETCH_BITS))).alias("approx_cells"))
 
 
 def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

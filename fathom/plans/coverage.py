@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fathom.functions import cells
 from fathom.operators import polygons, quality, raster, scoring, tracks
 from fathom.plans import layers as L
-from fathom.session import materialize, prepare
+from fathom.session import file_stamps, materialize, prepare
 from fathom.sources import tables as T
 
 RES = 5
@@ -41,9 +41,13 @@ def broadcast_limit_rows(spark: SparkSession) -> int:
 
 
 def coverage_run(spark: SparkSession, data_dir: str, res: int = RES) -> "CoverageRun":
-    """The run for ``data_dir`` in this application, created on first use."""
+    """The run for the present files of ``data_dir`` in this application, created on first use.
+
+    When an input file is added, removed or rewritten, the next call starts a new run.
+    """
     prepare(spark)
-    key = (spark.sparkContext.applicationId, data_dir, res)
+    files = tuple(f for name in T.INPUT_TABLES for f in file_stamps(spark, T.table_path(data_dir, name)))
+    key = (spark.sparkContext.applicationId, data_dir, res, files)
     if key not in _RUNS:
         _RUNS[key] = CoverageRun(spark, data_dir, res)
     return _RUNS[key]

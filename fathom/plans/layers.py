@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import points, selection
-from fathom.session import prepare
+from fathom.session import prepare, scratch_path
 from fathom.sources import tables as T
 
 RES = 5
@@ -113,8 +113,11 @@ def load_report(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 
 
 def write_layer(layer_df: DataFrame, path: str) -> str:
-    """Write a layer table, clustered by cell so later joins and scans prune well."""
-    (layer_df.repartitionByRange("hex_05").sortWithinPartitions("hex_05")
+    """Write a layer table, clustered by cell so later joins and scans prune well.
+
+    The hash of the row splits a busy cell, or the rows without one, over several tasks.
+    """
+    (layer_df.repartitionByRange("hex_05", F.xxhash64(*layer_df.columns)).sortWithinPartitions("hex_05")
      .write.mode("overwrite").parquet(path))
     return path
 
@@ -129,8 +132,7 @@ def write_report(report: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------------------------------
 
 def _write_layer_and_report(spark: SparkSession, layer: DataFrame, out_dir: str | None, report=None) -> DataFrame:
-    if not out_dir:
-        return layer
+    out_dir = out_dir or scratch_path(spark, "layer")
     path = write_layer(layer, os.path.join(out_dir, "layer"))
     if report is not None:
         write_report(report, os.path.join(out_dir, "report"))
@@ -140,9 +142,8 @@ def _write_layer_and_report(spark: SparkSession, layer: DataFrame, out_dir: str
 def occurrence_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest version per gbifid, selected and indexed; the written table keeps all columns."""
     prepare(spark)
-    columns = None if out_dir else OCCURRENCE_RUN_COLUMNS
-    layer = _write_layer_and_report(spark, occurrence_layer(spark, data_dir, columns), out_dir,
-                                    load_report(spark, data_dir, "occurrence") if out_dir else None)
+    layer = _write_layer_and_report(spark, occurrence_layer(spark, data_dir, None), out_dir,
+                                    load_report(spark, data_dir, "occurrence"))
     return layer.select("gbifid", "datasetkey", "scientificname", "lastinterpreted", "depth_m",
                         F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
 
@@ -151,7 +152,7 @@ def edna_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Selected eDNA records, one per lower-cased id, indexed."""
     prepare(spark)
     layer = _write_layer_and_report(spark, edna_layer(spark, data_dir), out_dir,
-                                    load_report(spark, data_dir, "edna") if out_dir else None)
+                                    load_report(spark, data_dir, "edna"))
     return layer.select("id", "dataset_id", "scientificname", "depth",
                         F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
 
@@ -229,9 +230,9 @@ def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts of quarantined rows per (source, reason); the rows themselves are written."""
     rows = quarantined_rows(spark, data_dir)
-    if out_dir:
-        rows.write.mode("overwrite").partitionBy("source").parquet(out_dir)
-        rows = spark.read.parquet(out_dir)
+    out_dir = out_dir or scratch_path(spark, "point-quarantine")
+    rows.write.mode("overwrite").partitionBy("source").parquet(out_dir)
+    rows = spark.read.parquet(out_dir)
     return rows.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 

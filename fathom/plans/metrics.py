@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fathom.operators import metrics, quality, raster
 from fathom.plans.coverage import LAYER_NAMES, coverage_run
-from fathom.session import prepare
+from fathom.session import prepare, scratch_path
 from fathom.sources import tables as T
 
 
@@ -23,10 +23,10 @@ def orphan_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Kept and removed rows per layer; with ``out_dir``, writes kept and removed rows of each layer."""
     prepare(spark)
     run = coverage_run(spark, data_dir)
-    if out_dir:
-        for name in LAYER_NAMES:
-            run.kept(name).write.mode("overwrite").parquet(f"{out_dir}/{name}/kept")
-            run.removed(name).write.mode("overwrite").parquet(f"{out_dir}/{name}/removed")
+    out_dir = out_dir or scratch_path(spark, "orphan-cleanup")
+    for name in LAYER_NAMES:
+        run.kept(name).write.mode("overwrite").parquet(f"{out_dir}/{name}/kept")
+        run.removed(name).write.mode("overwrite").parquet(f"{out_dir}/{name}/removed")
     return run.kept_counts
 
 
@@ -79,9 +79,9 @@ def metrics_history_upsert(spark: SparkSession, data_dir: str, as_of: dt.date |
     history = T.read_table(spark, data_dir, T.METRICS_HISTORY)
     new_row = monthly_metrics(spark, data_dir, as_of)
     out = metrics.upsert_history(history, new_row)
-    if out_dir:
-        write_history(out, out_dir)
-        out = spark.read.parquet(out_dir).select(*metrics.METRICS_COLUMNS)
+    out_dir = out_dir or scratch_path(spark, "metrics-history-upsert")
+    write_history(out, out_dir)
+    out = spark.read.parquet(out_dir).select(*metrics.METRICS_COLUMNS)
     return out
 
 

@@ -1,6 +1,6 @@
 """The monthly refresh as one Spark application.
 
-Steps, in order: snapshot the inputs, load and index the six layers, build the grid and
+Steps, in order: snapshot the inputs and the metrics history, load and index the six layers, build the grid and
 scores, roll them up, remove orphan observations, write the key and reference checks,
 and add the dated metrics row to the history.  Every step writes its table to a fixed
 folder under ``root/as_of`` and then a ``_DONE`` marker; a restarted refresh for the same
@@ -22,6 +22,8 @@ from fathom.session import path_exists, prepare, scratch_path, touch
 from fathom.sources import tables as T
 
 DONE = "_DONE"
+# Spark writes this file when a table is complete.
+COMMITTED = "_SUCCESS"
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -63,6 +65,9 @@ def monthly_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
     if not _done(spark, os.path.join(base, "snapshot")):
         # the snapshot job returns one small row per table: its source and copy counts
         exports.snapshot_tables(spark, data_dir, out_root=os.path.join(root, "snapshots")).collect()
+        if path_exists(spark, os.path.join(history_dir, COMMITTED)):
+            (spark.read.parquet(history_dir).write.mode("overwrite")
+             .parquet(os.path.join(base, "snapshot", "metrics_history")))
         _mark(spark, os.path.join(base, "snapshot"))
 
     loads = {"occurrence": layers.occurrence_layer, "chemistry": layers.chemistry_layer,
@@ -91,7 +96,8 @@ def monthly_refresh(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
         row = metrics.monthly_metrics(spark, data_dir, as_of)
         row.write.mode("overwrite").parquet(os.path.join(path, "row"))
         written = spark.read.parquet(os.path.join(path, "row")).select(*M.METRICS_COLUMNS)
-        if path_exists(spark, history_dir):
+        # a first write that was cut short leaves a folder, but not the marker of a finished one
+        if path_exists(spark, os.path.join(history_dir, COMMITTED)):
             # dynamic partition overwrite replaces only this date's partition
             metrics.write_history(written, history_dir)
         else:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from fathom.functions import cells
 from fathom.operators import scoring
 from fathom.plans.coverage import LAYER_NAMES, coverage_run
-from fathom.session import prepare
+from fathom.session import prepare, scratch_path
 
 
 def _write(df: DataFrame, out_dir: str | None) -> DataFrame:
-    if not out_dir:
-        return df
+    out_dir = out_dir or scratch_path(df.sparkSession, "scores")
     df.write.mode("overwrite").parquet(out_dir)
     return df.sparkSession.read.parquet(out_dir)
 

@@ -85,6 +85,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of every file under ``path``; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path`` (parents included)."""
     fs, p = _fs_path(spark, path)

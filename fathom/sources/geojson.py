@@ -36,17 +36,17 @@ def read_track_features(spark: SparkSession, path: str) -> DataFrame:
 def read_polygon_features(spark: SparkSession, path: str) -> DataFrame:
     """Polygons and multi-polygons of GeoJSON FeatureCollection files as (polygon_id, rings).
 
-    A multi-polygon becomes one row per member polygon; ids are the feature's position in
-    its file times 1000 plus the member's position, so they need no global numbering pass.
+    A multi-polygon becomes one row per member polygon; its id is a hash of
+    the file, the feature's position and the member's position, so ids need no numbering pass.
     """
     doc = spark.read.option("multiLine", "true").schema("features array<struct<geometry: string>>").json(path)
-    feats = doc.select(F.posexplode("features").alias("pos", "f"))
+    feats = doc.select(F.col("_metadata.file_path").alias("file"), F.posexplode("features").alias("pos", "f"))
     gtype = F.get_json_object(F.col("f.geometry"), "$.type")
     coords = F.get_json_object(F.col("f.geometry"), "$.coordinates")
     polys = F.when(gtype == "Polygon", F.array(F.from_json(coords, "array<array<array<double>>>"))) \
         .when(gtype == "MultiPolygon", F.from_json(coords, "array<array<array<array<double>>>>"))
-    return (feats.select("pos", F.posexplode(polys).alias("member", "rings"))
-            .select((F.col("pos") * 1000 + F.col("member")).cast("long").alias("polygon_id"), "rings"))
+    return (feats.select("file", "pos", F.posexplode(polys).alias("member", "rings"))
+            .select(F.xxhash64("file", "pos", "member").alias("polygon_id"), "rings"))
 
 
 def read_cell_list(spark: SparkSession, path: str) -> DataFrame:

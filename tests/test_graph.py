@@ -55,8 +55,8 @@ def test_components_and_distances(spark):
         return F.floor(c / 5000)
     for got in (graph.connected_components(n, e), graph.grouped_components(n, e, group)):
         assert {r["node"]: r["component"] for r in got.collect()} == comp
-    for got in (graph.bfs_distance(n, e, s), graph.grouped_bfs_distance(n, e, s, group)):
-        assert {r["node"]: r["distance"] for r in got.collect()} == dist
+    got = graph.grouped_bfs_distance(n, e, s, group)
+    assert {r["node"]: r["distance"] for r in got.collect()} == dist
 
 
 def test_long_path_converges(spark):

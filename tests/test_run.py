@@ -105,3 +105,20 @@ def test_sketch_estimates_hold_their_bounds(spark, small_dir, tmp_out):
     for q, v in ((0.5, row["p50"]), (0.9, row["p90"])):
         ranks = [i for i, d in enumerate(depths) if d == v]
         assert ranks and min(abs(i - q * len(depths)) for i in ranks) <= 0.01 * len(depths) + 1
+
+
+def test_history_survives_a_stop_in_its_first_write(spark, small_dir, tmp_out):
+    whole = _rows(refresh.monthly_refresh(spark, small_dir, "2026-02-28", root=os.path.join(tmp_out, "a")).collect())
+    os.makedirs(os.path.join(tmp_out, "b", "metrics_history", "date=2026-02-28"))  # what such a stop leaves
+    assert _rows(refresh.monthly_refresh(spark, small_dir, "2026-02-28", root=os.path.join(tmp_out, "b")).collect()) == whole
+
+
+def test_a_new_run_starts_when_inputs_change(spark, small_dir, tmp_out):
+    for name in os.listdir(small_dir):
+        os.symlink(os.path.join(small_dir, name), os.path.join(tmp_out, name))
+    first = coverage_run(spark, tmp_out)
+    assert coverage_run(spark, tmp_out) is first
+    extra = spark.read.parquet(os.path.join(small_dir, "chemistry_samples.parquet")).limit(0)
+    os.remove(os.path.join(tmp_out, "chemistry_samples.parquet"))
+    extra.write.parquet(os.path.join(tmp_out, "chemistry_samples.parquet"))
+    assert coverage_run(spark, tmp_out) is not first

@@ -43,3 +43,11 @@ def test_index_points_null_cells(spark):
                                "lon double, lat double")
     got = [r["hex_05"] for r in points.index_points(df, "lon", "lat").collect()]
     assert got[0] == 0x85283473fffffff and got[1] is None and got[2] is None and got[3] is not None
+
+
+def test_latest_version_keeps_keys_without_a_date_and_settles_ties(spark):
+    rows = [(1, None, "a"), (1, None, "b"), (2, "2020", "x"), (2, "2020", "y"), (2, None, "z")]
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "k long, t string, v string").repartition(3)
+        got = {r["k"]: (r["t"], r["v"]) for r in selection.latest_version(df, "k", "t").collect()}
+        assert got == {1: (None, "b"), 2: ("2020", "y")}
