@@ -129,11 +129,9 @@ def _long_array(a: pa.Array):
 
 def point_to_cell_udf(res: int):
     """UDF (lat, lon) -> cell id at ``res``; NULL when the point cannot be placed."""
-    tables = hexgrid.lookup_tables()
-
     @arrow_udf(T.LongType())
     def point_to_cell(lat: pa.Array, lon: pa.Array) -> pa.Array:
-        cells = hexgrid.latlng_to_cell(_float_array(lat), _float_array(lon), res, tables)
+        cells = hexgrid.latlng_to_cell(_float_array(lat), _float_array(lon), res)
         return pa.array(cells, type=pa.int64(), mask=cells == 0)
 
     return point_to_cell
@@ -205,11 +203,10 @@ def _edge_neighbours(h: pa.Array) -> pa.Array:
     if valid.any():
         res = hexgrid.get_resolution(ids[valid])
         pl, pn, pv = hexgrid.neighbor_probes(ids[valid])
-        tables = hexgrid.lookup_tables()
         found = np.zeros(pl.shape, dtype=np.int64)
         for r in np.unique(res):
             m = (res == r)[:, None] & pv
-            found[m] = hexgrid.latlng_to_cell(pl[m], pn[m], int(r), tables)
+            found[m] = hexgrid.latlng_to_cell(pl[m], pn[m], int(r))
         nb[valid] = found
     # per row: drop misses and the cell itself, then repeats (sorted, so repeats are adjacent)
     nb[(nb == 0) | (nb == ids[:, None])] = np.iinfo(np.int64).max

@@ -189,10 +189,10 @@ def children(parents, res):
     return kids[~(pent & (digit == 1))]
 
 
-def candidate_cells(lon0, lon1, lat0, lat1, res, tables):
+def candidate_cells(lon0, lon1, lat0, lat1, res):
     """Every cell at ``res`` whose centre may lie in the box (and some more)."""
     slat, slon = _sample_lattice(lon0, lon1, lat0, lat1, SAMPLE_KM[res], SAMPLE_MARGIN_DEG[res])
-    par = np.unique(hexgrid.latlng_to_cell(slat, slon, res - 1, tables))
+    par = np.unique(hexgrid.latlng_to_cell(slat, slon, res - 1))
     par = par[par != 0]
     return np.unique(children(par, res))
 
@@ -213,9 +213,9 @@ def _sample_lattice(lon0, lon1, lat0, lat1, step_km, m):
     return np.concatenate(out_lat), np.concatenate(out_lon)
 
 
-def cover_block(rings, lon0, lon1, lat0, lat1, res, tables):
+def cover_block(rings, lon0, lon1, lat0, lat1, res):
     """Cells decided by one block: (cells, centre_inside, overlaps)."""
-    cand = candidate_cells(lon0, lon1, lat0, lat1, res, tables)
+    cand = candidate_cells(lon0, lon1, lat0, lat1, res)
     if len(cand) == 0:
         return cand, np.zeros(0, bool), np.zeros(0, bool)
     clat, clon = hexgrid.cell_to_latlng(cand)
@@ -251,7 +251,6 @@ def cover(polys: DataFrame, res: int = 5) -> DataFrame:
     ``polys`` holds ``polygon_id`` and ``rings`` in lon/lat degrees.
     """
     ship_package(polys.sparkSession)
-    tables = hexgrid.lookup_tables()
     blocks = polygon_blocks(polys, res)
     n_parts = max(polys.sparkSession.sparkContext.defaultParallelism * 4, 8)
     cell_col = f"hex_{res:02d}"
@@ -266,7 +265,7 @@ def cover(polys: DataFrame, res: int = 5) -> DataFrame:
                 rr = [r for r in rr if len(r) >= 3]
                 if not rr:
                     continue
-                cells_, cin, ov = cover_block(rr, a, b, c, e, res, tables)
+                cells_, cin, ov = cover_block(rr, a, b, c, e, res)
                 keep = ov
                 pid_out.append(np.full(int(keep.sum()), pid, dtype=np.int64))
                 cell_out.append(cells_[keep])

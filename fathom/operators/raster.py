@@ -224,7 +224,6 @@ def raster_candidate_cells(pixels: DataFrame, geo: dict, res: int = 5, size: int
                      (F.lit(north) - (F.col("r1") + 1) * ps).alias("lat0"),
                      (F.lit(north) - F.col("r0") * ps).alias("lat1")))
     ship_package(pixels.sparkSession)
-    tables = hexgrid.lookup_tables()
     cell_col = f"hex_{res:02d}"
 
     def run(batches):
@@ -232,7 +231,7 @@ def raster_candidate_cells(pixels: DataFrame, geo: dict, res: int = 5, size: int
             d = batch.to_pydict()
             out = []
             for a, b, c, e in zip(d["lon0"], d["lon1"], d["lat0"], d["lat1"]):
-                cand = polygons.candidate_cells(a, b, c, e, res, tables)
+                cand = polygons.candidate_cells(a, b, c, e, res)
                 if len(cand) == 0:
                     continue
                 la, ln = hexgrid.cell_to_latlng(cand)
