@@ -27,20 +27,25 @@ from fathom.session import ship_package
 
 EARTH_RADIUS_MERCATOR = 6378137.0
 KM_PER_DEG = 111.19
-# Candidates at resolution r are the children of resolution r-1 cells hit by a lattice of
-# sample points.  Spacing puts a point inside every parent (smallest resolution-4 inradius
-# about 14 km); the lattice reaches past the block far enough that the parent of any cell
-# centred in the block is hit (child centres lie within about 21 km of the parent centre).
-SAMPLE_KM = {5: 17.0}
-SAMPLE_MARGIN_DEG = {5: 0.5}
-# largest distance from a cell centre to its outline, degrees of latitude, with slack
-MARGIN_DEG = {5: 0.16}
+# Candidates are the children of the coarser cells hit by a lattice of sample points.  Its
+# spacing, at resolution 5, puts a point inside every parent (smallest resolution-4 inradius
+# about 14 km); it reaches past the block far enough that the parent of any cell centred in
+# the block is hit (child centres lie within about 21 km of the parent centre).
+SAMPLE_KM = 17.0
+SAMPLE_MARGIN_DEG = 0.5
+# largest distance from a resolution-5 cell centre to its outline, degrees of latitude, with slack
+MARGIN_DEG = 0.16
 BLOCK_DEG = 5.0
 # Polygons with more vertices than this get blocks smaller than BLOCK_DEG, down to MIN_BLOCK_DEG.
 VERTICES_PER_BLOCK = 2000
 MIN_BLOCK_DEG = 0.5
 
 
+def _at(res: int, length: float) -> float:
+    """A length for resolution 5 at ``res``: cells shrink by the square root of 7 per resolution."""
+    return length * 7 ** ((5 - res) / 2)
+
+
 def to_wgs84(df: DataFrame, rings_col: str = "rings") -> DataFrame:
     """Web Mercator metres to lon/lat degrees; longitude clamped to [-180, 180]."""
     r = EARTH_RADIUS_MERCATOR
@@ -59,7 +64,7 @@ def polygon_blocks(polys: DataFrame, res: int = 5, block_deg: float = BLOCK_DEG)
     shrinking with the square root of the vertex count past VERTICES_PER_BLOCK), so a long
     coastline is spread over many tasks, each testing only the edges near its block.
     """
-    m = MARGIN_DEG[res]
+    m = _at(res, MARGIN_DEG)
     pts = F.flatten(F.col("rings"))
     size = F.greatest(F.least(F.lit(block_deg) * F.sqrt(F.lit(float(VERTICES_PER_BLOCK)) / F.size(pts)),
                               F.lit(block_deg)), F.lit(MIN_BLOCK_DEG))
@@ -191,7 +196,7 @@ def children(parents, res):
 
 def candidate_cells(lon0, lon1, lat0, lat1, res):
     """Every cell at ``res`` whose centre may lie in the box (and some more)."""
-    slat, slon = _sample_lattice(lon0, lon1, lat0, lat1, SAMPLE_KM[res], SAMPLE_MARGIN_DEG[res])
+    slat, slon = _sample_lattice(lon0, lon1, lat0, lat1, _at(res, SAMPLE_KM), _at(res, SAMPLE_MARGIN_DEG))
     par = np.unique(hexgrid.latlng_to_cell(slat, slon, res - 1))
     par = par[par != 0]
     return np.unique(children(par, res))

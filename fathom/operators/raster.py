@@ -12,8 +12,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from fathom.functions import cells, hexgrid
 from fathom.operators import graph, polygons
@@ -140,18 +142,68 @@ def tile_regions(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
     return px.groupBy("rid").applyInPandas(per_tile, schema)
 
 
+def _outlines(region: np.ndarray, row: np.ndarray, c0: np.ndarray, c1: np.ndarray) -> list[list[np.ndarray]]:
+    """Rings of [col, row] corners around each region's row runs: the outer ring, then its holes.
+
+    On every grid line the corners of an outline pair up, first with second, third with fourth,
+    into its straight sides.  Following a side along a row and one along a column in turn gives
+    the rings.  Where two pixels of a region touch at a corner only, the rings touch there.
+    """
+    def four(top_left, top_right, low_left, low_right):
+        return np.concatenate([top_left, top_right, low_left, low_right])
+
+    n = len(row)
+    corner = pd.DataFrame({
+        "region": np.tile(region, 4), "y": four(row, row, row + 1, row + 1), "x": four(c0, c1 + 1, c0, c1 + 1),
+        "right": np.tile(np.repeat([0, 1], n), 2), "below": np.repeat([1, 0], 2 * n)})
+    # a side that goes on from one row to the next has no corner between them
+    corner = corner[~corner.duplicated(["region", "y", "x", "right"], keep=False)]
+    corner = corner.sort_values(["region", "y", "x", "right"], ignore_index=True)
+    along_row = np.arange(len(corner)) ^ 1
+    down = corner.sort_values(["region", "x", "y", "below"]).index.to_numpy()
+    along_column = np.empty_like(down)
+    along_column[down] = down.reshape(-1, 2)[:, ::-1].ravel()
+    steps = along_row.tolist(), along_column.tolist()
+    points = corner[["x", "y"]].to_numpy()
+    owner = corner["region"].tolist()
+    rings: list[list[np.ndarray]] = [[] for _ in range(int(region.max()) + 1 if n else 0)]
+    seen = bytearray(len(corner))
+    for start in range(len(corner)):
+        if seen[start]:
+            continue
+        own = rings[owner[start]]
+        # outer rings run counter-clockwise on a map with north up, holes clockwise
+        turn = 0 if own else 1
+        ring, at = [start], start
+        seen[start] = 1
+        while (at := steps[turn][at]) != start:
+            ring.append(at)
+            seen[at] = 1
+            turn ^= 1
+        own.append(points[ring + [start]])
+    return rings
+
+
 def region_polygon(runs_col: str, geo: dict) -> F.Column:
-    """Region outline as a multi-polygon of its pixel row runs, in lon/lat degrees."""
+    """Outline of a region's row runs as closed lon/lat rings: the outer ring, then its holes."""
     west, north, size = float(geo["west"]), float(geo["north"]), float(geo["pixel_size"])
 
-    def rect(r):
-        x0 = F.lit(west) + r[1] * size
-        x1 = F.lit(west) + (r[2] + 1) * size
-        y0 = F.lit(north) - (r[0] + 1) * size
-        y1 = F.lit(north) - r[0] * size
-        return F.array(F.array(x0, y1), F.array(x1, y1), F.array(x1, y0), F.array(x0, y0), F.array(x0, y1))
+    @arrow_udf("array<array<array<double>>>")
+    def polygon(runs: pa.Array) -> pa.Array:
+        per_region = pc.list_value_length(runs).fill_null(0).to_numpy(zero_copy_only=False)
+        row, c0, c1 = runs.flatten().flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, 3).T
+        rings = _outlines(np.repeat(np.arange(len(runs)), per_region), row, c0, c1)
+        rings += [[]] * (len(runs) - len(rings))
+        flat = [ring for own in rings for ring in own]
+        points = np.concatenate(flat) * [size, -size] + [west, north] if flat else np.zeros((0, 2))
+
+        def nested(lengths, values):
+            return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)
+
+        pairs = nested([2] * len(points), pa.array(points.ravel(), pa.float64()))
+        return nested([len(own) for own in rings], nested([len(ring) for ring in flat], pairs))
 
-    return F.transform(F.col(runs_col), rect)
+    return polygon(F.col(runs_col))
 
 
 def global_regions(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:

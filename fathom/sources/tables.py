@@ -33,3 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Input table ``name`` of ``data_dir`` (columns are pruned by the jobs that read it)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_pattern(data_dir: str, name: str) -> str:
+    """Path pattern of input table ``name`` for file streams.
+
+    A stream reads a plain path only if it is a folder, but a pattern may match one file or a folder
+    of part files.
+    """
+    return os.path.join(data_dir, f"{name}.parque[t]")

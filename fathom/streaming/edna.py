@@ -20,17 +20,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def start_dedup_stream(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True,
-                       max_files_per_trigger: int = 8, file_pattern: str | None = None):
+                       max_files_per_trigger: int = 8):
     """Start the de-duplicating stream over eDNA Parquet files in ``source_dir``; returns the query."""
     prepare(spark)
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    reader = spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read
-    schema = reader.parquet(source_dir).schema
-    stream_reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        stream_reader = stream_reader.option("pathGlobFilter", file_pattern)
-    stream = (stream_reader
+    schema = spark.read.parquet(source_dir).schema
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir)
               .select(F.lower("id").alias("id"), "dataset_id", "depth")
               .dropDuplicates(["id"]))
@@ -44,6 +40,6 @@ def start_dedup_stream(spark: SparkSession, source_dir: str, work_dir: str, avai
 def edna_stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the de-duplicating stream over the whole eDNA table until caught up; return the sink."""
     work_dir = work_dir or scratch_path(prepare(spark), "edna-stream")
-    query = start_dedup_stream(spark, data_dir, work_dir, file_pattern=f"{T.EDNA}.parquet")
+    query = start_dedup_stream(spark, T.table_pattern(data_dir, T.EDNA), work_dir)
     query.awaitTermination()
     return spark.read.parquet(os.path.join(work_dir, "records"))

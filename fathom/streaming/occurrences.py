@@ -31,15 +31,11 @@ def _batch_changes(batch: DataFrame) -> DataFrame:
 
 
 def start_presence_stream(spark: SparkSession, source_dir: str, work_dir: str, available_now: bool = True,
-                          max_files_per_trigger: int = 8, file_pattern: str | None = None):
+                          max_files_per_trigger: int = 8):
     """Start the stream from occurrence Parquet files in ``source_dir``; returns the streaming query."""
     prepare(spark)
-    reader = spark.read.option("pathGlobFilter", file_pattern) if file_pattern else spark.read
-    schema = reader.parquet(source_dir).schema
-    stream_reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        stream_reader = stream_reader.option("pathGlobFilter", file_pattern)
-    stream = (stream_reader
+    schema = spark.read.parquet(source_dir).schema
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir).select(*SOURCE_COLUMNS))
     log_dir = os.path.join(work_dir, "log")
 
@@ -64,6 +60,6 @@ def cell_presence(spark: SparkSession, work_dir: str) -> DataFrame:
 def occurrence_stream_presence(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the stream over the whole occurrence table until caught up, then read per-cell counts."""
     work_dir = work_dir or scratch_path(prepare(spark), "occurrence-stream")
-    query = start_presence_stream(spark, data_dir, work_dir, file_pattern=f"{T.OCCURRENCES}.parquet")
+    query = start_presence_stream(spark, T.table_pattern(data_dir, T.OCCURRENCES), work_dir)
     query.awaitTermination()
     return cell_presence(spark, work_dir)

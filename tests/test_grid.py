@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fathom.functions import hexgrid
@@ -43,12 +44,13 @@ def _inside(px, py, rings):
     return inside
 
 
-def test_cover_holds_every_sampled_point(spark):
+@pytest.mark.parametrize("res", [4, 5, 6])
+def test_cover_holds_every_sampled_point(spark, res):
     df = polygons.to_wgs84(spark.createDataFrame(POLYS, "polygon_id long, rings array<array<array<double>>>"))
-    cover = polygons.cover(df, 5)
+    cover = polygons.cover(df, res)
     got = {}
     for r in cover.collect():
-        got.setdefault(r["polygon_id"], {})[r["hex_05"]] = r["centre_inside"]
+        got.setdefault(r["polygon_id"], {})[r[f"hex_{res:02d}"]] = r["centre_inside"]
     rng = np.random.default_rng(11)
     for pid, rings in ((r["polygon_id"], [np.asarray(x) for x in r["rings"]]) for r in df.collect()):
         lon0, lat0 = np.min([x.min(axis=0) for x in rings], axis=0)
@@ -56,14 +58,14 @@ def test_cover_holds_every_sampled_point(spark):
         px = rng.uniform(lon0, lon1, 60000)
         py = rng.uniform(lat0, lat1, 60000)
         keep = _inside(px, py, [x.tolist() for x in rings])
-        sampled = set(hexgrid.latlng_to_cell(py[keep], px[keep], 5).tolist())
+        sampled = set(hexgrid.latlng_to_cell(py[keep], px[keep], res).tolist())
         assert sampled and sampled <= set(got[pid]), pid
         # centre cover is inside the overlap cover and matches a direct centre test
         cells = np.array(list(got[pid]))
         clat, clon = hexgrid.cell_to_latlng(cells)
         direct = _inside(clon, clat, [x.tolist() for x in rings])
         assert {c for c, flag in got[pid].items() if flag} == set(cells[direct].tolist())
-    assert cover.select("polygon_id", "hex_05").distinct().count() == cover.count()
+    assert cover.select("polygon_id", f"hex_{res:02d}").distinct().count() == cover.count()
 
 
 def test_reprojection_clamps_the_edge(spark):

@@ -60,3 +60,32 @@ def test_tiles_hold_row_major_values(spark):
     edge = tiles[2 * per_row + 3]
     assert (edge["width"], edge["height"]) == (2, 3)
     assert edge["west"] == -180.0 + 15 * 0.025 and edge["north"] == 85.0 - 10 * 0.025
+
+
+def _area(ring):
+    (x, y), (nx, ny) = ring[:-1].T, ring[1:].T
+    return float(np.sum(x * ny - nx * y) / 2)
+
+
+def test_region_outlines_hold_exactly_their_pixels(spark):
+    grid, pixels, geo = _setup(spark, seed=9, h=24, w=24)
+    size = geo["pixel_size"]
+    regions = raster.tile_regions(pixels, geo, 24).withColumn("polygon", raster.region_polygon("runs", geo)).collect()
+    assert {(r["first_row"], r["first_col"]) for r in regions} == set(_flood(grid, -32767))
+    lon = -180.0 + (np.arange(24) + 0.5) * size
+    holes = 0
+    for region in regions:
+        rings = [np.array(ring) for ring in region["polygon"]]
+        areas = [_area(ring) / size ** 2 for ring in rings]
+        assert areas[0] > 0 and all(area < 0 for area in areas[1:])
+        assert round(sum(areas), 4) == region["n_pixels"]
+        holes += len(rings) - 1
+        members = {(r, c) for r, c0, c1 in region["runs"] for c in range(c0, c1 + 1)}
+        for row in range(24):
+            lat = 85.0 - (row + 0.5) * size
+            inside = np.zeros(24, dtype=bool)
+            for ring in rings:
+                for (x, y), (_, ny) in zip(ring[:-1], ring[1:]):
+                    inside ^= ((y > lat) != (ny > lat)) & (lon < x)
+            assert set(np.flatnonzero(inside)) == {c for r, c in members if r == row}
+    assert holes > 0

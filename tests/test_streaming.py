@@ -57,3 +57,15 @@ def test_edna_stream_dedup_resumes(spark, tmp_out):
     edna.start_dedup_stream(spark, src + "/*", work).awaitTermination()
     got = sorted(r["id"] for r in spark.read.parquet(os.path.join(work, "records")).collect())
     assert got == ["aa-1", "bb-2", "cc-3"]
+
+
+def test_streams_read_one_file_and_a_folder_of_part_files_alike(spark, tmp_out):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("occurrences", "edna_records"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(tmp_out, f"{name}.parquet"))
+    for job in (occurrences.occurrence_stream_presence, edna.edna_stream_dedup):
+        one, parts = (job(spark, folder) for folder in (small, tmp_out))
+        key = one.columns[0]
+        assert one.count() == parts.count() > 0
+        assert one.select(key).exceptAll(parts.select(key)).isEmpty()
