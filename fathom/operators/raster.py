@@ -212,23 +212,18 @@ def global_regions(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
     Tile regions become nodes; equal-valued pixel pairs across a tile edge become links.
     Components of that graph, which is far smaller than the raster, are the regions.
     """
-    nodata = int(geo["nodata"])
     # the per-tile labelling is read three times below, so it is computed once
     regs = tile_regions(pixels, geo, size).checkpoint()
     n_cols = int(geo["n_cols"])
     key = F.col("first_row").cast("long") * n_cols + F.col("first_col")
     nodes = regs.select(key.alias("node"), "val", "n_pixels", "first_row", "first_col", "runs", "rid")
-    # pixel -> its tile region: explode runs back to pixels only along tile borders
-    border = (nodes.select("node", "rid", F.explode("runs").alias("r"))
-              .select("node", "rid", F.col("r")[0].alias("row"), F.col("r")[1].alias("c0"), F.col("r")[2].alias("c1")))
-    # vertical contacts: a run touching the tile's top or bottom row pairs with the run in the
-    # adjacent row of the neighbouring tile; horizontal contacts: runs ending at a tile column edge
-    px = pixels.filter(F.col("val") != nodata)
-    edge_px = (border.withColumn("col", F.explode(F.sequence("c0", "c1")))
-               .filter(((F.col("row") % size) == 0) | ((F.col("row") % size) == size - 1)
-                       | ((F.col("col") % size) == 0) | ((F.col("col") % size) == size - 1))
-               .select("node", "rid", "row", "col"))
-    edge_px = edge_px.join(px.select("row", "col", "val"), ["row", "col"])
+    # only pixels on a tile's border can touch another tile: whole runs in its first and last
+    # row, otherwise the ends of runs that reach its first or last column
+    run = nodes.select("node", "rid", "val", F.explode("runs").alias("r")).select(
+        "node", "rid", "val", F.col("r")[0].alias("row"), F.col("r")[1].alias("c0"), F.col("r")[2].alias("c1"))
+    ends = F.filter(F.array_distinct(F.array("c0", "c1")), lambda c: (c % size).isin(0, size - 1))
+    edge_px = run.select("node", "rid", "val", "row", F.explode(
+        F.when((F.col("row") % size).isin(0, size - 1), F.sequence("c0", "c1")).otherwise(ends)).alias("col"))
     right = edge_px.select(F.col("node").alias("n2"), F.col("rid").alias("rid2"),
                            F.col("row").alias("row2"), F.col("col").alias("col2"), F.col("val").alias("val2"))
     links = []
@@ -255,11 +250,16 @@ def centre_pixel(lon: F.Column, lat: F.Column, geo: dict):
 
 
 def map_cells(cell_df: DataFrame, pixels: DataFrame, geo: dict, cell_col: str = "hex_05",
-              lo: int = DIRECT_LO, hi: int = DIRECT_HI) -> DataFrame:
-    """Code of the pixel under each cell centre, kept for codes in [lo, hi]."""
+              lo: int = DIRECT_LO, hi: int = DIRECT_HI, broadcast_cells: bool = False) -> DataFrame:
+    """Code of the pixel under each cell centre, kept for codes in [lo, hi].
+
+    With ``broadcast_cells``, for cell lists of a checked size, pixels are matched where they are
+    read; otherwise both sides are shuffled by pixel.
+    """
     centred = cell_df.select(cell_col).withColumn("_c", cells.cell_centre(cell_col))
     row, col = centre_pixel(F.col("_c.lon"), F.col("_c.lat"), geo)
     keyed = centred.select(cell_col, row.alias("row"), col.alias("col"))
+    keyed = F.broadcast(keyed) if broadcast_cells else keyed
     kept = class_filter(pixels, lo, hi).select("row", "col", F.col("val").cast("int").alias("val"))
     return keyed.join(kept, ["row", "col"]).select(cell_col, "val")
 

@@ -126,7 +126,9 @@ class CoverageRun:
 
     @functools.cached_property
     def mapping(self) -> DataFrame:
-        return materialize(raster.map_cells(self.grid_cells, self.pixels, self.geo, self.cell), "mapping")
+        small = self.grid_rows <= broadcast_limit_rows(self.spark)
+        return materialize(raster.map_cells(self.grid.select(self.cell) if small else self.grid_cells, self.pixels,
+                                            self.geo, self.cell, broadcast_cells=small), "mapping")
 
     # ---- point layers -----------------------------------------------------------------
     @functools.cached_property

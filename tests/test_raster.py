@@ -89,3 +89,18 @@ def test_region_outlines_hold_exactly_their_pixels(spark):
                     inside ^= ((y > lat) != (ny > lat)) & (lon < x)
             assert set(np.flatnonzero(inside)) == {c for r, c in members if r == row}
     assert holes > 0
+
+
+def test_cells_take_the_code_under_their_centre_by_either_join(spark):
+    _, pixels, geo = _setup(spark, h=40, w=40)
+    candidates = raster.raster_candidate_cells(pixels, {**geo, "north": 10.0}, 6)
+    codes = {(r["row"], r["col"]): r["val"] for r in pixels.collect()}
+    expected = {}
+    for r in candidates.select("hex_06", raster.cells.cell_centre("hex_06").alias("c")).collect():
+        at = int((10.0 - r["c"]["lat"]) // 0.025), int((r["c"]["lon"] + 180.0) // 0.025)
+        if codes.get(at) in range(10, 18):
+            expected[r["hex_06"]] = codes[at]
+    assert expected
+    for small in (False, True):
+        mapped = raster.map_cells(candidates, pixels, {**geo, "north": 10.0}, "hex_06", broadcast_cells=small)
+        assert {r["hex_06"]: r["val"] for r in mapped.collect()} == expected
