@@ -18,9 +18,9 @@ from fathom.sources.tables import read_table
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number per row, which stays the same however often the table is read."""
+    """``docs`` with a number per row, written once: numbers given while reading change with the partitions."""
     key = unused_name(docs, "row_key")
-    return docs.withColumn(key, F.monotonically_increasing_id()), key
+    return materialize(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-rows"), key
 
 
 def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:

@@ -62,8 +62,10 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     """
     index = materialize(item_shingles(items, text_col="text", shingle_words=shingle_words), "item-shingles")
     sketch = broadcast_if_small(sketches(index, containment))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                       F.struct(F.lit(0).alias("none"), *carry).alias("carried"), text(text_col).alias("text"))
+    # written once, as a second reading may number the rows another way
+    rows = materialize(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+        F.struct(F.lit(0).alias("none"), *carry).alias("carried"), text(text_col).alias("text")), "texts-to-search")
     grams = word_grams(rows.select("row", _words(F.col("text")).alias("words")), "words", shingle_words, "row")
     candidates = materialize(grams.join(sketch, "gram").select("row", "item_id").distinct(), "leak-candidates")
     suspects = rows.join(candidates.select("row").distinct(), "row", "left_semi")

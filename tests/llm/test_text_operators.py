@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from fathom.llm import bpe, chat, decontamination, exact_dedup, html_text, licenses, near_dedup, sharding, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, fingerprint string, keep_id int, row long"  # the last three names clash
@@ -80,6 +81,38 @@ def test_contaminated_texts(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(1, 0), (6, 1)]
 
 
+@pytest.fixture()
+def repacked(spark, tmp_out):
+    """Documents in many files, and a switch that packs the files into other partitions from then on."""
+    rnd = random.Random(21)
+    texts = [_prose(rnd, 40) for _ in range(24)]
+    texts[5], texts[17] = texts[2], texts[11] + " end"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12, "doc_id").write.parquet(f"{tmp_out}/documents.parquet")
+    spark.createDataFrame([(1, texts[8])], "item_id long, text string").write.parquet(f"{tmp_out}/benchmark.parquet")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield tmp_out, lambda: spark.conf.set(name, "1k")
+    spark.conf.set(name, before)
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+@pytest.mark.parametrize("stage, dropped", [("drop_copies", 2), ("drop_near_copies", 5), ("drop_leaks", 8)])
+def test_stages_drop_the_right_rows_when_partitions_change(spark, repacked, stage, dropped):
+    data_dir, repack = repacked
+    kept = getattr(corpus_pipeline, stage)(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    repack()
+    ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
+    assert dropped not in ids and len(ids) >= 22 and {0, 1, 3, 4, 6, 7} <= ids
+
+
+def test_leaks_are_found_when_partitions_change(spark, repacked):
+    data_dir, repack = repacked
+    leaks = decontamination.benchmark_leaks(spark, data_dir)
+    repack()
+    assert [(r["doc_id"], r["item_id"]) for r in leaks.collect()] == [(8, 1)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rnd = random.Random(9)
     texts = [_prose(rnd, rnd.randint(1, 60)) for _ in range(600)]
