@@ -113,6 +113,15 @@ def test_leaks_are_found_when_partitions_change(spark, repacked):
     assert [(r["doc_id"], r["item_id"]) for r in leaks.collect()] == [(8, 1)]
 
 
+def test_short_items_and_items_that_share_an_id(spark):
+    rnd = random.Random(8)
+    first, second, long = _prose(rnd, 20), _prose(rnd, 20), _prose(rnd, 300)
+    items = spark.createDataFrame([(1, "Blue whale?"), (2, first), (2, second), (3, "whale sings now")], "item_id long, text string")
+    docs = [(1, f"{long} a blue whale sings {long}"), (2, f"{long} {second}"), (3, "blue whale"), (4, "whale blue"), (5, "whale")]
+    got = decontamination.contaminated(_docs(spark, docs), items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in got) == [(1, 1, 1.0), (2, 2, 1.0), (3, 1, 1.0)]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rnd = random.Random(9)
     texts = [_prose(rnd, rnd.randint(1, 60)) for _ in range(600)]
