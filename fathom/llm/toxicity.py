@@ -3,8 +3,8 @@
 A text is the set of its hashed terms: words and word beginnings, so that inflected and compound
 forms share evidence.  The machine gives each term a weight and a short vector; the product of two
 vectors is the weight of both terms appearing together, which a linear model cannot learn (an
-insult next to the mention of a group, say).  It is fitted on a bounded sample of labelled texts
-and then scores every text whole.
+insult next to the mention of a group, say).  It is fitted over all terms of a bounded sample of
+labelled texts, with updates of only the terms that a batch holds, and then scores every text whole.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from fathom.sources.tables import read_table
 
 # Most labelled texts that a model is fitted on; more do not raise the held-out accuracy.
 TRAINING_ROWS = 20_000
-# Terms that a model weighs: those whose presence says most about the label.
-MODEL_TERMS = 1024
 FACTORS = 8
+# Texts per update; passes over the weights alone and over all; fewest updates.
+_BATCH, _FIRST_PASSES, _PASSES, _UPDATES = 256, 2, 4, 100
 PREFIXES = (4, 5, 6)
 _HASH_BITS = 22
 
@@ -71,7 +71,7 @@ def hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.
 
 @dataclass
 class FactorizationMachine:
-    """Weights of a few hashed terms and of their pairs."""
+    """Weights of hashed terms and of their pairs."""
 
     terms: np.ndarray     # sorted hashes
     bias: float
@@ -85,54 +85,77 @@ class FactorizationMachine:
             at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
             known = self.terms[at] == term
             at, owner = at[known], owner[known]
-            total += np.bincount(owner, self.weights[at], n)
-            for v in self.vectors.T:
-                total += (np.bincount(owner, v[at], n) ** 2 - np.bincount(owner, v[at] ** 2, n)) / 2
+            vectors = self.vectors[at]
+            total += np.bincount(owner, self.weights[at] - np.einsum("ij,ij->i", vectors, vectors) / 2, n)
+            for v in vectors.T:
+                total += np.bincount(owner, v, n) ** 2 / 2
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def telling_terms(rows: DataFrame) -> np.ndarray:
-    """The MODEL_TERMS terms of ``rows`` (toxic, terms) whose presence is most surprising if the label were chance."""
-    n, rate = rows.agg(F.count(F.lit(1)), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    there, bad = F.count("toxic"), F.sum("toxic")
-    surprise = F.pow(bad - there * rate, 2) / (there * (rate * (1 - rate)) * (1 - there / (n + 1)) + 1)
-    top = (rows.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(surprise.alias("surprise"))
-           .orderBy(F.desc("surprise"), "term").limit(MODEL_TERMS).collect())
-    return np.array(sorted(r["term"] for r in top), np.int64)
+def _batches(n: int, owner: np.ndarray, local: np.ndarray, rng: np.random.Generator) -> list[tuple]:
+    """The texts that have terms, dealt into batches.
 
-
-def fit(terms: np.ndarray, n: int, owner: np.ndarray, term: np.ndarray, toxic: np.ndarray,
-        epochs: int = 60) -> FactorizationMachine:
-    """Fit a machine over ``terms`` by mini-batch Adam on the logistic loss; deterministic.
-
-    With no labelled text, or one label only, the score is that label's for every text (none: 0).
+    A batch has its texts, its distinct terms, the place among these of each text's terms, where each
+    text begins, and, sorted by term, the text of each place and where each term begins.
+    """
+    starts = np.searchsorted(owner, np.arange(n + 1))
+    texts = rng.permutation(np.flatnonzero(np.diff(starts)))
+    batches = []
+    for part in np.array_split(texts, max(1, len(texts) // _BATCH)) if len(texts) else []:
+        length = starts[part + 1] - starts[part]
+        used, place = np.unique(np.concatenate([local[starts[i]:starts[i + 1]] for i in part]), return_inverse=True)
+        order = np.argsort(place, kind="stable")
+        batches.append((part, used, place.astype(np.int32), np.cumsum(length) - length,
+                        np.repeat(np.arange(len(part), dtype=np.int16), length)[order],
+                        np.searchsorted(place[order], np.arange(len(used)))))
+    return batches
+
+
+def fit(terms: np.ndarray, n: int, owner: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
+    """Fit a machine over ``terms`` (sorted) by AdaGrad on the logistic loss; deterministic.
+
+    ``owner`` is sorted.  A weight moves in steps that grow with the evidence that its term has to do
+    with the label, so that texts are not learnt by heart from their rare words.  Vectors join once the
+    weights are set and explain what these leave.  With no labelled text, or one label only, the score
+    is that label's for every text (none: 0).
     """
     if not n or toxic.min() == toxic.max():
         return FactorizationMachine(np.empty(0, np.int64), 50.0 if n and toxic[0] else -50.0, np.empty(0),
                                     np.empty((0, FACTORS)))
-    x = np.zeros((n, len(terms)), np.float32)
-    x[owner, np.searchsorted(terms, term)] = 1
     rng = np.random.default_rng(7)
-    rate = toxic.mean()
-    params = [np.array([np.log(rate / (1 - rate))], np.float32), np.zeros(len(terms), np.float32),
-              rng.normal(0, 0.01, (len(terms), FACTORS)).astype(np.float32)]
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    step = 0
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for part in np.array_split(order, max(1, n // 512)):
-            xb, (bias, w, v) = x[part], params
-            sums = xb @ v
-            z = bias + xb @ w + ((sums ** 2) - xb @ (v ** 2)).sum(axis=1) / 2
-            error = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - toxic[part]) / len(part)
-            grads = [error.sum(keepdims=True), xb.T @ error + 1e-5 * w,
-                     xb.T @ (error[:, None] * sums) - v * (xb.T @ error)[:, None] + 1e-4 * v]
-            step += 1
-            for p, g, m, s in zip(params, grads, first, second):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                p -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    return FactorizationMachine(terms, float(params[0][0]), params[1].astype(float), params[2].astype(float))
+    rate = float(toxic.mean())
+    bias = np.log(rate / (1 - rate))
+    batches = _batches(n, owner, np.searchsorted(terms, term).astype(np.int32), rng)
+    there, bad = np.zeros(len(terms)), np.zeros(len(terms))
+    for part, used, place, _, texts, first in batches:
+        there[used] += np.diff(np.append(first, len(place)))
+        bad[used] += np.add.reduceat(toxic[part][texts], first)
+    surprise = (bad - there * rate) ** 2 / (there * (rate * (1 - rate)) * (1 - there / (n + 1)) + 1)
+    common = there / (there + 50)
+    # row 0 has the weights, the others the vectors; all terms of a text move at once, so vectors
+    # take shorter steps where texts are long
+    step = np.empty((1 + FACTORS, len(terms)), np.float32)
+    step[0] = 0.3 * surprise ** 2 / (surprise ** 2 + 100)
+    step[1:] = 3 * n / max(1, len(term)) * common
+    params = np.zeros_like(step)
+    params[1:] = rng.normal(0, 0.01, (FACTORS, len(terms))) * common
+    squares = np.zeros_like(step)
+    passes = max(_PASSES, -(-_UPDATES // max(1, len(batches))))
+    for turn in range(_FIRST_PASSES + passes):
+        rows = slice(0, 1 if turn < _FIRST_PASSES else None)
+        for k in rng.permutation(len(batches)):
+            part, used, place, begin, texts, first = batches[k]
+            now = params[rows, used]
+            sums = np.add.reduceat(now[:, place], begin, axis=1)
+            own = np.add.reduceat((now[1:] ** 2).sum(axis=0)[place], begin)
+            z = bias + sums[0] + ((sums[1:] ** 2).sum(axis=0) - own) / 2
+            error = (1 / (1 + np.exp(-np.clip(z, -50, 50))) - toxic[part]).astype(np.float32)
+            sums[0] = 1
+            slope = np.add.reduceat((sums * error)[:, texts], first, axis=1)
+            slope[1:] -= now[1:] * slope[0]
+            squares[rows, used] += slope ** 2
+            params[rows, used] = now - step[rows, used] * slope / np.sqrt(squares[rows, used] + 1)
+    return FactorizationMachine(terms, float(bias), params[0], np.ascontiguousarray(params[1:].T))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -157,14 +180,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = materialize(docs.select(F.col(id_col).alias("id"), text(text_col).alias("text"))
                        .join(F.broadcast(picked), "id").select("toxic", "text")
                        .mapInArrow(terms, "toxic int, terms array<int>"), "training-terms")
-    known = telling_terms(rows)
-    if len(known):
-        rows = rows.withColumn("terms", F.array_intersect("terms", F.lit(known.tolist()).cast("array<int>")))
     sample = rows.toArrow()
     lists = sample["terms"].combine_chunks()
-    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    return fit(known, len(lists), owner, lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64),
-               sample["toxic"].to_numpy().astype(np.float32))
+    owner = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    term = lists.flatten().to_numpy(zero_copy_only=False)
+    present = np.zeros(1 << _HASH_BITS, bool)
+    present[term] = True
+    return fit(np.flatnonzero(present), len(lists), owner, term, sample["toxic"].to_numpy().astype(np.float32))
 
 
 def with_score(docs: DataFrame, model: FactorizationMachine, score_col: str, text_col: str = "text") -> DataFrame:

@@ -71,6 +71,26 @@ def test_toxicity_learns_a_pair_of_terms():
     assert (scores >= 0.5).tolist() == [False, False, True, False]
 
 
+def test_toxicity_learns_a_pair_of_terms_that_say_nothing_alone(spark):
+    rnd = random.Random(6)
+
+    def made_up(n):  # thousands of invented words; either of two words is harmful without the other
+        texts, labels = [], []
+        for _ in range(n):
+            one, other = rnd.random() < 0.5, rnd.random() < 0.5
+            noise = " ".join("".join(rnd.choices("abcdefghijklmnop", k=3)) for _ in range(25))
+            texts.append(noise + " fools" * one + " martians" * other)
+            labels.append(int(one != other))
+        return texts, labels
+
+    texts, labels = made_up(3000)
+    model = toxicity.train(_docs(spark, list(enumerate(texts))),
+                           spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    texts, labels = made_up(500)
+    scores = model.scores(500, *toxicity.hashed_terms(pa.array(texts)))
+    assert np.mean((scores >= 0.5) == np.array(labels)) > 0.85
+
+
 def test_contaminated_texts(spark):
     rnd = random.Random(7)
     items = [(i, _prose(rnd, 30)) for i in range(5)] + [(7, ""), (8, None), (None, "no id")]
