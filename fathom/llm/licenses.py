@@ -3,13 +3,13 @@
 Every run of two words of a text is looked up among the runs of the templates.  A hit votes for
 the diagonal on which the text's position minus the template's lies: an unchanged copy puts all
 its votes on one diagonal, and a copy with inserted or missing words spreads them over neighbouring
-ones.  A phrase must fill one diagonal.  For a notice, neighbouring diagonals are merged and the
-share of the notice that they cover is its score.
+ones.  A phrase must fill one diagonal.  For a notice, neighbouring diagonals are merged, and the
+span is then checked against the notice: the share of its places met in order is the score.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.common import small_table, text, word_grams
@@ -57,6 +57,19 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
                       "template", "label", "phrase", "runs").withColumnRenamed("at", "place")
 
 
+def _met_in_order(hits: Column, runs: Column) -> Column:
+    """The most template places that ``hits`` (at, place) meet with both numbers rising."""
+    # longest[p]: places met by the best way that ends at place p; of hits at one word the last place
+    # comes first, so that a word counts once
+    ordered = F.array_sort(F.transform(hits, lambda h: F.struct(h["at"].alias("at"), (-h["place"]).alias("back"))))
+
+    def extend(longest: Column, hit: Column) -> Column:
+        before = F.coalesce(F.array_max(F.slice(longest, F.lit(1), -hit["back"])), F.lit(0))
+        return F.transform(longest, lambda n, p: F.when(p == -hit["back"], F.greatest(n, before + 1)).otherwise(n))
+
+    return F.array_max(F.aggregate(ordered, F.array_repeat(F.lit(0), runs), extend))
+
+
 def license_places(docs: DataFrame, phrases: dict[str, str] | None = None,
                    notices: dict[str, str] | None = None) -> DataFrame:
     """(row, label, phrase, start, score) of each phrase and each notice found in ``docs`` (row, words).
@@ -67,7 +80,8 @@ def license_places(docs: DataFrame, phrases: dict[str, str] | None = None,
     templates = _templates(spark, PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
     votes = (word_grams(docs, "words", _RUN, "row").join(F.broadcast(templates), "gram")  # a fixed list
              .groupBy("row", "template", (F.col("at") - F.col("place")).alias("start"))
-             .agg(F.count("place").alias("votes"), F.first("label").alias("label"), F.first("phrase").alias("phrase"),
+             .agg(F.count("place").alias("votes"), F.collect_list(F.struct("at", "place")).alias("hits"),
+                  F.first("label").alias("label"), F.first("phrase").alias("phrase"),
                   F.first("runs").alias("runs")))
     whole = votes.filter(F.col("phrase") & (F.col("votes") == F.col("runs")))
     # merge diagonals that follow each other within DRIFT words; stray votes of common word pairs
@@ -78,7 +92,8 @@ def license_places(docs: DataFrame, phrases: dict[str, str] | None = None,
                .withColumn("merged", F.sum("new").over(order))
                .groupBy("row", "template", "merged")
                .agg(F.first("label").alias("label"), F.min("start").alias("start"),
-                    F.least(F.sum("votes") / F.first("runs"), F.lit(1.0)).alias("score"))
+                    F.flatten(F.collect_list("hits")).alias("hits"), F.first("runs").cast("int").alias("runs"))
+               .withColumn("score", _met_in_order(F.col("hits"), F.col("runs")) / F.col("runs"))
                .filter(F.col("score") >= COVERAGE))
     return (whole.select("row", "label", "phrase", "start", F.lit(1.0).alias("score"))
             .unionByName(partial.select("row", "label", F.lit(False).alias("phrase"), "start", "score")))

@@ -203,3 +203,9 @@ def test_license_phrases_and_notices(spark):
     got = {r["doc_id"]: tuple(r)[1:7] for r in licenses.scan_licenses(_docs(spark, rows)).collect()}
     assert got[1] == (5, 2, 1, 3, "mit", "mit") and got[2] == (0, 0, None, None, "", "") and got[3] == (1, 0, None, None, "", "")
     assert got[4] == (4, 1, 1, 1, "gpl", "gpl") and got[5][1:] == (0, None, None, "", "mit")
+
+
+def test_license_notices_count_each_place_once_and_in_order(spark):
+    rows = [(1, "licensed under mit or licensed under apache"), (2, "licensed under the cc by"), (3, "cc by licensed under")]
+    got = {r["doc_id"]: (r["labels"], round(r["score"], 2)) for r in licenses.scan_licenses(_docs(spark, rows)).collect()}
+    assert got == {1: ("", 0.0), 2: ("cc-by", 0.67), 3: ("", 0.0)}
