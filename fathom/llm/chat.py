@@ -94,8 +94,10 @@ def format_branches(messages: DataFrame, best: int | None = 1, learn_role: str =
 
     ``messages`` has conv_id, message (unique in its conversation), parent, role, text and score.
     ``loss_spans`` are the (start, length) in characters of the escaped texts of ``learn_role``.
-    NULL roles and texts count as empty.  Other columns are ignored; an empty table gives none.
+    NULL roles and texts count as empty, and messages with a NULL conv_id are one conversation.
+    Other columns are ignored; an empty table gives none.
     """
+    messages = messages.withColumn("conv_id", F.struct("conv_id"))  # joins match a NULL inside a struct
     text = escape(F.coalesce("text", F.lit("")))
     role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit(":"), F.lit("\\c"))
     head = F.concat(F.lit(_START), role, F.lit(": "))
@@ -107,7 +109,7 @@ def format_branches(messages: DataFrame, best: int | None = 1, learn_role: str =
     span = F.when(F.col("role") == learn_role, F.struct(start.alias("start"), F.char_length("body").alias("length")))
     listed = (turns.withColumn("span", span).groupBy("conv_id", "leaf")
               .agg(F.array_sort(F.collect_list(F.struct((-F.col("above")).alias("at"), "turn", "span"))).alias("turns")))
-    return listed.select("conv_id", "leaf", F.array_join("turns.turn", "").alias("formatted"),
+    return listed.select("conv_id.conv_id", "leaf", F.array_join("turns.turn", "").alias("formatted"),
                          F.array_compact("turns.span").alias("loss_spans"))
 
 

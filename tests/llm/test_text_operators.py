@@ -168,6 +168,13 @@ def test_reply_tree_branches_and_escaping(spark):
     assert [tuple(t) for t in got[1]["turns"]] == [("user", r"### a </turn> \h"), ("assistant", "####"), ("", "")]
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    rows = [(None, 1, "user", "made-up question"), (None, 2, "assistant", "made-up answer"), (4, 1, "user", "made-up")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.formatted_conversations(turns).collect()}
+    assert got == {None: (2, 14), 4: (1, 0)}
+
+
 def test_page_blocks():
     page = "<head><title>t</title></head><body><nav><a>x</a></nav><p>a&amp;b <b>c</b>d<br>e<script>no</script><!-- open"
     assert [b.text for b in html_text.blocks(page)] == ["x", "a&b cd", "e"]
