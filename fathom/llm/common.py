@@ -42,6 +42,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[
             start = stop
 
 
+def split_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """Words of each text after replacing its bytes by ``table``, in one pass over the Arrow buffer.
+
+    A text that begins or ends with a blank has an empty word there.
+    """
+    compact = pa.concat_arrays([texts.cast(pa.string())])
+    _, offsets, data = compact.buffers()
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(table))
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(compact), [None, offsets, plain],
+                                                           offset=compact.offset))
+
+
 def word_grams(docs: DataFrame, words: str, size: int, *keep: str) -> DataFrame:
     """One row per run of ``size`` words: ``keep``, its position ``at`` and its hash ``gram``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from fathom.llm.common import text, text_slices
+from fathom.llm.common import split_bytes, text, text_slices
 from fathom.session import materialize, ship_package
 from fathom.sources.tables import read_table
 
@@ -37,18 +37,9 @@ _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <
                     for c in range(256))
 
 
-def _words(texts: pa.Array) -> pa.Array:
-    """Words of each text, split in one pass over the Arrow buffer."""
-    compact = pa.concat_arrays([texts.cast(pa.string())])
-    _, offsets, data = compact.buffers()
-    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(_WORD_BYTES))
-    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(compact), [None, offsets, plain],
-                                                           offset=compact.offset))
-
-
 def hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(text number, term hash) of every distinct term of every text, or of the ``wanted`` ones (sorted)."""
-    lists = _words(texts)
+    lists = split_bytes(texts, _WORD_BYTES)
     owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     found = lists.flatten().dictionary_encode()
     codes, words = found.indices.to_numpy(), found.dictionary
