@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from fathom.llm.common import split_bytes, text, text_slices
 from fathom.session import materialize, ship_package
@@ -25,6 +25,8 @@ from fathom.sources.tables import read_table
 
 # Most labelled texts that a model is fitted on; more do not raise the held-out accuracy.
 TRAINING_ROWS = 20_000
+# Most distinct terms of these texts together, counted per text; a text has up to 2 ** 22.
+TRAINING_TERMS = 30_000_000
 FACTORS = 8
 # Texts per update; passes over the weights alone and over all; fewest updates.
 _BATCH, _FIRST_PASSES, _PASSES, _UPDATES = 256, 2, 4, 100
@@ -83,54 +85,57 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def _batches(n: int, owner: np.ndarray, local: np.ndarray, rng: np.random.Generator) -> list[tuple]:
-    """The texts that have terms, dealt into batches.
+def dealt(starts: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    """All terms, sorted, and the texts that have any, dealt into batches.
 
-    A batch has its texts, its distinct terms, the place among these of each text's terms, where each
-    text begins, and, sorted by term, the text of each place and where each term begins.
+    Text i has the terms ``term[starts[i]:starts[i + 1]]``.  A batch has its texts, the places of its
+    distinct terms among all, the place among these of each text's terms, where each text begins, and,
+    sorted by term, the text of each place and where each term begins.
     """
-    starts = np.searchsorted(owner, np.arange(n + 1))
-    texts = rng.permutation(np.flatnonzero(np.diff(starts)))
+    present = np.zeros(1 << _HASH_BITS, bool)
+    present[term] = True
+    terms = np.flatnonzero(present).astype(np.int32)
+    texts = np.random.default_rng(7).permutation(np.flatnonzero(np.diff(starts)))
     batches = []
     for part in np.array_split(texts, max(1, len(texts) // _BATCH)) if len(texts) else []:
         length = starts[part + 1] - starts[part]
-        used, place = np.unique(np.concatenate([local[starts[i]:starts[i + 1]] for i in part]), return_inverse=True)
+        used, place = np.unique(np.concatenate([term[starts[i]:starts[i + 1]] for i in part]), return_inverse=True)
         order = np.argsort(place, kind="stable")
-        batches.append((part, used, place.astype(np.int32), np.cumsum(length) - length,
+        batches.append((part, np.searchsorted(terms, used).astype(np.int32), place.astype(np.int32), np.cumsum(length) - length,
                         np.repeat(np.arange(len(part), dtype=np.int16), length)[order],
-                        np.searchsorted(place[order], np.arange(len(used)))))
-    return batches
+                        np.searchsorted(place[order], np.arange(len(used))).astype(np.int32)))
+    return terms, batches
 
 
-def fit(terms: np.ndarray, n: int, owner: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> FactorizationMachine:
-    """Fit a machine over ``terms`` (sorted) by AdaGrad on the logistic loss; deterministic.
+def fit(terms: np.ndarray, batches: list[tuple], toxic: np.ndarray) -> FactorizationMachine:
+    """Fit a machine over all terms of the :func:`dealt` texts by AdaGrad on the logistic loss; deterministic.
 
-    ``owner`` is sorted.  A weight moves in steps that grow with the evidence that its term has to do
-    with the label, so that texts are not learnt by heart from their rare words.  Vectors join once the
-    weights are set and explain what these leave.  With no labelled text, or one label only, the score
-    is that label's for every text (none: 0).
+    A weight moves in steps that grow with the evidence that its term has to do with the label, so that
+    texts are not learnt by heart from their rare words.  Vectors join once the weights are set and explain
+    what these leave.  With no labelled text, or one label only, the score is that label's for every text
+    (none: 0).
     """
+    n, n_terms = len(toxic), max(1, sum(len(place) for _, _, place, *_ in batches))
     if not n or toxic.min() == toxic.max():
-        return FactorizationMachine(np.empty(0, np.int64), 50.0 if n and toxic[0] else -50.0, np.empty(0),
-                                    np.empty((0, FACTORS)))
-    rng = np.random.default_rng(7)
+        return FactorizationMachine(np.empty(0, np.int32), 50.0 if n and toxic[0] else -50.0, np.empty(0, np.float32),
+                                    np.empty((0, FACTORS), np.float32))
+    rng = np.random.default_rng(8)
     rate = float(toxic.mean())
     bias = np.log(rate / (1 - rate))
-    batches = _batches(n, owner, np.searchsorted(terms, term).astype(np.int32), rng)
     there, bad = np.zeros(len(terms)), np.zeros(len(terms))
     for part, used, place, _, texts, first in batches:
         there[used] += np.diff(np.append(first, len(place)))
         bad[used] += np.add.reduceat(toxic[part][texts], first)
     surprise = (bad - there * rate) ** 2 / (there * (rate * (1 - rate)) * (1 - there / (n + 1)) + 1)
-    common = there / (there + 50)
-    # row 0 has the weights, the others the vectors; all terms of a text move at once, so vectors
+    # column 0 has the weights, the others the vectors; all terms of a text move at once, so vectors
     # take shorter steps where texts are long
-    step = np.empty((1 + FACTORS, len(terms)), np.float32)
-    step[0] = 0.3 * surprise ** 2 / (surprise ** 2 + 100)
-    step[1:] = 3 * n / max(1, len(term)) * common
-    params = np.zeros_like(step)
-    params[1:] = rng.normal(0, 0.01, (FACTORS, len(terms))) * common
-    squares = np.zeros_like(step)
+    common = (there / (there + 50)).astype(np.float32)
+    step = np.stack([0.3 * surprise ** 2 / (surprise ** 2 + 100), 3 * n / n_terms * common]).astype(np.float32)
+    del there, bad, surprise
+    params = np.zeros((1 + FACTORS, len(terms)), np.float32)
+    for vector in params[1:]:
+        vector[:] = rng.normal(0, 0.01, len(terms)) * common
+    squares = np.zeros_like(params)
     passes = max(_PASSES, -(-_UPDATES // max(1, len(batches))))
     for turn in range(_FIRST_PASSES + passes):
         rows = slice(0, 1 if turn < _FIRST_PASSES else None)
@@ -144,40 +149,64 @@ def fit(terms: np.ndarray, n: int, owner: np.ndarray, term: np.ndarray, toxic: n
             sums[0] = 1
             slope = np.add.reduceat((sums * error)[:, texts], first, axis=1)
             slope[1:] -= now[1:] * slope[0]
-            squares[rows, used] += slope ** 2
-            params[rows, used] = now - step[rows, used] * slope / np.sqrt(squares[rows, used] + 1)
-    return FactorizationMachine(terms, float(bias), params[0], np.ascontiguousarray(params[1:].T))
+            seen = squares[rows, used] + slope ** 2
+            now[:1] -= step[0, used] * slope[:1] / np.sqrt(seen[:1] + 1)
+            now[1:] -= step[1, used] * slope[1:] / np.sqrt(seen[1:] + 1)
+            squares[rows, used], params[rows, used] = seen, now
+    return FactorizationMachine(terms, float(bias), params[0].copy(), np.ascontiguousarray(params[1:].T))
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          training_rows: int = TRAINING_ROWS) -> FactorizationMachine:
-    """Fit on at most ``training_rows`` rows of ``labels`` (``id_col``, toxic), picked by a hash of the id.
+def training_terms(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   training_rows: int = TRAINING_ROWS, training_terms: int = TRAINING_TERMS) -> DataFrame:
+    """(place, toxic, terms): the hashed terms of at most ``training_rows`` labelled texts, written once.
 
-    Rows with a NULL id or label are left out.
+    Texts are picked by a hash of the id, one per id (the one whose terms hash highest), until
+    ``training_terms`` terms are reached; a label given twice is toxic if one says so.  Rows with a NULL id
+    or label are left out.
     """
     ship_package(docs.sparkSession)
     picked = (labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
-              .filter("id is not null and toxic is not null").dropDuplicates(["id"])
+              .filter("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("id"), "id").limit(training_rows))
 
     def terms(batches):
-        for part in text_slices(batches):
-            owner, term = hashed_terms(part.column(1))
+        for part in text_slices(batches, 2):
+            owner, term = hashed_terms(part.column(2))
             cuts = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(cuts, pa.array(term.astype(np.int32)))], ["toxic", "terms"])
-
-    # the sample is bounded by training_rows, so its ids can be broadcast
-    rows = materialize(docs.select(F.col(id_col).alias("id"), text(text_col).alias("text"))
-                       .join(F.broadcast(picked), "id").select("toxic", "text")
-                       .mapInArrow(terms, "toxic int, terms array<int>"), "training-terms")
-    sample = rows.toArrow()
-    lists = sample["terms"].combine_chunks()
-    owner = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
-    term = lists.flatten().to_numpy(zero_copy_only=False)
-    present = np.zeros(1 << _HASH_BITS, bool)
-    present[term] = True
-    return fit(np.flatnonzero(present), len(lists), owner, term, sample["toxic"].to_numpy().astype(np.float32))
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(
+                cuts, pa.array(term.astype(np.int32)))], ["id", "toxic", "terms"])
+
+    # the sample's ids are bounded by training_rows, so they can be broadcast; a hot id is reduced in each task
+    wanted = docs.select(F.col(id_col).alias("id"), text(text_col).alias("text")).join(F.broadcast(picked), "id")
+    rows = wanted.select("id", "toxic", "text").mapInArrow(
+        terms, wanted.select("id", "toxic").schema.add("terms", ArrayType(IntegerType())))
+    one = materialize(rows.groupBy("id", "toxic").agg(F.max(F.struct(F.xxhash64("terms"), "terms")).alias("best"))
+                      .select(F.xxhash64("id").alias("place"), "toxic", F.col("best.terms").alias("terms")), "training-terms")
+    sizes = one.select("place", F.size("terms").alias("n")).orderBy("place").toArrow()
+    within = np.cumsum(sizes["n"].to_numpy(), dtype=np.int64) - sizes["n"].to_numpy() < training_terms
+    return one.filter(F.col("place") <= int(sizes["place"].to_numpy()[within][-1])) if len(within) else one
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          training_rows: int = TRAINING_ROWS) -> FactorizationMachine:
+    """Fit on a sample of the labelled texts, see :func:`training_terms`."""
+    sample = training_terms(docs, labels, id_col, text_col, training_rows).orderBy("place").select("toxic", "terms")
+    return fit(*_fetched(sample))
+
+
+def _fetched(sample: DataFrame) -> tuple[np.ndarray, list[tuple], np.ndarray]:
+    """The sample's terms, batches and labels; nothing else of it stays on the driver."""
+    rows = sample.toArrow()
+    toxic, lists = rows["toxic"].to_numpy().astype(np.float32), rows["terms"].chunks
+    del rows
+    starts = np.cumsum(np.concatenate([[0], *[pc.list_value_length(c).to_numpy(zero_copy_only=False) for c in lists]]), dtype=np.int64)
+    term = np.empty(starts[-1], np.int32)
+    at = 0
+    while lists:  # a chunk is freed once it is copied
+        chunk = lists.pop(0).flatten()
+        term[at:at + len(chunk)] = chunk
+        at += len(chunk)
+    return *dealt(starts, term), toxic
 
 
 def with_score(docs: DataFrame, model: FactorizationMachine, score_col: str, text_col: str = "text") -> DataFrame:

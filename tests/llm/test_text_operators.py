@@ -66,7 +66,7 @@ def test_toxicity_learns_a_pair_of_terms():
     owner, term = toxicity.hashed_terms(pa.array(texts))
     wanted = np.unique(toxicity.hashed_terms(pa.array(["fools martians alpha1"]))[1])
     known = np.isin(term, wanted)
-    model = toxicity.fit(wanted, 1500, owner[known], term[known], np.array(labels, np.float32))
+    model = toxicity.fit(*toxicity.dealt(np.searchsorted(owner[known], np.arange(1501)), term[known]), np.array(labels, np.float32))
     scores = model.scores(4, *toxicity.hashed_terms(pa.array(["fools", "MARTIANS!", "fools, martians", ""]), model.terms))
     assert (scores >= 0.5).tolist() == [False, False, True, False]
 
@@ -91,6 +91,17 @@ def test_toxicity_learns_a_pair_of_terms_that_say_nothing_alone(spark):
     assert np.mean((scores >= 0.5) == np.array(labels)) > 0.85
 
 
+def test_toxicity_sample_is_bounded(spark):
+    docs = _docs(spark, [(1, f"copy {i} of the id") for i in range(500)] + [(2, None), (3, "x " * 50_000), (None, "no id"), (4, "")])
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1), (4, None), (None, 1), (5, 1)], "doc_id long, toxic int")
+    rows = toxicity.training_terms(docs, labels).select("toxic", "terms").collect()
+    assert sorted((r["toxic"], len(r["terms"])) for r in rows)[:2] == [(0, 0), (1, 1)] and len(rows) == 3
+    assert toxicity.training_terms(docs, labels, training_rows=2).count() <= 2
+    assert toxicity.training_terms(docs, labels, training_terms=1).count() < 3
+    for none in (toxicity.train(docs.limit(0), labels), toxicity.train(docs, labels.limit(0))):
+        assert [r["predicted"] for r in toxicity.toxicity_scores(docs.limit(3), none).collect()] == [0, 0, 0]
+
+
 def test_contaminated_texts(spark):
     rnd = random.Random(7)
     items = [(i, _prose(rnd, 30)) for i in range(5)] + [(7, ""), (8, None), (None, "no id")]
