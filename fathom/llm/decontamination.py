@@ -33,12 +33,12 @@ def item_shingles(items: DataFrame, id_col: str = "item_id", text_col: str = "te
     """(item, item_id, run, gram, n_grams, rank): distinct shingles of each item, ranked by hash from 1.
 
     ``item`` numbers the rows of ``items``, which may share an id, and ``run`` is the number of words
-    of a shingle.  Items without words and items without an id have none.  Write the result before
+    of a shingle.  Items without words have none; a NULL id is like any other.  Write the result before
     reading it twice, as the numbers may change.
     """
     words = (items.select(F.monotonically_increasing_id().alias("item"), F.col(id_col).alias("item_id"),
                           _words(text(text_col)).alias("words"))
-             .filter((F.size("words") > 0) & F.col("item_id").isNotNull())
+             .filter(F.size("words") > 0)
              .withColumn("run", F.least(F.size("words"), F.lit(shingle_words))))
     grams = word_grams(words, "words", shingle_words, "item", "item_id", "run").drop("at").distinct()
     item = Window.partitionBy("item")

@@ -38,8 +38,9 @@ NOTICES = {
 _RUN = 2
 # Words by which neighbouring diagonals of one notice may lie apart.
 DRIFT = 8
-# Share of a notice's runs that a text must have.
-COVERAGE = 0.6
+# Share of a notice's runs that a text must have; of a notice with fewer runs than SHORT also the last
+# one, which names the licence.
+COVERAGE, SHORT = 0.6, 10
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -80,9 +81,8 @@ def license_places(docs: DataFrame, phrases: dict[str, str] | None = None,
     templates = _templates(spark, PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
     votes = (word_grams(docs, "words", _RUN, "row").join(F.broadcast(templates), "gram")  # a fixed list
              .groupBy("row", "template", (F.col("at") - F.col("place")).alias("start"))
-             .agg(F.count("place").alias("votes"), F.collect_list(F.struct("at", "place")).alias("hits"),
-                  F.first("label").alias("label"), F.first("phrase").alias("phrase"),
-                  F.first("runs").alias("runs")))
+             .agg(F.collect_set(F.struct("at", "place")).alias("hits"), F.first("label").alias("label"), F.first("phrase").alias("phrase"),
+                  F.first("runs").alias("runs")).withColumn("votes", F.size("hits")))
     whole = votes.filter(F.col("phrase") & (F.col("votes") == F.col("runs")))
     # merge diagonals that follow each other within DRIFT words; stray votes of common word pairs
     # are too few to matter
@@ -94,7 +94,8 @@ def license_places(docs: DataFrame, phrases: dict[str, str] | None = None,
                .agg(F.first("label").alias("label"), F.min("start").alias("start"),
                     F.flatten(F.collect_list("hits")).alias("hits"), F.first("runs").cast("int").alias("runs"))
                .withColumn("score", _met_in_order(F.col("hits"), F.col("runs")) / F.col("runs"))
-               .filter(F.col("score") >= COVERAGE))
+               .filter((F.col("score") >= COVERAGE) & (
+                   (F.col("runs") >= SHORT) | F.exists("hits", lambda h: h["place"] == F.col("runs") - 1))))
     return (whole.select("row", "label", "phrase", "start", F.lit(1.0).alias("score"))
             .unionByName(partial.select("row", "label", F.lit(False).alias("phrase"), "start", "score")))
 
@@ -107,10 +108,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     last_word, the first and last word at which one starts (counted from 0, else NULL);
     base_labels from the phrases and labels from phrases and notices, each distinct, sorted and
     joined by commas (none: empty); score, the largest share of a template found.  NULL texts
-    count as empty; other columns are ignored, whatever their names.
+    count as empty; other columns are ignored, whatever their names.  An empty table gives no rows.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
-                       _words(text(text_col)).alias("words"))
+    # rows are known by what they hold, which stays the same when a lost task reads them again; equal rows
+    # have equal results
+    rows = docs.select(F.struct(F.xxhash64(id_col, text(text_col)).alias("a"), F.xxhash64(text(text_col), id_col).alias("b"))
+                       .alias("row"), F.col(id_col).alias("doc_id"), _words(text(text_col)).alias("words"))
     places = license_places(rows.select("row", "words"), phrases, notices)
     found = places.groupBy("row").agg(
         F.count_if("phrase").alias("n_base"), F.min(F.when(F.col("phrase"), F.col("start"))).alias("first_word"),

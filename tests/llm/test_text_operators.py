@@ -227,3 +227,18 @@ def test_license_notices_count_each_place_once_and_in_order(spark):
     rows = [(1, "licensed under mit or licensed under apache"), (2, "licensed under the cc by"), (3, "cc by licensed under")]
     got = {r["doc_id"]: (r["labels"], round(r["score"], 2)) for r in licenses.scan_licenses(_docs(spark, rows)).collect()}
     assert got == {1: ("", 0.0), 2: ("cc-by", 0.67), 3: ("", 0.0)}
+
+
+def test_short_notices_need_the_name_of_the_licence(spark):
+    rows = [(1, "this work is licensed under a proprietary agreement"), (2, "licensed under cc zero"), (2, "licensed under cc zero"),
+            (None, "mit license"), (None, "mit license"), (3, "licensed under cc by")]
+    got = licenses.scan_licenses(_docs(spark, rows)).select("doc_id", "n_base", "labels").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(1, 0, ""), (2, 0, ""), (2, 0, ""), (None, 1, "mit"), (None, 1, "mit"), (3, 0, "cc-by")], key=str)
+
+
+def test_items_without_an_id_are_found(spark):
+    item = "seven plain words that make one item"
+    got = decontamination.contaminated(_docs(spark, [(1, f"before {item} after"), (2, "other words")]),
+                                       spark.createDataFrame([(None, item)], "item_id long, text string"))
+    assert [tuple(r) for r in got.select("doc_id", "item_id").collect()] == [(1, None)]
