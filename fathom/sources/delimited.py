@@ -1,19 +1,23 @@
 """Arity-checked reading of provider delimited text, typed by position.
 
-Providers deliver UTF-8 text with a header, quoted fields and, in places, quoted newlines.
-A record is kept only when it has exactly as many fields as the schema; then each field
-is cast to the schema's type by position, empty text becoming NULL.  Values that do not
-cast raise under ANSI mode (strict) or become NULL (lenient).
+Providers deliver UTF-8 text with a header, quoted fields and, in places, line breaks inside quotes.
+Files are read line by line, so that large ones split over tasks; whether a line begins inside quotes
+follows from the number of quotes before it, summed per block of a file and then over the blocks.  A
+record is kept only when it has exactly as many fields as the schema; then each field is cast to the
+schema's type by position, empty text becoming NULL.  Values that do not cast raise under ANSI mode
+(strict) or become NULL (lenient).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fathom.session import materialize
+
 CORRUPT = "_corrupt_record"
 
 
@@ -24,64 +28,67 @@ class DelimitedScan:
 
 
 class HeaderMismatch(ValueError):
-    """The files' header has a different field count than the schema."""
+    """A file's header has a different field count than the schema."""
 
 
-def check_header(spark: SparkSession, path: str, n_fields: int, sep: str) -> None:
-    """Fail when the first header line has another field count than the schema.
+def read_records(spark: SparkSession, path: str, quoting: bool = True) -> DataFrame:
+    """(file, header, record): every record of the files as text, and whether it is the first of its file.
 
-    A provider adding a column would otherwise make every record the wrong length, and
-    the load would silently keep nothing.
+    Without ``quoting`` every line is a record.  Empty lines between records are left out.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if first and len(first[0]["value"].split(sep)) != n_fields:
-        raise HeaderMismatch(f"{path}: header has {len(first[0]['value'].split(sep))} fields, schema {n_fields}")
-
-
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                   multiline: bool = True, quoting: bool = True, strict: bool = True,
-                   header_check: bool = True) -> DelimitedScan:
-    """Read delimited files at ``path`` against ``schema``.
-
-    ``multiline`` allows quoted newlines (each file is then read by one task); without it
-    files split across tasks.  ``quoting=False`` treats quotes as plain text.
+    # written once: how a file is cut into blocks may differ when it is read again
+    lines = materialize(spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").alias("record")), "delimited-lines")
+    quotes = F.length("record") - F.length(F.replace("record", F.lit('"'), F.lit("")))
+    lines = lines.withColumn("quotes", quotes if quoting else F.lit(0))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("n")).select(
+        "file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("quotes_before"))
+    placed = lines.join(blocks, ["file", "block"]).withColumn(
+        "outside", (F.col("quotes_before") + F.coalesce(F.sum("quotes").over(before), F.lit(0))) % 2 == 0)
+    placed = placed.withColumn("start", F.last(F.when(F.col("outside"), F.struct("block", "line")), True).over(upto))
+    whole = placed.filter(F.col("outside") & (F.col("quotes") % 2 == 0)).select("file", "start", "record")
+    # a record that goes on in another block began at the last start before it
+    starts = placed.groupBy("file", "block").agg(F.max("start").alias("last_start")).select(
+        "file", "block", F.last("last_start", True).over(earlier).alias("carried"))
+    broken = (placed.filter(~F.col("outside") | (F.col("quotes") % 2 == 1)).join(starts, ["file", "block"])
+              .groupBy("file", F.coalesce("start", "carried").alias("start"))
+              .agg(F.array_sort(F.collect_list(F.struct("block", "line", "record"))).alias("parts"))
+              .select("file", "start", F.array_join(F.col("parts.record"), "\n").alias("record")))
+    first = lines.groupBy("file").agg(F.min(F.struct("block", "line")).alias("first"))
+    return (whole.unionByName(broken).join(F.broadcast(first), "file")  # one row per file
+            .select("file", (F.col("start") == F.col("first")).alias("header"), F.rtrim("record", F.lit("\r")).alias("record"))
+            .filter("record != '' or header"))
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", quoting: bool = True,
+                   strict: bool = True, header_check: bool = True) -> DelimitedScan:
+    """Read delimited files at ``path``, each with its own header, against ``schema``.
+
+    A header with another field count fails: a provider adding a column would otherwise make every
+    record the wrong length, and the load would silently keep nothing.  ``quoting=False`` treats quotes
+    as plain text.
     """
     names = [f.name for f in schema.fields]
+    options = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "nullValue": "", "emptyValue": "",
+               "quote": '"' if quoting else "\u0000", "escape": '"' if quoting else "\\", "maxCharsPerColumn": "-1"}
+    text_schema = ", ".join(f"`{n}` string" for n in (*names, CORRUPT))
+    parsed = read_records(spark, path, quoting).withColumn("f", F.from_csv("record", text_schema, options))
+    # the whole struct is tested, so that every field of a record is parsed and counted
+    good = F.col("f")[CORRUPT].isNull() & (F.size(F.array(*[F.col("f")[n] for n in names])) == len(names))
     if header_check:
-        check_header(spark, path, len(names), sep)
-    # field counts are only checked when the parser reads every field of a record
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                               + [T.StructField(CORRUPT, T.StringType())])
-    def reader(mode: str):
-        r = (spark.read
-             .option("header", "true")
-             .option("sep", sep)
-             .option("multiLine", "true" if multiline else "false")
-             .option("mode", mode)
-             .option("enforceSchema", "true")
-             .option("nullValue", "")
-             .option("emptyValue", ""))
-        if quoting:
-            return r.option("quote", '"').option("escape", '"')
-        return r.option("quote", "\u0000")
-
-    # records with the wrong field count are dropped from the rows ...
-    good = reader("DROPMALFORMED").schema(T.StructType(text_schema.fields[:-1])).csv(path)
-    # ... and reported, with their raw text and first field, from a permissive read
-    raw = reader("PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT).schema(text_schema).csv(path)
-    # the raw text of a record is never shorter than its first field; the test keeps that
-    # field in the scan, which Spark needs next to the corrupt-record column
-    bad = (raw.filter(F.col(CORRUPT).isNotNull()
-                      & (F.length(F.col(CORRUPT)) >= F.length(F.coalesce(F.col(names[0]), F.lit("")))))
-           .select(F.col(CORRUPT).alias("record"), F.col(names[0]).alias("first_field")))
+        wrong = parsed.filter(F.col("header") & ~good).select("file").limit(1).collect()
+        if wrong:
+            raise HeaderMismatch(f"{wrong[0]['file']}: header does not have {len(names)} fields")
+    records = parsed.filter(~F.col("header"))
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f.name))
-        elif strict:
-            cols.append(c.cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
-    return DelimitedScan(rows=good.select(*cols), rejected=bad)
+        c = F.col("f")[f.name]
+        if not isinstance(f.dataType, T.StringType):
+            c = c.cast(f.dataType) if strict else c.try_cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return DelimitedScan(rows=records.filter(good).select(*cols),
+                         rejected=records.filter(~good).select("record", F.col("f")[names[0]].alias("first_field")))

@@ -3,8 +3,10 @@
 import json
 import os
 
+import pytest
+
 from fathom.operators import tracks
-from fathom.sources import geojson, providers
+from fathom.sources import delimited, geojson, providers
 
 
 def test_track_features(spark, tmp_out):
@@ -53,3 +55,39 @@ def test_polygon_features(spark, tmp_out):
     got = geojson.read_polygon_features(spark, path).collect()
     assert sorted(len(r["rings"]) for r in got) == [1, 1, 2] and len({r["polygon_id"] for r in got}) == 3
     assert all(ring == square for r in got for ring in r["rings"])
+
+
+def test_records_with_line_breaks_however_files_are_split(spark, tmp_out):
+    import csv
+    import random
+
+    rnd = random.Random(1)
+    odd = ["", "plain", 'a "quoted" word', "two\nlines", "\n\n", ",", "é漢", "with\rreturn", '"', " padded "]
+    names, rows = ["a", "b", "c"], []
+    for part in range(3):  # made-up records, a few of them with a field too many or too few
+        here = [[rnd.choice(odd) for _ in range(rnd.choice([3] * 12 + [2, 4]))] for _ in range(200)]
+        with open(os.path.join(tmp_out, f"{part}.csv"), "w", newline="") as fh:
+            writer = csv.writer(fh, lineterminator="\r\n" if part == 1 else "\n", quoting=csv.QUOTE_ALL)
+            writer.writerows([names, *here])
+        rows += here
+    expected = sorted([tuple(v or None for v in r) for r in rows if len(r) == 3], key=str)
+    schema = providers.schema_of([(n, "string") for n in names])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("700", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            scan = delimited.read_delimited(spark, tmp_out, schema)
+            assert sorted(map(tuple, scan.rows.collect()), key=str) == expected
+            assert scan.rejected.count() == len(rows) - len(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_every_header_is_checked(spark, tmp_out):
+    for name, header in (("1.csv", '"a, with a separator",b'), ("2.csv", "a,b,c")):
+        with open(os.path.join(tmp_out, name), "w") as fh:
+            fh.write(header + "\n1,2\n")
+    schema = providers.schema_of([("a", "bigint"), ("b", "string")])
+    assert delimited.read_delimited(spark, os.path.join(tmp_out, "1.csv"), schema).rows.collect() == [(1, "2")]
+    with pytest.raises(delimited.HeaderMismatch):
+        delimited.read_delimited(spark, tmp_out, schema)
