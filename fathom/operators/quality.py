@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.session import make_folder
+
 
 def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values that are NULL or appear on more than one row, with their row counts."""
@@ -35,3 +37,27 @@ def split_orphans(layer: DataFrame, grid: DataFrame, cell_col: str = "hex_05"):
     kept = layer.join(cells_, cell_col, "left_semi")
     removed = layer.join(cells_, cell_col, "left_anti")
     return kept, removed
+
+
+def kept_path(path: str) -> str:
+    """Folder with the rows that :func:`write_split` kept; the others lie beside it."""
+    return f"{path}/in_grid=true"
+
+
+def write_split(layer: DataFrame, grid: DataFrame, path: str, cell_col: str = "hex_05") -> DataFrame:
+    """Write a layer once, its orphans apart from its other rows, and return (kept_rows, removed_rows)."""
+    cells_ = grid.select(cell_col).withColumn("in_grid", F.lit(True))
+    tagged = layer.join(cells_, cell_col, "left").select(*layer.columns, F.coalesce("in_grid", F.lit(False)).alias("in_grid"))
+    tagged.write.mode("overwrite").partitionBy("in_grid").parquet(path)
+    spark = layer.sparkSession
+    make_folder(spark, kept_path(path))  # a layer may have no such rows
+    written = spark.read.schema("in_grid boolean").parquet(path)
+    return written.agg(F.count_if("in_grid").alias("kept_rows"), F.count_if(~F.col("in_grid")).alias("removed_rows"))
+
+
+def table_difference(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """(missing_rows, extra_rows) of ``found``: whole rows are compared, repeats counted, order ignored."""
+    both = expected.withColumn("_n", F.lit(1)).unionByName(found.withColumn("_n", F.lit(-1)))
+    per_row = both.groupBy(*expected.columns).agg(F.sum("_n").alias("_n"))
+    return per_row.agg(F.coalesce(F.sum(F.greatest("_n", F.lit(0))), F.lit(0)).alias("missing_rows"),
+                       F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).alias("extra_rows"))

@@ -25,6 +25,7 @@ RES = 5
 LAYER_NAMES = ("mapping", "occurrence", "chemistry", "geology", "edna", "wcsd")
 
 _RUNS: dict[tuple, "CoverageRun"] = {}
+_GRIDS: dict[tuple, "CoverageRun"] = {}
 
 # Bytes a broadcast cell id takes in the hash relation, with headroom, and the share of the
 # driver's memory a broadcast grid may take.
@@ -40,26 +41,46 @@ def broadcast_limit_rows(spark: SparkSession) -> int:
     return int(value * BROADCAST_MEMORY_SHARE / BROADCAST_BYTES_PER_CELL)
 
 
-def coverage_run(spark: SparkSession, data_dir: str, res: int = RES) -> "CoverageRun":
+def coverage_run(spark: SparkSession, data_dir: str, res: int = RES, raster: tuple[str, str] = (T.PIXELS, T.RASTER_GRID),
+                 interpreted_before: str | None = None) -> "CoverageRun":
     """The run for the present files of ``data_dir`` in this application, created on first use.
 
     When an input file is added, removed or rewritten, the next call starts a new run.
     """
     prepare(spark)
-    files = tuple(f for name in T.INPUT_TABLES for f in file_stamps(spark, T.table_path(data_dir, name)))
-    key = (spark.sparkContext.applicationId, data_dir, res, files)
-    if key not in _RUNS:
-        _RUNS[key] = CoverageRun(spark, data_dir, res)
-    return _RUNS[key]
+    run = CoverageRun(spark, data_dir, res, raster, interpreted_before)
+    return _RUNS.setdefault((spark.sparkContext.applicationId, *run.inputs), run)
 
 
 class CoverageRun:
-    def __init__(self, spark: SparkSession, data_dir: str, res: int = RES):
+    """The steps of one run as DataFrames.
+
+    ``raster`` names the pixel table and its georeference; ``interpreted_before`` leaves out occurrence
+    records interpreted later.  Runs over the same water polygons share one grid.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, res: int = RES,
+                 raster: tuple[str, str] = (T.PIXELS, T.RASTER_GRID), interpreted_before: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.res = res
+        self.raster = raster
+        self.interpreted_before = interpreted_before
+        files = tuple(f for name in T.INPUT_TABLES for f in file_stamps(spark, T.table_path(data_dir, name)))
+        # what the run's results depend on
+        self.inputs = (data_dir, res, raster, interpreted_before, files)
         self.cell = f"hex_{res:02d}"
 
+    def use(self, **tables: DataFrame) -> None:
+        """Take written tables for steps of this run instead of working them out."""
+        self.__dict__.update(tables)
+
+    @functools.cached_property
+    def _grid_owner(self) -> "CoverageRun":
+        """The first run of this application over the same water polygons."""
+        water = tuple(file_stamps(self.spark, T.table_path(self.data_dir, T.WATER)))
+        return _GRIDS.setdefault((self.spark.sparkContext.applicationId, self.res, water), self)
+
     def read(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.data_dir, name)
 
@@ -72,11 +93,15 @@ class CoverageRun:
     @functools.cached_property
     def polygon_cover(self) -> DataFrame:
         """(polygon_id, cell, centre_inside) for every cell overlapping a polygon, written once."""
+        if self._grid_owner is not self:
+            return self._grid_owner.polygon_cover
         return materialize(polygons.cover(self.polygons, self.res), "polygon-cover")
 
     @functools.cached_property
     def grid(self) -> DataFrame:
         """Distinct overlap-cover cells with their ancestors, written once and clustered by cell."""
+        if self._grid_owner is not self:
+            return self._grid_owner.grid
         cells_ = self.polygon_cover.select(self.cell).distinct()
         return materialize(scoring.with_lineage(cells_, self.cell, self.res), "grid", sort_by=self.cell)
 
@@ -118,11 +143,11 @@ class CoverageRun:
     # ---- raster -----------------------------------------------------------------------
     @functools.cached_property
     def geo(self) -> dict:
-        return raster.georef(self.read(T.RASTER_GRID))
+        return raster.georef(self.read(self.raster[1]))
 
     @functools.cached_property
     def pixels(self) -> DataFrame:
-        return self.read(T.PIXELS).select("row", "col", "val")
+        return self.read(self.raster[0]).select("row", "col", "val")
 
     @functools.cached_property
     def mapping(self) -> DataFrame:
@@ -133,7 +158,7 @@ class CoverageRun:
     # ---- point layers -----------------------------------------------------------------
     @functools.cached_property
     def occurrence(self) -> DataFrame:
-        return L.occurrence_layer(self.spark, self.data_dir, L.OCCURRENCE_RUN_COLUMNS)
+        return L.occurrence_layer(self.spark, self.data_dir, L.OCCURRENCE_RUN_COLUMNS, self.interpreted_before)
 
     @functools.cached_property
     def edna(self) -> DataFrame:

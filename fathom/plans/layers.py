@@ -23,17 +23,20 @@ RES = 5
 # Occurrence columns the selection reads, and those later jobs of a run use.
 OCCURRENCE_SELECTION_COLUMNS = ("gbifid", "lastinterpreted", "depth", "basisofrecord", "decimallatitude",
                                 "decimallongitude", "issue")
-OCCURRENCE_RUN_COLUMNS = OCCURRENCE_SELECTION_COLUMNS + ("datasetkey", "scientificname", "species", "year")
+OCCURRENCE_RUN_COLUMNS = OCCURRENCE_SELECTION_COLUMNS + ("datasetkey", "scientificname", "species", "year", "license")
 
 
-def occurrence_layer(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+def occurrence_layer(spark: SparkSession, data_dir: str, columns=None, interpreted_before: str | None = None) -> DataFrame:
     """Latest version per gbifid, then the occurrence selection, indexed.
 
     ``columns`` limits the source columns carried (the selection's own are always read);
     by default all 50 are kept.  Versions are compared as whole rows inside one
     aggregation, so naming fewer columns is what lets the scan skip the others.
+    ``interpreted_before`` leaves out versions interpreted at that time or later, or at an unknown time.
     """
     raw = T.read_table(spark, data_dir, T.OCCURRENCES)
+    if interpreted_before is not None:
+        raw = raw.filter(F.col("lastinterpreted") < interpreted_before)
     if columns is not None:
         keep = set(columns) | set(OCCURRENCE_SELECTION_COLUMNS)
         raw = raw.select(*[c for c in raw.columns if c in keep])

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.operators import metrics, quality, raster
-from fathom.plans.coverage import LAYER_NAMES, coverage_run
-from fathom.session import prepare, scratch_path
+from fathom.plans.coverage import LAYER_NAMES, CoverageRun, coverage_run
+from fathom.session import path_exists, prepare, scratch_path
 from fathom.sources import tables as T
 
 
@@ -20,14 +21,13 @@ def _as_of(as_of: dt.date | str | None) -> dt.date:
 
 
 def orphan_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Kept and removed rows per layer; with ``out_dir``, writes kept and removed rows of each layer."""
+    """Kept and removed rows per layer; each layer is written with its orphans apart from its other rows."""
     prepare(spark)
     run = coverage_run(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "orphan-cleanup")
-    for name in LAYER_NAMES:
-        run.kept(name).write.mode("overwrite").parquet(f"{out_dir}/{name}/kept")
-        run.removed(name).write.mode("overwrite").parquet(f"{out_dir}/{name}/removed")
-    return run.kept_counts
+    counts = [quality.write_split(run.layer(name), run.grid_for_join, f"{out_dir}/{name}")
+              .select(F.lit(name).alias("layer"), "kept_rows", "removed_rows") for name in LAYER_NAMES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def layer_observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,11 @@ def write_history(history: DataFrame, path: str) -> None:
 def referential_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each foreign key between loaded and derived tables (NULL keys pass)."""
     prepare(spark)
-    run = coverage_run(spark, data_dir)
+    return reference_checks(coverage_run(spark, data_dir))
+
+
+def reference_checks(run: CoverageRun) -> DataFrame:
+    """(relation, violations) over the tables of a run, before clean-up."""
     checks = [quality.reference_violations(run.layer(name), "hex_05", run.scores, "hex_05",
                                            f"{name}.hex_05->scores.hex_05") for name in LAYER_NAMES]
     checks.append(quality.reference_violations(run.scores, "hex_05", run.grid, "hex_05", "scores.hex_05->grid.hex_05"))
@@ -113,7 +117,7 @@ def key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL or repeated primary-key values in the raw keyed tables, with their row counts."""
     keyed = ((T.OCCURRENCES, "gbifid"), (T.EDNA, "id"), (T.CELL_LIST, "h3_index"), (T.WATER, "polygon_id"))
     parts = [quality.key_violations(T.read_table(spark, data_dir, table).select(key), key, table)
-             for table, key in keyed]
+             for table, key in keyed if path_exists(spark, T.table_path(data_dir, table))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -97,10 +97,39 @@ def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file at ``path`` (parents included)."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder, sorted; none if it does not exist."""
     fs, p = _fs_path(spark, path)
-    fs.create(p, True).close()
+    return sorted(f.getPath().getName() for f in fs.listStatus(p) if not f.getPath().getName().startswith(".")) \
+        if fs.exists(p) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
+def write_small(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears at ``path`` only when it is complete."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p.getParent())
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, p):
+        raise FileExistsError(path)
+
+
+def read_small(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs_path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -17,11 +17,13 @@ EDNA = "edna_records"
 SONAR = "sonar_tracks"
 PIXELS = "type_pixels"
 RASTER_GRID = "raster_grid"
+SURVEY_PIXELS = "survey_pixels"
+SURVEY_GRID = "survey_grid"
 WATER = "water_polygons"
 CELL_LIST = "ocean_cells"
 METRICS_HISTORY = "metrics_history"
 
-INPUT_TABLES = (METRICS_HISTORY, WATER, PIXELS, RASTER_GRID, OCCURRENCES, CHEMISTRY, GEOLOGY, EDNA,
+INPUT_TABLES = (METRICS_HISTORY, WATER, PIXELS, RASTER_GRID, SURVEY_PIXELS, SURVEY_GRID, OCCURRENCES, CHEMISTRY, GEOLOGY, EDNA,
                 SONAR, CELL_LIST)
 
 
