@@ -123,6 +123,8 @@ class Refresh:
                 tables[name] = quality.kept_path(self.path("clean", layer)), self.run.layer(layer).schema
             else:
                 tables[name] = self.path(name), self.table(name).schema
+        # how many rows of each layer the clean-up kept and removed
+        tables["layer_counts"] = self.path("clean_counts"), self.table("clean_counts").schema
         self.live.publish(tables)
         write_small(self.spark, self.path("PUBLISHED"), "")
 

@@ -76,19 +76,21 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     options = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "nullValue": "", "emptyValue": "",
                "quote": '"' if quoting else "\u0000", "escape": '"' if quoting else "\\", "maxCharsPerColumn": "-1"}
     text_schema = ", ".join(f"`{n}` string" for n in (*names, CORRUPT))
-    parsed = read_records(spark, path, quoting).withColumn("f", F.from_csv("record", text_schema, options))
-    # the whole struct is tested, so that every field of a record is parsed and counted
-    good = F.col("f")[CORRUPT].isNull() & (F.size(F.array(*[F.col("f")[n] for n in names])) == len(names))
+    # unfolding a list of one parses a record once for all its fields, and every field is counted
+    parsed = read_records(spark, path, quoting).select(
+        F.col("file").alias("_file"), F.col("header").alias("_header"), F.col("record").alias("_record"),
+        F.inline(F.array(F.from_csv("record", text_schema, options))))
+    good = F.col(CORRUPT).isNull()
     if header_check:
-        wrong = parsed.filter(F.col("header") & ~good).select("file").limit(1).collect()
+        wrong = parsed.filter(F.col("_header") & ~good).select("_file").limit(1).collect()
         if wrong:
-            raise HeaderMismatch(f"{wrong[0]['file']}: header does not have {len(names)} fields")
-    records = parsed.filter(~F.col("header"))
+            raise HeaderMismatch(f"{wrong[0]['_file']}: header does not have {len(names)} fields")
+    records = parsed.filter(~F.col("_header"))
     cols = []
     for f in schema.fields:
-        c = F.col("f")[f.name]
+        c = F.col(f"`{f.name}`")
         if not isinstance(f.dataType, T.StringType):
             c = c.cast(f.dataType) if strict else c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return DelimitedScan(rows=records.filter(good).select(*cols),
-                         rejected=records.filter(~good).select("record", F.col("f")[names[0]].alias("first_field")))
+                         rejected=records.filter(~good).select(F.col("_record").alias("record"), F.col(f"`{names[0]}`").alias("first_field")))

@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 TRACK_PROPERTIES = ("objectid", "cruise_name", "dataset_name", "platform_name", "departure_port", "arrival_port",
                     "instrument_name", "frequency", "citation_link", "cloud_path", "shape_length", "start_date",
                     "end_date")
-
-
-def _feature_schema(properties) -> str:
-    props = ", ".join(f"`{p}`: string" for p in properties)
-    return f"features array<struct<properties: struct<{props}>, geometry: string>>"
+# Names under which the provider delivers them; plain column names are read as well.
+PROVIDER_NAMES = {p: p.upper() for p in TRACK_PROPERTIES} | {"shape_length": "Shape__Length"}
 
 
 def read_track_features(spark: SparkSession, path: str) -> DataFrame:
@@ -23,14 +20,13 @@ def read_track_features(spark: SparkSession, path: str) -> DataFrame:
     the geometry object is kept as its JSON text (a string field keeps the raw object), so
     LineString and MultiLineString parse later by type.  Missing properties are NULL.
     """
-    doc = spark.read.option("multiLine", "true").schema(_feature_schema(TRACK_PROPERTIES)).json(path)
+    names = [*PROVIDER_NAMES.values(), *TRACK_PROPERTIES]
+    doc = spark.read.option("multiLine", "true").schema("features array<struct<properties: string, geometry: string>>").json(path)
     feats = doc.select(F.explode("features").alias("f"))
-    return feats.select(
-        F.col("f.properties.objectid").cast("long").alias("objectid"),
-        *[F.col(f"f.properties.{p}").alias(p) for p in TRACK_PROPERTIES[1:10]],
-        F.col("f.properties.shape_length").cast("double").alias("shape_length"),
-        F.col("f.properties.start_date").alias("start_date"), F.col("f.properties.end_date").alias("end_date"),
-        F.col("f.geometry").alias("geometry"))
+    feats = feats.select(F.json_tuple("f.properties", *names).alias(*[f"p{i}" for i in range(len(names))]), "f.geometry")
+    types = {"objectid": "long", "shape_length": "double"}
+    return feats.select(*[F.coalesce(f"p{i}", f"p{i + len(TRACK_PROPERTIES)}").cast(types.get(p, "string")).alias(p)
+                          for i, p in enumerate(TRACK_PROPERTIES)], "geometry")
 
 
 def read_polygon_features(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,7 @@ the columns a job needs, so Parquet column pruning and filter pushdown reach the
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,23 @@ INPUT_TABLES = (METRICS_HISTORY, WATER, PIXELS, RASTER_GRID, SURVEY_PIXELS, SURV
                 SONAR, CELL_LIST)
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class Inputs:
+    """A data folder of which some tables lie elsewhere; it can stand wherever a data folder is expected."""
+
+    folder: str
+    other: str
+    in_other: tuple[str, ...]
+
+
+def table_path(data_dir: str | Inputs, name: str) -> str:
     """Path of input table ``name`` in ``data_dir``."""
+    if isinstance(data_dir, Inputs):
+        data_dir = data_dir.other if name in data_dir.in_other else data_dir.folder
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | Inputs, name: str) -> DataFrame:
     """Input table ``name`` of ``data_dir`` (columns are pruned by the jobs that read it)."""
     return spark.read.parquet(table_path(data_dir, name))
 
