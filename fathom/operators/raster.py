@@ -62,21 +62,20 @@ def tiles(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
         F.transform("_px", lambda p: p["val"]).cast("array<smallint>").alias("vals"))
 
 
-def _label(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, nodata: int, wrap_cols: int | None = None):
+def _label(rows: np.ndarray, cols: np.ndarray, vals: np.ndarray, nodata: int):
     """Connected same-value components of pixels under 4-connectivity; -1 for no-data."""
     n = len(rows)
     order = np.lexsort((cols, rows))
     rows, cols, vals = rows[order], cols[order], vals[order]
-    key = rows.astype(np.int64) * (int(cols.max()) + 2 if n else 1) + cols
-    pos = {k: i for i, k in enumerate(key.tolist())}
-    width = int(cols.max()) + 2 if n else 1
+    # number of each pixel at its place in the tile, with an empty row and column after the last
+    top, left = (int(rows.min()), int(cols.min())) if n else (0, 0)
+    place = np.full((int(rows.max()) - top + 2, int(cols.max()) - left + 2) if n else (1, 1), -1, np.int64)
+    place[rows - top, cols - left] = np.arange(n)
     a_list, b_list = [], []
     for dr, dc in ((0, 1), (1, 0)):
-        nk = (rows.astype(np.int64) + dr) * width + cols + dc
-        idx = np.array([pos.get(k, -1) for k in nk.tolist()], dtype=np.int64)
-        ok = idx >= 0
-        src = np.nonzero(ok)[0]
-        dst = idx[ok]
+        idx = place[rows - top + dr, cols - left + dc]
+        src = np.flatnonzero(idx >= 0)
+        dst = idx[src]
         same = (vals[src] == vals[dst]) & (vals[src] != nodata)
         a_list.append(src[same])
         b_list.append(dst[same])
@@ -206,6 +205,104 @@ def region_polygon(runs_col: str, geo: dict) -> F.Column:
     return polygon(F.col(runs_col))
 
 
+# Steps along a pixel's sides with the pixel on the left: east, north, west, south, as (row, column).
+_STEPS = np.array([(0, 1), (-1, 0), (0, -1), (1, 0)])
+# Where the side that goes in each of these directions begins, from the pixel's north-west corner.
+_SIDES = np.array([(1, 0), (1, 1), (0, 1), (0, 0)])
+
+
+def trace_rings(rows: np.ndarray, cols: np.ndarray, region: np.ndarray) -> dict[int, list[np.ndarray]]:
+    """Rings of (row, col) corners around the pixels of each region: the shell, then the holes by first corner.
+
+    Sides have their region on the left, so shells run counterclockwise with north up and holes clockwise.
+    Where a region meets itself at a corner only, a ring turns right, away from the region, which keeps
+    rings apart that touch there.  A ring starts at its northernmost corner, the westernmost of several.
+    """
+    if not len(rows):
+        return {}
+    width = int(cols.max()) + 3
+    order = np.lexsort((cols, rows))
+    rows, cols, region = rows[order].astype(np.int64), cols[order].astype(np.int64), region[order]
+    at = rows * width + cols
+    corner, heading, owner = [], [], []
+    for side, (dr, dc) in enumerate(((1, 0), (0, 1), (-1, 0), (0, -1))):  # the neighbour across each side
+        other = at + dr * width + dc
+        found = np.minimum(np.searchsorted(at, other), len(at) - 1)
+        border = (at[found] != other) | (region[found] != region)
+        corner.append((rows[border] + _SIDES[side, 0]) * width + cols[border] + _SIDES[side, 1])
+        heading.append(np.full(border.sum(), side))
+        owner.append(region[border])
+    corner, heading, owner = map(np.concatenate, (corner, heading, owner))
+    names, owner = np.unique(owner, return_inverse=True)
+    n_corners = (int(rows.max()) + 2) * width
+    key = (owner * n_corners + corner) * 4 + heading
+    order = np.argsort(key)
+    key, corner, heading, owner = key[order], corner[order], heading[order], owner[order]
+    end = owner * n_corners + corner + _STEPS[heading] @ np.array([width, 1])
+    following = np.full(len(key), -1)
+    for turn in (1, 0, -1):  # a right turn, looked up last, goes before going on and turning left
+        wanted = end * 4 + (heading + turn) % 4
+        found = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+        following = np.where(key[found] == wanted, found, following)
+    steps, turns, seen = following.tolist(), (heading[following] != heading).tolist(), bytearray(len(key))
+    rings: dict[int, list[np.ndarray]] = {int(n): [] for n in names}
+    for start in range(len(key)):
+        if seen[start]:
+            continue
+        ring, side = [start], start
+        while True:
+            seen[side] = 1
+            if turns[side]:
+                ring.append(steps[side])
+            side = steps[side]
+            if side == start:
+                break
+        rings[int(names[owner[start]])].append(np.stack(np.divmod(corner[ring], width), axis=1))
+    return rings
+
+
+def tile_outlines(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
+    """(rid, val, first_row, first_col, outline) of every same-value region within a tile.
+
+    An outline has the region's rings as [lon, lat] corners, closed, with corners only where they turn; see
+    :func:`trace_rings`.  No-data and absent pixels lie outside every region.
+    """
+    ship_package(pixels.sparkSession)
+    nodata, west, north, width = int(geo["nodata"]), float(geo["west"]), float(geo["north"]), float(geo["pixel_size"])
+    px = with_tile(pixels, int(geo["n_cols"]), size).select("rid", "row", "col", "val")
+
+    def per_tile(table: pa.Table) -> pa.Table:
+        rows, cols, vals, lab = _label(*(table[c].to_numpy() for c in ("row", "col", "val")), nodata)
+        inside = lab >= 0
+        rings = trace_rings(rows[inside], cols[inside], lab[inside])
+        first = np.array(list(rings), np.int64)  # a region is labelled by its first pixel
+        outlines = [[np.stack([west + ring[:, 1] * width, north - ring[:, 0] * width], axis=1).tolist() for ring in own]
+                    for own in rings.values()]
+        return pa.table({
+            "rid": pa.repeat(table["rid"][0], len(first)), "val": pa.array(vals[first], pa.int32()),
+            "first_row": pa.array(rows[first], pa.int32()), "first_col": pa.array(cols[first], pa.int32()),
+            "outline": pa.array(outlines, pa.list_(pa.list_(pa.list_(pa.float64()))))})
+
+    return px.groupBy("rid").applyInArrow(
+        per_tile, "rid bigint, val int, first_row int, first_col int, outline array<array<array<double>>>")
+
+
+def region_under(cell_df: DataFrame, regions: DataFrame, geo: dict, cell_col: str = "hex_05", size: int = TILE) -> DataFrame:
+    """(cell, val, rid, first_row, first_col): the region that holds each cell's centre.
+
+    ``regions`` are those of :func:`tile_regions`.  Centres meet the row runs of their own tile and row, so
+    no region is unfolded into pixels.
+    """
+    row, col = centre_pixel(F.col("_c.lon"), F.col("_c.lat"), geo)
+    centres = cell_df.select(cell_col).withColumn("_c", cells.cell_centre(cell_col)).select(
+        cell_col, row.alias("row"), col.alias("col"))
+    centres = with_tile(centres, int(geo["n_cols"]), size).select(cell_col, "rid", "row", "col")
+    runs = regions.select("rid", "val", "first_row", "first_col", F.explode("runs").alias("run")).select(
+        "rid", "val", "first_row", "first_col", F.col("run")[0].alias("row"), F.col("run")[1].alias("c0"), F.col("run")[2].alias("c1"))
+    return centres.join(runs, ["rid", "row"]).filter(F.col("col").between(F.col("c0"), F.col("c1"))).select(
+        cell_col, "val", "rid", "first_row", "first_col")
+
+
 def global_regions(pixels: DataFrame, geo: dict, size: int = TILE) -> DataFrame:
     """Regions over the whole raster, joining tile regions that touch across tile edges.
 

@@ -96,8 +96,7 @@ def load_report(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
         raw = T.read_table(spark, data_dir, T.OCCURRENCES).select(*OCCURRENCE_SELECTION_COLUMNS)
         others = [c for c in OCCURRENCE_SELECTION_COLUMNS if c != "gbifid"]
         per_key = raw.groupBy("gbifid").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max_by(F.struct(*others), F.col("lastinterpreted")).alias("v"))
+            F.count(F.lit(1)).alias("n"), F.max(F.struct("lastinterpreted", *[c for c in others if c != "lastinterpreted"])).alias("v"))
         latest = per_key.select("n", *[F.col(f"v.{c}").alias(c) for c in others])
         counts = latest.agg(F.sum("n").alias("rows_read"), F.count(F.lit(1)).alias("n_keys"),
                             F.count_if(F.coalesce(selection.occurrence_predicate(), F.lit(False))).alias("rows_kept"))
