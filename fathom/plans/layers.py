@@ -87,31 +87,27 @@ def geology_layer(spark: SparkSession, data_dir: str, min_depth: float | None =
     return points.index_points(raw, "longitude", "latitude", RES)
 
 
-def load_report(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+def load_report(spark: SparkSession, data_dir: str, layer: str, written: DataFrame) -> DataFrame:
     """One row for a layer: rows read, rows dropped as key repeats, dropped by selection, and kept.
 
-    Computed as aggregations on the executors; only the one-row result is small.
+    The rows kept are those of the ``written`` layer.
     """
-    if layer == "occurrence":
-        raw = T.read_table(spark, data_dir, T.OCCURRENCES).select(*OCCURRENCE_SELECTION_COLUMNS)
-        others = [c for c in OCCURRENCE_SELECTION_COLUMNS if c != "gbifid"]
-        per_key = raw.groupBy("gbifid").agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.struct("lastinterpreted", *[c for c in others if c != "lastinterpreted"])).alias("v"))
-        latest = per_key.select("n", *[F.col(f"v.{c}").alias(c) for c in others])
-        counts = latest.agg(F.sum("n").alias("rows_read"), F.count(F.lit(1)).alias("n_keys"),
-                            F.count_if(F.coalesce(selection.occurrence_predicate(), F.lit(False))).alias("rows_kept"))
-        return counts.select(F.lit(layer).alias("layer"), F.col("rows_read").cast("long"),
-                             (F.col("rows_read") - F.col("n_keys")).cast("long").alias("dropped_key_repeats"),
-                             (F.col("n_keys") - F.col("rows_kept")).alias("dropped_selection"), "rows_kept")
-    if layer == "edna":
-        raw = T.read_table(spark, data_dir, T.EDNA).select("id", "depth")
-        flag = F.coalesce(selection.edna_predicate(), F.lit(False))
-        counts = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(flag).alias("n_sel"),
-                         F.count_distinct(F.when(flag, F.lower("id"))).alias("rows_kept"))
-        return counts.select(F.lit(layer).alias("layer"), "rows_read",
-                             (F.col("n_sel") - F.col("rows_kept")).alias("dropped_key_repeats"),
-                             (F.col("rows_read") - F.col("n_sel")).alias("dropped_selection"), "rows_kept")
-    raise ValueError(layer)
+    if layer == "occurrence":  # versions first, then the selection
+        raw = T.read_table(spark, data_dir, T.OCCURRENCES).groupBy("gbifid").agg(F.count(F.lit(1)).alias("n"))
+        read = raw.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows_read"), F.count(F.lit(1)).alias("left"))
+        repeats, chosen = F.col("rows_read") - F.col("left"), F.col("left") - F.col("rows_kept")
+    elif layer == "edna":  # the selection first, then one row per id
+        raw = T.read_table(spark, data_dir, T.EDNA).select("depth")
+        read = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(selection.edna_predicate()).alias("left"))
+        repeats, chosen = F.col("left") - F.col("rows_kept"), F.col("rows_read") - F.col("left")
+    else:
+        raise ValueError(layer)
+    kept = written.agg(F.count(F.lit(1)).alias("rows_kept"))
+    both = (read.select("rows_read", "left", F.lit(None).cast("long").alias("rows_kept"))
+            .unionByName(kept.select(F.lit(None).cast("long").alias("rows_read"), F.lit(None).cast("long").alias("left"), "rows_kept"))
+            .agg(*[F.max(c).alias(c) for c in ("rows_read", "left", "rows_kept")]))
+    return both.select(F.lit(layer).alias("layer"), "rows_read", repeats.alias("dropped_key_repeats"),
+                       chosen.alias("dropped_selection"), "rows_kept")
 
 
 def write_layer(layer_df: DataFrame, path: str) -> str:
@@ -133,19 +129,19 @@ def write_report(report: DataFrame, path: str) -> None:
 # Load jobs: write the full layer table, return its key columns
 # ---------------------------------------------------------------------------------------
 
-def _write_layer_and_report(spark: SparkSession, layer: DataFrame, out_dir: str | None, report=None) -> DataFrame:
+def _write_layer_and_report(spark: SparkSession, data_dir: str, layer: DataFrame, out_dir: str | None,
+                            report: str | None = None) -> DataFrame:
     out_dir = out_dir or scratch_path(spark, "layer")
-    path = write_layer(layer, os.path.join(out_dir, "layer"))
+    written = spark.read.parquet(write_layer(layer, os.path.join(out_dir, "layer")))
     if report is not None:
-        write_report(report, os.path.join(out_dir, "report"))
-    return spark.read.parquet(path)
+        write_report(load_report(spark, data_dir, report, written), os.path.join(out_dir, "report"))
+    return written
 
 
 def occurrence_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest version per gbifid, selected and indexed; the written table keeps all columns."""
     prepare(spark)
-    layer = _write_layer_and_report(spark, occurrence_layer(spark, data_dir, None), out_dir,
-                                    load_report(spark, data_dir, "occurrence"))
+    layer = _write_layer_and_report(spark, data_dir, occurrence_layer(spark, data_dir, None), out_dir, "occurrence")
     return layer.select("gbifid", "datasetkey", "scientificname", "lastinterpreted", "depth_m",
                         F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
 
@@ -153,8 +149,7 @@ def occurrence_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def edna_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Selected eDNA records, one per lower-cased id, indexed."""
     prepare(spark)
-    layer = _write_layer_and_report(spark, edna_layer(spark, data_dir), out_dir,
-                                    load_report(spark, data_dir, "edna"))
+    layer = _write_layer_and_report(spark, data_dir, edna_layer(spark, data_dir), out_dir, "edna")
     return layer.select("id", "dataset_id", "scientificname", "depth",
                         F.col("decimallongitude").alias("lon"), F.col("decimallatitude").alias("lat"), "hex_05")
 
@@ -162,7 +157,7 @@ def edna_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 def chemistry_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every bottle row indexed by its position; values kept as given."""
     prepare(spark)
-    layer = _write_layer_and_report(spark, chemistry_layer(spark, data_dir), out_dir)
+    layer = _write_layer_and_report(spark, data_dir, chemistry_layer(spark, data_dir), out_dir)
     return layer.select("expocode", "station", "castnumber", "bottle", "depth",
                         F.col("longitude").alias("lon"), F.col("latitude").alias("lat"), "hex_05")
 
@@ -170,7 +165,7 @@ def chemistry_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def geology_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every seafloor sample indexed by its start position."""
     prepare(spark)
-    layer = _write_layer_and_report(spark, geology_layer(spark, data_dir), out_dir)
+    layer = _write_layer_and_report(spark, data_dir, geology_layer(spark, data_dir), out_dir)
     return layer.select("imlgsnumber", "device", "depth", F.col("longitude").alias("lon"),
                         F.col("latitude").alias("lat"), "hex_05")
 
