@@ -8,7 +8,7 @@ which judge the URLs that no listed rule covers.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathom.llm.common import broadcast_if_small, small_table
@@ -55,39 +55,57 @@ def url_tokens(host, path):
     return F.array_distinct(F.filter(tokens, lambda t: t.rlike(r":.*\D") & ~t.rlike(r":$") & ~t.rlike(r":\d")))
 
 
-def _fitting(urls: DataFrame, found: DataFrame) -> DataFrame:
-    """(row, tokens, rule columns) of every mined rule whose tokens a URL has.
-
-    Rules are indexed by their rarest token alone; the others are checked on a match.
-    """
-    index = broadcast_if_small(found)
-    return (urls.select("row", "tokens", F.explode("tokens").alias("rarest")).join(index, "rarest")
-            .filter(F.size(F.array_except("combination", "tokens")) == 0))
+def _items(urls: DataFrame, merged: DataFrame) -> DataFrame:
+    """(row, items): the frequent tokens of each URL, those that always occur together as one item."""
+    return (urls.select("row", F.explode("tokens").alias("token")).join(broadcast_if_small(merged), "token")
+            .groupBy("row").agg(F.collect_set("item").alias("items")))
 
 
 def mine_rules(examples: DataFrame, min_support: float = MIN_SUPPORT,
-               min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(combination, verdict, confidence, support, rarest) mined from ``examples`` (tokens, verdict).
+               min_confidence: float = MIN_CONFIDENCE) -> tuple[DataFrame, DataFrame]:
+    """Rules (combination, verdict, confidence, support, rarest) of ``examples`` (row, tokens, verdict), and their items.
 
-    A combination is left out if a part of it already gives the verdict with the same confidence.
+    The second table (token, item, ...) names the item of each frequent token.  Tokens that occur in
+    the same examples share one, so a long path that many pages have is one item and not every subset
+    of its words.  An item that only ever goes with one verdict is a rule by itself; combinations with
+    it could not do better, so only the other items are combined.
+    """
+    tokens = examples.select("row", "verdict", F.explode("tokens").alias("token"))
+    total = examples.count()
+    merged = materialize(
+        tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("rows"),
+                                    F.min("verdict").alias("only"), (F.min("verdict") == F.max("verdict")).alias("sure"))
+        .filter(F.col("n") >= min_support * total)
+        .withColumn("item", F.min("token").over(Window.partitionBy("n", "rows"))), "url-items")
+    baskets = (examples.select("row", "verdict").join(_items(examples, merged.filter("not sure")), "row", "left")
+               .select(F.array_append(F.coalesce("items", F.array().cast("array<string>")),
+                                      F.concat(F.lit(_VERDICT), "verdict")).alias("items")))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    combined = (model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit(_VERDICT)))
+                .select(F.array_sort("antecedent").alias("combination"),
+                        F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"), "confidence", "support"))
+    counts = merged.filter("token = item").select("item", "n")
+    rarest = (combined.select("combination", "verdict", F.explode("combination").alias("item")).join(counts, "item")
+              .groupBy("combination", "verdict").agg(F.min(F.struct("n", "item"))["item"].alias("rarest")))
+    alone = merged.filter("sure and token = item").select(
+        F.array("item").alias("combination"), F.col("only").alias("verdict"), F.lit(1.0).alias("confidence"),
+        (F.col("n") / total).alias("support"), F.col("item").alias("rarest"))
+    return materialize(combined.join(rarest, ["combination", "verdict"]).unionByName(alone), "url-rules"), merged
+
+
+def mined_verdicts(urls: DataFrame, rules: DataFrame, merged: DataFrame) -> DataFrame:
+    """(row, reason, mined): the best of the mined rules that fit each of ``urls`` (row, tokens).
+
+    Rules are indexed by their rarest item alone; the others are checked on a match.  The highest
+    confidence wins, then the highest support, the first verdict and the shortest rule.
     """
-    items = examples.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    counts = model.freqItemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    rules = (model.associationRules.filter(F.startswith(F.col("consequent")[0], F.lit(_VERDICT)))
-             .select(F.array_sort("antecedent").alias("combination"),
-                     F.substring_index(F.col("consequent")[0], "=", -1).alias("verdict"),
-                     "confidence", "support"))
-    rarest = (rules.select("combination", "verdict", F.explode("combination").alias("token")).join(counts, "token")
-              .groupBy("combination", "verdict").agg(F.min(F.struct("freq", "token")).alias("least")))
-    rules = materialize(rules.join(rarest, ["combination", "verdict"])
-                        .select("combination", "verdict", "confidence", "support", F.col("least.token").alias("rarest")),
-                        "url-rules")
-    own = rules.select(F.struct("combination", "verdict", "confidence").alias("row"), F.col("combination").alias("tokens"))
-    beaten = _fitting(own, rules).filter(
-        (F.size("combination") < F.size("tokens")) & (F.col("verdict") == F.col("row.verdict"))
-        & (F.col("confidence") >= F.col("row.confidence"))).select("row.combination", "row.verdict").distinct()
-    return rules.join(beaten, ["combination", "verdict"], "left_anti")
+    items = _items(urls, merged)
+    fits = (items.select("row", "items", F.explode("items").alias("rarest")).join(broadcast_if_small(rules), "rarest")
+            .filter(F.size(F.array_except("combination", "items")) == 0))
+    return fits.groupBy("row").agg(F.min(F.struct(
+        (-F.col("confidence")).alias("c"), (-F.col("support")).alias("s"), F.col("verdict").alias("mined"),
+        F.size("combination").alias("length"), F.array_join("combination", " ").alias("reason"))).alias("best")
+    ).select("row", "best.reason", "best.mined")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -95,23 +113,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """One row per row of ``pages``: page_id, host, path, rule, verdict and reason.
 
     ``rule`` is the longest fitting rule of ``rules`` and gives the verdict.  Other URLs get the
-    verdict of the mined combination with the highest confidence (ties: support, then the
-    alphabet), named in ``reason``, or ``allow`` if none fits.  Without any covered URL, all
-    others are allowed.  Other columns are ignored, whatever their names.
+    verdict of the best mined rule, named in ``reason`` (one token stands for all that always
+    occur with it), or ``allow`` if none fits.  Without any covered URL, all others are allowed.
+    An empty table gives an empty result.  Other columns are ignored, whatever their names.
     """
     urls = materialize(
         url_parts(pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("page_id"),
                                F.col(url_col).alias("url"))).drop("url")
         .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "url-parts")
     listed = materialize(listed_verdicts(urls, rules), "listed-urls")
-    examples = urls.join(listed, "row").select("tokens", "verdict")
+    examples = urls.join(listed, "row").select("row", "tokens", "verdict")
     open_urls = urls.join(listed, "row", "left_anti")
     result = urls.join(listed, "row", "left")
     if listed.limit(1).count():
-        mined = _fitting(open_urls, mine_rules(examples, min_support, min_confidence))
-        best = mined.groupBy("row").agg(F.min(F.struct(
-            (-F.col("confidence")).alias("c"), (-F.col("support")).alias("s"), F.array_join("combination", " ").alias("reason"),
-            F.col("verdict").alias("mined"))).alias("best")).select("row", "best.reason", "best.mined")
+        best = mined_verdicts(open_urls, *mine_rules(examples, min_support, min_confidence))
         result = result.join(best, "row", "left")
     else:
         result = result.withColumns({"reason": F.lit(None).cast("string"), "mined": F.lit(None).cast("string")})

@@ -1,6 +1,7 @@
 """The text operators against plain versions, on small made-up rows that include odd ones."""
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -201,6 +202,36 @@ def test_url_rules(spark):
     assert got[2][2:] == ("org/fr/", "allow") and got[3][:3] == ("net", "", None) and got[4][:3] == got[5][:3] == ("", "", None)
 
 
+def test_mined_url_rules_match_every_combination_tried(spark):
+    rnd = random.Random(12)
+    rows = [(i, sorted(rnd.sample("abcdef", rnd.randint(0, 4))) + ["y", "z"] * (i % 3 == 0)) for i in range(120)]
+    verdict = lambda tokens: "block" if ({"a", "b"} <= set(tokens)) != (rnd.random() < 0.05) else "allow"
+    examples = [(i, t, verdict(t)) for i, t in rows]
+    expected = {}
+    for i, tokens in rows:
+        tried = []
+        for n in range(1, len(tokens) + 1):
+            for part in itertools.combinations(tokens, n):
+                given = [v for _, t, v in examples if set(part) <= set(t)]
+                tried += [(-given.count(v) / len(given), -given.count(v), v) for v in ("allow", "block")
+                          if given.count(v) >= 0.05 * 120 and given.count(v) >= 0.8 * len(given)]
+        if tried:
+            expected[i] = min(tried)[2]
+    mined = url_filter.mine_rules(spark.createDataFrame(examples, "row long, tokens array<string>, verdict string"), 0.05, 0.8)
+    urls = spark.createDataFrame(rows, "row long, tokens array<string>")
+    assert {r["row"]: r["mined"] for r in url_filter.mined_verdicts(urls, *mined).collect()} == expected
+
+
+def test_long_paths_that_many_pages_share(spark):
+    path = "-".join(f"word{chr(97 + i)}" for i in range(25))
+    urls = [f"http://{host}/{path}/{i}" for i in range(500) for host in ("a.net", "www.example.net/en")] + ["http://b.com/" + path, None]
+    pages = spark.createDataFrame([(i, u, "clash", "clash") for i, u in enumerate(urls)], "page_id long, url string, row string, tokens string")
+    rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, rules).collect()}
+    assert len(got) == len(urls) and got[0] == "block" and got[1] == got[1000] == got[1001] == "allow"
+    assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
+
+
 def test_tokens_match_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE)
