@@ -4,8 +4,9 @@ A page is read as the sequence of its text blocks.  Each block is described by t
 classes and ids that leads to it and by its hashed words; a bidirectional LSTM reads the sequence
 both ways, so a block is judged with the whole page in view.  The network learns from a bounded
 sample of the pages themselves: containers with a standard meaning (``article``, ``nav``,
-``footer``, ...) give the labels, and copies of the pages in which these containers go by other
-usual names, with notices, forms and comments added, teach it pages without them.
+``footer``, ...) give the labels, and where no container marks the article, the innermost one that
+holds most of the page's own text does.  Copies of the pages in which these containers go by other
+usual names, with notices, forms and comments added, teach the network pages without them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import html
 import math
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,9 +28,12 @@ from fathom.llm.common import text, text_slices
 from fathom.session import ship_package
 from fathom.sources.tables import read_table
 
-# Pages that a model learns from, and the longest of them in bytes.
+# Pages that a model learns from, and the blocks and characters that it reads of each.
 TRAINING_PAGES = 200
-TRAINING_PAGE_BYTES = 50_000
+TRAINING_BLOCKS = 400
+TRAINING_CHARS = 50_000
+# Blocks of a page whose inputs are held at one time.
+_PIECE = 4096
 _PATH_BITS, _WORD_BITS, _HIDDEN = 10, 7, 12
 _INPUTS = (1 << _PATH_BITS) + (1 << _WORD_BITS) + 2
 
@@ -122,6 +127,36 @@ def _label(block: Block) -> int:
     return 1 if names & {"<article>", "<main>"} else -1
 
 
+def _labels(page: list[Block]) -> list[int]:
+    """The label of each block; without a standard container, the one with most of the open text is the article."""
+    labels = [_label(b) for b in page]
+    if 1 in labels or -1 not in labels:
+        return labels
+    by_path, held = Counter(), Counter()
+    for block, label in zip(page, labels):
+        if label < 0:
+            by_path[block.path] += max(1, len(block.text) - block.linked)
+    for path, size in by_path.items():
+        for depth in {0, *(i for i, name in enumerate(path) if name.startswith("<"))}:
+            held[path[:depth]] += size
+    article = max((c for c, size in held.items() if 2 * size > by_path.total()), key=len)
+    return [1 if label < 0 and b.path[:len(article)] == article else label for b, label in zip(page, labels)]
+
+
+def _excerpt(page: list[Block]) -> list[dict]:
+    """Labelled blocks to learn from: the whole page, or of a long one the part where its article begins."""
+    labels = _labels(page)
+    long = len(page) > TRAINING_BLOCKS and 1 in labels
+    start = max(0, labels.index(1) - TRAINING_BLOCKS // 4) if long else 0
+    chosen, left = [], TRAINING_CHARS
+    for block, label in zip(page[start:start + TRAINING_BLOCKS], labels[start:]):
+        if left <= 0:
+            break
+        chosen.append({"path": block.path, "text": block.text[:left], "linked": min(block.linked, left), "label": label})
+        left -= len(block.text)
+    return chosen
+
+
 def _renamed(page: list[Block], labels: list[int], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """The page under another template, with blocks of other kinds added around and inside the article."""
     pick = lambda values: values[int(rng.integers(len(values)))]
@@ -146,7 +181,8 @@ def _renamed(page: list[Block], labels: list[int], rng: np.random.Generator) ->
             add_other()
         path = block.path
         if label == 1:
-            at = max((i for i, n in enumerate(path) if n in ("<article>", "<main>")), default=0)
+            around = [i for i, n in enumerate(path) if n.startswith("<")][:-1]
+            at = max((i for i, n in enumerate(path) if n in ("<article>", "<main>")), default=max(around, default=0))
             path = (*path[:at], *main, *path[at + 1:])
         elif label == 0:
             kind = next((k for k in _ASIDE if f"<{k}>" in path), None)
@@ -184,7 +220,7 @@ def _vectors(page: list[Block]) -> np.ndarray:
 
 
 def _sigmoid(z):
-    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    return 0.5 + 0.5 * np.tanh(0.5 * z)
 
 
 @dataclass
@@ -203,22 +239,24 @@ class BlockLabeller:
         return cls([p.astype(np.float32) for p in (*one_way, rng.normal(0, 0.2, 2 * h), np.zeros(1))])
 
     @staticmethod
-    def _read(x, mask, wx, wh, b):
-        """States of one direction over (pages, blocks, inputs); padded blocks leave the state as it is."""
-        n, steps, _ = x.shape
-        z = x @ wx + b
-        h = c = np.zeros((n, _HIDDEN), np.float32)
-        kept = []
-        for t in range(steps):
-            i, f, o, g = np.split(z[:, t] + h @ wh, 4, axis=1)
-            i, f, o, g = _sigmoid(i), _sigmoid(f), _sigmoid(o), np.tanh(g)
+    def _read(z, mask, wh, kept=None):
+        """States of one direction; ``z`` holds what the inputs of (pages, blocks) add to the gates.
+
+        Padded blocks leave the state as it is.  ``kept`` collects what learning needs of each step.
+        """
+        h = c = np.zeros((len(z), _HIDDEN), np.float32)
+        for t in range(z.shape[1]):
+            gates = z[:, t] + h @ wh
+            opened, g = _sigmoid(gates[:, :3 * _HIDDEN]), np.tanh(gates[:, 3 * _HIDDEN:])
+            i, f, o = opened[:, :_HIDDEN], opened[:, _HIDDEN:2 * _HIDDEN], opened[:, 2 * _HIDDEN:]
             m = mask[:, t, None]
             new_c = m * (f * c + i * g) + (1 - m) * c
             new_h = m * (o * np.tanh(new_c)) + (1 - m) * h
-            kept.append((h, c, i, f, o, g, new_c, m))
+            if kept is not None:
+                kept.append((h, c, i, f, o, g, new_c, m))
             h, c = new_h, new_c
             z[:, t, :_HIDDEN] = h
-        return z[:, :, :_HIDDEN], kept
+        return z[:, :, :_HIDDEN]
 
     @staticmethod
     def _learn(x, kept, wh, dout):
@@ -238,15 +276,21 @@ class BlockLabeller:
         flat = dz.reshape(-1, dz.shape[-1])
         return [x.reshape(-1, x.shape[-1]).T @ flat, dwh, flat.sum(axis=0)]
 
-    def _forward(self, x, mask):
-        p = self.params
-        ahead, kept = self._read(x, mask, *p[:3])
-        back, kept_back = self._read(x[:, ::-1], mask[:, ::-1], *p[3:6])
+    def _gates(self, page: list[Block]) -> np.ndarray:
+        """What each block adds to the gates of both directions; few blocks' inputs exist at a time."""
+        weights = np.concatenate([self.params[0], self.params[3]], axis=1)
+        return np.concatenate([_vectors(page[i:i + _PIECE]) @ weights for i in range(0, len(page), _PIECE)])
+
+    def _forward(self, gates, mask, kept=None, kept_back=None):
+        """States and scores of (pages, blocks) from what their inputs add to the gates."""
+        p, ways = self.params, 4 * _HIDDEN
+        ahead = self._read(gates[:, :, :ways] + p[2], mask, p[1], kept)
+        back = self._read(gates[:, ::-1, ways:] + p[5], mask[:, ::-1], p[4], kept_back)
         states = np.concatenate([ahead, back[:, ::-1]], axis=2)
-        return states, states @ p[6] + p[7], kept, kept_back
+        return states, states @ p[6] + p[7]
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], rng: np.random.Generator, epochs: int = 8) -> None:
-        """Learn from (vectors, labels) of pages by Adam; blocks labelled -1 do not count."""
+    def fit(self, pages: list[tuple[list[Block], list[int]]], rng: np.random.Generator, epochs: int = 8) -> None:
+        """Learn from (blocks, labels) of pages by Adam; blocks labelled -1 do not count."""
         first, second = [np.zeros_like(p) for p in self.params], [np.zeros_like(p) for p in self.params]
         step = 0
         for _ in range(epochs):
@@ -254,11 +298,13 @@ class BlockLabeller:
             by_length = sorted(rng.permutation(len(pages)), key=lambda i: len(pages[i][1]))
             batches = np.array_split(by_length, -(-len(pages) // 32))
             for part in (batches[i] for i in rng.permutation(len(batches))):
-                x, mask = _padded([pages[i][0] for i in part])
+                x, mask = _padded([_vectors(pages[i][0]) for i in part])
                 y = np.zeros(mask.shape, np.float32)
                 for row, i in enumerate(part):
                     y[row, :len(pages[i][1])] = pages[i][1]
-                states, z, kept, kept_back = self._forward(x, mask)
+                kept, kept_back = [], []
+                gates = x @ np.concatenate([self.params[0], self.params[3]], axis=1)
+                states, z = self._forward(gates, mask, kept, kept_back)
                 counted = mask * (y >= 0)
                 error = counted * (_sigmoid(z) - y) / max(1, counted.sum())
                 dstates = error[:, :, None] * self.params[6]
@@ -279,14 +325,14 @@ class BlockLabeller:
         while order:
             size = max(1, min(256, 8192 // len(read[order[-1]])))
             part, order = order[-size:], order[:-size]
-            _, z, *_ = self._forward(*_padded([_vectors(read[i]) for i in part]))
+            _, z = self._forward(*_padded([self._gates(read[i]) for i in part]))
             for row, i in enumerate(part):
                 texts[i] = " ".join(b.text for b, score in zip(read[i], z[row]) if score > 0)
         return texts
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    x = np.zeros((len(pages), max(map(len, pages)), _INPUTS), np.float32)
+    x = np.zeros((len(pages), max(map(len, pages)), pages[0].shape[1]), np.float32)
     mask = np.zeros(x.shape[:2], np.float32)
     for i, p in enumerate(pages):
         x[i, :len(p)], mask[i, :len(p)] = p, 1
@@ -294,19 +340,28 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", variants: int = 3) -> BlockLabeller:
-    """Fit a labeller on at most TRAINING_PAGES pages, spread evenly over the table."""
+    """Fit a labeller on at most TRAINING_PAGES pages, spread evenly over the table.
+
+    Long pages give an excerpt.  Without any text to learn from, the labeller finds no article.
+    """
+    ship_package(pages.sparkSession)
     step = -(-pages.count() // TRAINING_PAGES) or 1
-    rows = (pages.select(F.pmod(F.xxhash64(id_col, F.monotonically_increasing_id()), F.lit(step)).alias("turn"),
-                         text(html_col).alias("html"))
-            .filter((F.col("turn") == 0) & F.octet_length("html").between(1, TRAINING_PAGE_BYTES))
-            .select("html").limit(TRAINING_PAGES).collect())
+
+    def excerpts(batches):
+        kind = pa.list_(pa.struct({"path": pa.list_(pa.string()), "text": pa.string(), "linked": pa.int64(), "label": pa.int64()}))
+        for part in text_slices(batches, 0):
+            yield pa.RecordBatch.from_arrays([pa.array([_excerpt(blocks(p)) for p in part.column(0).to_pylist()], kind)], ["page"])
+
+    rows = (pages.select(text(html_col).alias("html"),
+                         F.pmod(F.xxhash64(id_col, F.monotonically_increasing_id()), F.lit(step)).alias("turn"))
+            .filter((F.col("turn") == 0) & (F.col("html") != "")).select("html").limit(TRAINING_PAGES)
+            .mapInArrow(excerpts, "page array<struct<path:array<string>,text:string,linked:long,label:long>>").collect())
     rng = np.random.default_rng(11)
     examples = []
-    for page in (blocks(r["html"]) for r in rows):
-        labels = [_label(b) for b in page]
+    for row in rows:
+        page, labels = [Block(tuple(b["path"]), b["text"], b["linked"]) for b in row["page"]], [b["label"] for b in row["page"]]
         if page:
-            copies = [(page, labels)] + [_renamed(page, labels, rng) for _ in range(variants)]
-            examples += [(_vectors(p), np.array(y)) for p, y in copies]
+            examples += [(page, labels)] + [_renamed(page, labels, rng) for _ in range(variants)]
     model = BlockLabeller.new(rng)
     if examples:
         model.fit(examples, rng, epochs=max(8, 6400 // len(examples)))
@@ -317,6 +372,7 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller, id_col: str = "pag
                       html_col: str = "html") -> DataFrame:
     """(page_id, url, text) per row of ``pages``; pages that are NULL, empty or without an article have empty text.
 
+    Repeated rows give repeated results, and an empty table an empty one.
     Other columns are ignored, whatever their names.
     """
     ship_package(pages.sparkSession)

@@ -193,6 +193,39 @@ def test_page_blocks():
     assert html_text.blocks("") == []
 
 
+def _made_up_pages(container, comment=""):
+    """Pages of invented words and the texts of their articles."""
+    rnd, pages = random.Random(31), []
+    for i in range(60):
+        paragraphs = [_prose(rnd, rnd.randint(8, 40)) for _ in range(rnd.randint(2, 6))]
+        menu = "".join(f"<li><a href=/{k}>{_prose(rnd, 1)}</a></li>" for k in range(5))
+        pages.append((i, "u", f"<body><nav><ul>{menu}</ul></nav><{container}>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+                      + f"</{container}><footer>{_prose(rnd, 6)}</footer>{comment}</body>", " ".join(paragraphs)))
+    return pages
+
+
+@pytest.mark.parametrize("container, comment", [("article", ""), ("div", ""), ("article", f"<!--{'x' * 60_000}-->")])
+def test_main_text_is_learnt_from_any_crawl(spark, container, comment):
+    rows = _made_up_pages(container, comment)
+    odd = [(60, None, None, ""), (61, "u", "", ""), (0, "u", rows[0][2], rows[0][3])]
+    pages = spark.createDataFrame(rows + odd, "page_id long, url string, html string, text string")
+    got = html_text.extract_main_text(pages, html_text.train(pages)).collect()
+    expected = sorted((i, t) for i, _, _, t in rows + odd)
+    assert len(got) == len(expected)
+    assert sum(a == (b["page_id"], b["text"]) for a, b in zip(expected, sorted(got, key=lambda r: (r["page_id"], r["text"])))) >= 60
+    assert html_text.extract_main_text(pages.limit(0), html_text.train(pages.limit(0))).count() == 0
+
+
+def test_long_pages_are_read_whole_and_in_pieces():
+    page = [html_text.Block(("<body>", "<p>"), f"word{i}") for i in range(9000)]
+    model = html_text.BlockLabeller.new(np.random.default_rng(1))
+    together = html_text._vectors(page) @ np.concatenate([model.params[0], model.params[3]], axis=1)
+    assert np.allclose(model._gates(page), together, atol=1e-5)
+    model.params[7][:] = 100  # every block counts
+    assert model.main_text(["".join(f"<p>{b.text}</p>" for b in page)]) == [" ".join(b.text for b in page)]
+    assert len(html_text._excerpt(page)) == html_text.TRAINING_BLOCKS
+
+
 def test_url_rules(spark):
     urls = ["http://A.net/x", "http://www.example.net/en/1", "http://example.org/fr/2", "http://net", None, "no scheme", "http://b.com/q?z"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
