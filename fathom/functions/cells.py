@@ -8,6 +8,8 @@ so 64-bit values stay exact.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -221,3 +223,27 @@ def _edge_neighbours(h: pa.Array) -> pa.Array:
 def edge_neighbours(c) -> Column:
     """Cells sharing an edge with the cell (six for hexagons, five for pentagons)."""
     return _shipped(_edge_neighbours)(_col(c))
+
+
+EARTH_RADIUS_AREA_KM = 6371.0072
+
+
+def cell_area_km2(c) -> Column:
+    """Area inside the cell's outline on a sphere with the Earth's surface.
+
+    Each edge adds the signed area between it and the equator; around a pole, the rest of the half
+    sphere is the cell.
+    """
+    ring = cell_boundary(c, "lnglat")
+    following = F.concat(F.slice(ring, 2, F.size(ring) - 1), F.slice(ring, 1, 1))
+
+    def edge(a: Column, b: Column) -> Column:
+        turn = F.radians(b[0] - a[0])
+        turn = turn - F.round(turn / (2 * math.pi)) * (2 * math.pi)
+        t, u = F.tan(F.radians(a[1]) / 2), F.tan(F.radians(b[1]) / 2)
+        return F.struct(turn.alias("turn"), (2 * F.atan2(F.tan(turn / 2) * (t + u), 1 + t * u)).alias("area"))
+
+    total = F.aggregate(F.zip_with(ring, following, edge), F.struct(F.lit(0.0).alias("turn"), F.lit(0.0).alias("area")),
+                        lambda s, e: F.struct((s.turn + e.turn).alias("turn"), (s.area + e.area).alias("area")),
+                        lambda s: F.when(F.abs(s.turn) < math.pi, F.abs(s.area)).otherwise(2 * math.pi - F.abs(s.area)))
+    return total * EARTH_RADIUS_AREA_KM ** 2

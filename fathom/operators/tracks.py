@@ -76,9 +76,12 @@ def _interpolate(v: np.ndarray, seg: np.ndarray, targets: np.ndarray) -> np.ndar
     return v[idx] + (v[idx + 1] - v[idx]) * frac[:, None]
 
 
-def sample_part(vertices, mode: str, step: float, track_length: float | None):
+def sample_part(vertices, mode: str, step: float, track_length: float | None, short_way: bool = False):
     """Sample points of one part as an (n, 2) array of [lon, lat].
 
+    With ``short_way``, a segment whose longitudes differ by more than 180 crosses longitude 180;
+    the points after it keep counting past 180.
+
     literal: for k in 0..round_half_even(L/step), the point at fraction k/L of the part's
         planar length, L being the whole track's planar length; L = 0 gives the first vertex.
     spaced: every ``step`` metres of great-circle distance along the part, from its start.
@@ -88,6 +91,10 @@ def sample_part(vertices, mode: str, step: float, track_length: float | None):
         return np.zeros((0, 2))
     if len(v) == 1:
         return v[:1]
+    if short_way:
+        jump = np.diff(v[:, 0])
+        turns = np.cumsum(np.where(jump > 180, -360.0, np.where(jump < -180, 360.0, 0.0)))
+        v = v + np.stack([np.append(0.0, turns), np.zeros(len(v))], axis=1)
     if mode == "literal":
         seg = np.hypot(np.diff(v[:, 0]), np.diff(v[:, 1]))
         part_len = seg.sum()
@@ -106,7 +113,7 @@ def sample_part(vertices, mode: str, step: float, track_length: float | None):
     return _interpolate(v, seg, targets[targets <= part_len])
 
 
-def _sampler(mode: str, step: float):
+def _sampler(mode: str, step: float, short_way: bool):
     @arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
     def sample(parts: pa.Array, length: pa.Array) -> pa.Array:
         lengths = length.cast(pa.float64()).fill_null(0.0).to_numpy(zero_copy_only=False)
@@ -115,18 +122,18 @@ def _sampler(mode: str, step: float):
             if p is None:
                 out.append(None)
                 continue
-            out.append(sample_part(p, mode, step, lengths[i]).tolist())
+            out.append(sample_part(p, mode, step, lengths[i], short_way).tolist())
         return pa.array(out, type=pa.list_(pa.list_(pa.float64())))
     return sample
 
 
 def footprints(tracks: DataFrame, mode: str = "literal", step: float = 500.0, key: str = "objectid",
-               geom: str = "geom", res: int = 5) -> DataFrame:
+               geom: str = "geom", res: int = 5, short_way: bool = False) -> DataFrame:
     """Sample points along every part and index them: (key, part, k, lon, lat, hex_05)."""
     ship_package(tracks.sparkSession)
     with_len = tracks.select(key, geom, planar_length(F.col(geom)).alias("_len"))
     parts = with_len.select(key, "_len", F.posexplode(geom).alias("part", "vertices"))
-    sampled = parts.select(key, "part", _sampler(mode, step)(F.col("vertices"), F.col("_len")).alias("_pts"))
+    sampled = parts.select(key, "part", _sampler(mode, step, short_way)(F.col("vertices"), F.col("_len")).alias("_pts"))
     pts = sampled.select(key, "part", F.posexplode("_pts").alias("k", "pt"))
     pts = pts.select(key, F.col("part").cast("int"), F.col("k").cast("int"),
                      F.col("pt")[0].alias("lon"), F.col("pt")[1].alias("lat"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.functions import cells
@@ -43,15 +43,34 @@ def score_csv_export(spark: SparkSession, data_dir: str, res: int = 5, out_dir:
     path = os.path.join(out_dir or scratch_path(spark, "export"), f"h3_scores_{res:02d}")
     view = export_view(scores_at(spark, data_dir, res), res).drop("_cell")
     view.write.mode("overwrite").option("header", "true").csv(path)
+    return read_score_csv(spark, path)
+
+
+def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of an exported score CSV."""
     schema = "h3_index string, " + ", ".join(f"{name} double" for name, _ in CSV_COLUMNS)
     return spark.read.option("header", "true").schema(schema).csv(path)
 
 
-def _feature_json(props: DataFrame, geometry) -> DataFrame:
-    feature = F.struct(F.lit("Feature").alias("type"),
-                       F.struct(*[F.col(p) for p in GEOJSON_PROPERTIES]).alias("properties"),
-                       geometry.alias("geometry"))
-    return props.select(F.to_json(feature).alias("value"))
+def feature_json(geometry: Column) -> Column:
+    """The GeoJSON text of a feature with the export's properties."""
+    return F.to_json(F.struct(F.lit("Feature").alias("type"),
+                              F.struct(*[F.col(p) for p in GEOJSON_PROPERTIES]).alias("properties"),
+                              geometry.alias("geometry")))
+
+
+def _feature_json(props: DataFrame, geometry: Column) -> DataFrame:
+    return props.select(feature_json(geometry).alias("value"))
+
+
+def polygon_geometry() -> Column:
+    """GeoJSON geometry of the rows of :func:`polygon_features`."""
+    return F.struct(F.lit("Polygon").alias("type"), F.array(F.col("ring")).alias("coordinates"))
+
+
+def point_geometry() -> Column:
+    """GeoJSON geometry of the rows of :func:`point_features`."""
+    return F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
 
 
 def polygon_features(scores: DataFrame, res: int) -> DataFrame:
@@ -75,8 +94,7 @@ def score_geojson_polygons(spark: SparkSession, data_dir: str, res: int = 5,
     # outlines are computed once; the GeoJSON text and the returned rows both read that copy
     feats = materialize(polygon_features(scores_at(spark, data_dir, res), res), "hexagon-features")
     path = os.path.join(out_dir or scratch_path(spark, "export"), f"h3_hexagons_{res:02d}")
-    geometry = F.struct(F.lit("Polygon").alias("type"), F.array(F.col("ring")).alias("coordinates"))
-    _feature_json(feats, geometry).write.mode("overwrite").text(path)
+    _feature_json(feats, polygon_geometry()).write.mode("overwrite").text(path)
     return feats
 
 
@@ -86,8 +104,7 @@ def score_geojson_points(spark: SparkSession, data_dir: str, res: int = 5,
     prepare(spark)
     feats = materialize(point_features(scores_at(spark, data_dir, res), res), "point-features")
     path = os.path.join(out_dir or scratch_path(spark, "export"), f"h3_points_{res:02d}")
-    geometry = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
-    _feature_json(feats, geometry).write.mode("overwrite").text(path)
+    _feature_json(feats, point_geometry()).write.mode("overwrite").text(path)
     return feats
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -122,6 +124,27 @@ def write_small(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target``, in place of the file there if there is one; readers see the old or the new one."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs, old = _fs_path(spark, source)
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(old), fs.makeQualified(hadoop.Path(target)), options)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Path of a new folder under ``parent``, which is removed again when the block ends."""
+    path = os.path.join(parent, f".staging-{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        fs, p = _fs_path(spark, path)
+        fs.delete(p, True)
+
+
 def read_small(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     fs, p = _fs_path(spark, path)
