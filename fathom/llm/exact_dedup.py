@@ -171,10 +171,9 @@ def _index_bucket(table: pa.Table) -> pa.Table:
 def index_digests(changes: DataFrame) -> DataFrame:
     """Apply changes (digest, top_id, top_row, copies) to an index and return its live entries.
 
-    ``copies`` is positive for insertions and negative for deletions.  The rows of an earlier
-    result are themselves such changes, so an index is carried on by adding new rows to it.
-    An entry has the largest id inserted under its digest (ties: the largest row) and the
-    number of live copies.
+    ``copies`` is positive for insertions; a digest without copies in the end leaves the index.  An
+    entry has the largest id under its digest (ties: the largest row) and the number of live
+    copies.  To take rows out again later, keep the rows and use :func:`update_index`.
     """
     ship_package(changes.sparkSession)
     buckets = max(64, -(-changes.count() // BUCKET_ROWS))
@@ -184,6 +183,23 @@ def index_digests(changes: DataFrame) -> DataFrame:
             .groupBy("bucket").applyInArrow(_index_bucket, _ENTRY))
 
 
+def update_index(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Insert rows into an index and delete others: the rows that are live now, and their entries.
+
+    ``rows`` are those of the last update, or an empty table; ``changes`` has 1 in ``copies`` to insert a
+    row (digest, top_id, top_row) and -1 to delete it.  When the row that stands for a text goes, the
+    next largest takes its place.  Deleting a row that is not there changes nothing.
+    """
+    summed = rows.unionByName(changes).groupBy("digest", "top_id", "top_row").agg(
+        F.greatest(F.sum("copies"), F.lit(0)).alias("copies"))
+    after = materialize(summed, "index-rows")
+    live = F.col("copies") > 0
+    # a deleted row still names its digest, so that the filter drops it, but cannot stand for it
+    entries = index_digests(after.select("digest", F.when(live, F.col("top_id")).alias("top_id"),
+                                         F.when(live, F.col("top_row")).otherwise(int(_LOWEST)).alias("top_row"), "copies"))
+    return after.filter(live), entries
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256 and ``carry``.
