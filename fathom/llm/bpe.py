@@ -17,13 +17,13 @@ import itertools
 import json
 import os
 import tempfile
-import unicodedata
 import uuid
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +103,17 @@ class Lexicon:
         return np.where((state >= 0) & (self.final[state] == 1), number, -1)
 
 
+@functools.lru_cache(maxsize=2)
+def _rules(rules: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_str(rules)
+
+
+def _library_words(rules: str, chunk: str) -> list[str]:
+    """Words of a text beyond ASCII, whose letters and cases depend on the library's version of Unicode."""
+    library = _rules(rules)
+    return [word for word, _ in library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(chunk))]
+
+
 class WordTokenizer:
     """Token ids of single words, from a tokenizer file's tables and a lexicon."""
 
@@ -115,7 +126,10 @@ class WordTokenizer:
             raise ValueError(f"{path}: not a BPE tokenizer with a word-end suffix")
         letters = _byte_letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.pattern = split["pattern"]["Regex"]
+        self.rules = json.dumps({"version": spec["version"], "normalizer": spec["normalizer"], "pre_tokenizer": split,
+                                 "model": {"type": "BPE", "vocab": {}, "merges": []}})
         self.tokens = pa.array([t for t, _ in sorted((vocab | self.special).items(), key=lambda x: x[1])])
         self.inner = np.array([vocab[c] for c in letters], np.int64)
         self.ending = np.array([vocab[c + suffix] for c in letters], np.int64)
@@ -260,10 +274,7 @@ class WordTokenizer:
         find, split = self._splits
         if split and "<" in chunk and len(parts := split(chunk)) > 1:
             return [p for part in parts for p in ([part] if part in self.special else self.pieces(part))]
-        if not chunk.isascii():
-            # letters are lower-cased one by one, so a final sigma is like any other
-            chunk = unicodedata.normalize("NFC", chunk).replace("Σ", "σ")
-        return find(chunk.lower())
+        return find(chunk.lower()) if chunk.isascii() else _library_words(self.rules, chunk)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text.  Every distinct run between white space is worked out once."""
