@@ -43,7 +43,8 @@ def expedition_plan(spark: SparkSession, data_dir: str, n: int = 25, step: float
     explored = F.greatest(*[F.coalesce(F.col(f"{name}_score"), F.lit(0.0)) for name in EXPLORED_BY]) > 0
     points = tracks.footprints(run.tracks, "spaced", step, short_way=True)
     visits = points.select(F.col("objectid").alias("line"), F.col(run.cell).alias("cell")).distinct()
-    picks = largest_additions(visits.join(run.scores.filter(~explored).select(F.col(run.cell).alias("cell")), "cell", "left_semi"), n)
+    unexplored = run.scores.filter(~explored).select(F.col(run.cell).alias("cell"))
+    picks = largest_additions(visits.join(unexplored, "cell", "left_semi"), n)
     rows, total = [], 0
     for rank, (line, added) in enumerate(picks, 1):
         total += added
