@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 
 import pytest
 
@@ -91,3 +92,25 @@ def test_every_header_is_checked(spark, tmp_out):
     assert delimited.read_delimited(spark, os.path.join(tmp_out, "1.csv"), schema).rows.collect() == [(1, "2")]
     with pytest.raises(delimited.HeaderMismatch):
         delimited.read_delimited(spark, tmp_out, schema)
+
+
+def test_text_of_whole_records_is_not_shuffled(spark, tmp_out, capsys):
+    with open(os.path.join(tmp_out, "a.csv"), "w") as fh:  # made-up records, one with a line break
+        fh.write('a,b\n1,x\n2,"y\nz"\n')
+    records = delimited.read_records(spark, tmp_out)
+    assert sorted(r["record"] for r in records.collect()) == ["1,x", '2,"y\nz"', "a,b"]
+    capsys.readouterr()
+    records.filter("not header").select("record").explain()
+    plan = [(re.search("[A-Z]", line).start(), line) for line in capsys.readouterr().out.splitlines() if re.search("[A-Z]", line)]
+
+    def above(at: int) -> list[str]:
+        depth, found = plan[at][0], []
+        for d, line in reversed(plan[:at]):
+            if d < depth:
+                depth = d
+                found.append(line)
+        return found
+
+    scans = [i for i, (_, line) in enumerate(plan) if re.search(r"FileScan parquet \[.*?\brecord#", line)]
+    # one scan is for records without line breaks, one for the others
+    assert [any(" Exchange " in line for line in above(i)) for i in scans] == [False, True]
