@@ -51,17 +51,18 @@ def test_spaced_sampling_matches_direct_walk(spark):
     assert all(r["hex_05"] is not None for r in pts)
 
 
-def test_points_leave_in_batches_of_bounded_size():
+@pytest.mark.parametrize("mode, step, short_way", [("spaced", 500.0, False), ("spaced", 500.0, True)])
+def test_points_leave_in_batches_of_bounded_size(mode, step, short_way):
     # one long line and many short ones, made up for the test
     lines = [[[0.0, 0.0], [0.0, 80.0]]] + [[[1.0, 0.0], [1.0, 1.0]]] * 300 + [None, []]
     n = len(lines)
     batch = pa.RecordBatch.from_arrays(
         [pa.array(range(n), pa.int64()), pa.array([7] * n, pa.int32()), pa.array([1.0] * n),
          pa.array(lines, pa.list_(pa.list_(pa.float64())))], names=["line", "part", "length", "vertices"])
-    out = list(tracks._sampler("spaced", 500.0, False, ["line", "part", "k", "lon", "lat"])(iter([batch])))
+    out = list(tracks._sampler(mode, step, short_way, ["line", "part", "k", "lon", "lat"])(iter([batch])))
     assert len(out) > 3 and max(b.num_rows for b in out) < 2 * tracks.POINTS_AT_ONCE
     got = pa.Table.from_batches(out).to_pydict()
-    whole = [tracks.sample_part(line, "spaced", 500.0, None) for line in lines if line]
+    whole = [tracks.sample_part(line, mode, step, 1.0, short_way) for line in lines if line]
     assert got["line"] == [i for i, p in enumerate(whole) for _ in p]
     assert got["k"] == [k for p in whole for k in range(len(p))]
     assert got["lat"] == [lat for p in whole for lat in p[:, 1]]
