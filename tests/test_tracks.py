@@ -51,7 +51,8 @@ def test_spaced_sampling_matches_direct_walk(spark):
     assert all(r["hex_05"] is not None for r in pts)
 
 
-@pytest.mark.parametrize("mode, step, short_way", [("spaced", 500.0, False), ("spaced", 500.0, True)])
+@pytest.mark.parametrize("mode, step, short_way", [("spaced", 500.0, False), ("spaced", 500.0, True),
+                                                   ("literal", 0.002, False)])
 def test_points_leave_in_batches_of_bounded_size(mode, step, short_way):
     # one long line and many short ones, made up for the test
     lines = [[[0.0, 0.0], [0.0, 80.0]]] + [[[1.0, 0.0], [1.0, 1.0]]] * 300 + [None, []]
