@@ -68,6 +68,18 @@ def test_a_stop_in_the_middle_of_a_table_is_mended(spark, corner, tmp_out):
     assert live.read("occurrence").join(live.read("grid"), "hex_05", "left_anti").count() == 0
 
 
+def test_a_layer_is_written_once(spark, corner, tmp_out):
+    refresh.refresh(spark, corner, "2026-05-31", tmp_out, stop_after="snapshot")
+    (run,) = os.listdir(os.path.join(tmp_out, "runs"))
+    os.makedirs(os.path.join(tmp_out, "runs", run, "loaded", "geology", "_temporary"))  # what a stop while writing leaves
+    live = refresh.refresh(spark, corner, "2026-05-31", tmp_out)
+    written = spark.read.parquet(os.path.join(tmp_out, "runs", run, "loaded", "geology"))
+    kept = live.read("geology")
+    assert [r["removed_rows"] for r in live.read("layer_counts").filter("layer = 'geology'").collect()] == [
+        written.count() - kept.count()] != [0]
+    assert set(kept.inputFiles()) < set(written.inputFiles())
+
+
 def test_an_undone_refresh_leaves_no_trace(spark, corner, tmp_out):
     rows = {r["table_name"]: r for r in refresh.refresh_undo(spark, corner, root=tmp_out).collect()}
     assert set(rows) == set(refresh.LIVE_TABLES) and all(r["differing_rows"] == 0 for r in rows.values())
