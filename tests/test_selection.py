@@ -51,3 +51,23 @@ def test_latest_version_keeps_keys_without_a_date_and_settles_ties(spark):
         df = spark.createDataFrame(order, "k long, t string, v string").repartition(3)
         got = {r["k"]: (r["t"], r["v"]) for r in selection.latest_version(df, "k", "t").collect()}
         assert got == {1: (None, "b"), 2: ("2020", "y")}
+
+
+def test_selected_latest_is_the_latest_version_filtered(spark):
+    # made-up versions: a later one that fails, an earlier one that fails, ties of both kinds, no date, no answer
+    rows = [(1, "2020", "yes"), (1, "2021", "no"), (2, "2020", "no"), (2, "2021", "yes"), (3, "2020", "yes"), (3, "2020", "no"),
+            (4, "2020", "yes"), (4, "2020", "zero"), (5, None, "yes"), (5, None, "yes"), (6, "2020", "no"), (7, "2021", None),
+            (7, "2020", "yes"), (None, "2020", "yes"), (None, "2021", "no"), (8, "2020", "yes"), (8, None, "no")]
+    df = spark.createDataFrame(rows, "k long, t string, v string").repartition(3)
+    got = selection.selected_latest(df, "k", "t", F.col("v") == "yes")
+    want = selection.latest_version(df, "k", "t").filter("v = 'yes'")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) == [
+        (2, "2021", "yes"), (3, "2020", "yes"), (5, None, "yes"), (8, "2020", "yes")]
+
+
+def test_any_row_keeps_whole_rows(spark):
+    rows = [("a", 1, None), ("a", 1, None), ("b", None, "x"), (None, 2, "y"), (None, 2, "y")]
+    df = spark.createDataFrame(rows, "id string, n int, v string").select("n", "id", "v").repartition(3)
+    got = selection.any_row(df, "id")
+    assert got.columns == ["n", "id", "v"]
+    assert {tuple(r) for r in got.collect()} == {(1, "a", None), (None, "b", "x"), (2, None, "y")} and got.count() == 3
