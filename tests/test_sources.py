@@ -114,3 +114,20 @@ def test_text_of_whole_records_is_not_shuffled(spark, tmp_out, capsys):
     scans = [i for i, (_, line) in enumerate(plan) if re.search(r"FileScan parquet \[.*?\brecord#", line)]
     # one scan is for records without line breaks, one for the others
     assert [any(" Exchange " in line for line in above(i)) for i in scans] == [False, True]
+
+
+def test_headers_of_several_lines(spark, tmp_out):
+    for i in range(5):  # made-up files, the later ones longer
+        with open(os.path.join(tmp_out, f"{i}.csv"), "w") as fh:
+            fh.write(f'"a\n{i}",b\r\n' + "1,x\n" * (1 + 50 * i))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("100", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            headers = delimited.read_records(spark, tmp_out).filter("header").select("record").collect()
+            assert sorted(r["record"] for r in headers) == [f'"a\n{i}",b' for i in range(5)]
+            # all files are looked at together, so the first of those with a wrong header is named
+            with pytest.raises(delimited.HeaderMismatch, match="0.csv"):
+                delimited.read_delimited(spark, tmp_out, providers.schema_of([("a", "bigint")]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
